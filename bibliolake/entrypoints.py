@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.operators.matching import compile_dictionaries, resolve_texts
-from bibliolake.plans import analytics, journals, quality, warehouse
+from bibliolake.plans import analytics, areas, journals, networks, quality, sketches, warehouse
 from bibliolake.plans.publications import explode_authors, explode_mentions
 from bibliolake.session import scratch_path
+from bibliolake.sources import archives, csv_io
 from bibliolake.sources import tables as T
+from bibliolake.streaming import ingest, upsert
 
 
 def _compiled(spark: SparkSession, root: str, kinds=("city", "university", "school")):
@@ -324,6 +326,111 @@ def cleanup_job(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return spark.read.parquet(paths["cleanup_plan"])
 
 
+# ---------------------------------------------------------------- text files
+
+
+def export_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the export table as pipe-delimited text with a header and reads it back."""
+    out = _out(spark, out, "export_csv")
+    pubs = T.publications(spark, root)
+    csv_io.write_delimited(pubs, out, sep="|")
+    return csv_io.read_delimited(spark, out, pubs.columns, sep="|", timestamps=("exported_at", "ingested_at"))
+
+
+def journal_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the journal ranking as quoted comma text and reads it back as text."""
+    out = _out(spark, out, "journal_csv")
+    raw = T.journals(spark, root)
+    csv_io.write_quoted_csv(raw, out)
+    return csv_io.read_quoted_csv(spark, out, raw.columns)
+
+
+def unquoted_journal_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Exports the journal dimension as unquoted pipe-delimited text and reads it back."""
+    out = _out(spark, out, "journal_unquoted")
+    dim = _journal_dim(spark, root)
+    csv_io.write_unquoted(dim, out)
+    return csv_io.read_unquoted(spark, out, dim.columns)
+
+
+# ---------------------------------------------------------------- archives and streams
+
+
+def archive_unpack(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every archive key's latest upload, columns aligned by header."""
+    return archives.read_zipped_exports(T.read_table(spark, root, T.ARCHIVES))
+
+
+def archive_member_report(spark: SparkSession, root: str) -> DataFrame:
+    return archives.archive_report(T.read_table(spark, root, T.ARCHIVES)).drop("reason")
+
+
+def archive_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Streams the uploads into an append-only silver table; returns the table."""
+    out = _out(spark, out, "silver")
+    schema = T.read_table(spark, root, T.ARCHIVES).schema
+    uploads = ingest.stream_files(spark, root, schema, glob=f"{T.ARCHIVES}.parquet")
+    ingest.ingest_archives(uploads, os.path.join(out, "records"), os.path.join(out, "rejects"),
+                           os.path.join(out, "_checkpoint"))
+    return spark.read.parquet(os.path.join(out, "records"))
+
+
+def stream_eid_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Streams export lines and keeps each document's first arrival; returns the output table."""
+    out = _out(spark, out, "first_arrivals")
+    schema = T.publications(spark, root).schema
+    lines = ingest.stream_files(spark, root, schema, glob=f"{T.PUBLICATIONS}.parquet")
+    ingest.dedupe_stream(lines, os.path.join(out, "documents"), os.path.join(out, "_checkpoint"))
+    return spark.read.parquet(os.path.join(out, "documents"))
+
+
+def stream_ingest_daily_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Streams export lines into per-day counts with a 90-day lateness bound."""
+    out = _out(spark, out, "daily_counts")
+    schema = T.publications(spark, root).schema
+    lines = ingest.stream_files(spark, root, schema, glob=f"{T.PUBLICATIONS}.parquet")
+    ingest.write_changelog(ingest.daily_counts(lines), os.path.join(out, "changelog"), os.path.join(out, "_checkpoint"))
+    return ingest.latest_rows(spark, os.path.join(out, "changelog"), "export_day")
+
+
+def document_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merges the export lines into a stored document table by daily batches."""
+    out = _out(spark, out, "document_store")
+    upsert.apply_daily_batches(T.publications(spark, root), out)
+    return upsert.document_table(spark, out)
+
+
+# ---------------------------------------------------------------- networks and sketches
+
+
+def author_components(spark: SparkSession, root: str) -> DataFrame:
+    return networks.author_components(T.publications(spark, root))
+
+
+def author_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return networks.author_pagerank(T.publications(spark, root))
+
+
+def approx_distinct_authors_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.distinct_authors_by_year(T.publications(spark, root))
+
+
+def approx_top_keywords(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    return sketches.top_keywords(T.publications(spark, root), k)
+
+
+def approx_team_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.team_size_quantiles(T.publications(spark, root))
+
+
+def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    return networks.near_duplicate_titles(T.publications(spark, root))
+
+
+def subject_area_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return areas.predict_areas(T.publications(spark, root), _journal_dim(spark, root))
+
+
 def flagship(spark: SparkSession, root: str) -> DataFrame:
     return institution_output(spark, root).orderBy(F.col("university"), F.col("year"))
 
