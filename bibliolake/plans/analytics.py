@@ -291,7 +291,7 @@ def unresolved_affiliations(pubs: DataFrame, compiled: Mapping[str, DataFrame])
         .agg(
             F.count(F.lit(1)).alias("mentions"),
             F.count_distinct("doc_id").alias("publications"),
-            F.max(F.col("country") == HOME_COUNTRY).alias("tagged_home"),
+            F.max(F.coalesce(F.col("country") == HOME_COUNTRY, F.lit(False))).alias("tagged_home"),
             F.first("city", ignorenulls=True).alias("city"),
         )
     )

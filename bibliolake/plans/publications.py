@@ -53,8 +53,8 @@ def explode_mentions(df: DataFrame, keep: Sequence[str], text: str = "affiliatio
 
 
 def mention_texts(df: DataFrame) -> Column:
-    """The array of cleaned, non-empty mentions of a line."""
-    return F.filter(mention_items("affiliations"), lambda x: x != "")
+    """The array of cleaned, non-empty mentions of a line (empty, never null)."""
+    return F.filter(mention_items(F.coalesce(F.col("affiliations"), F.lit(""))), lambda x: x != "")
 
 
 def explode_authors(df: DataFrame, keep: Sequence[str]) -> DataFrame:
