@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,17 @@ from bibliolake.session import materialize
 
 # Members per bucket when a large group's pairs are spread over tasks.
 SALT_MEMBERS = 2048
+# Iterative algorithms cache each step and checkpoint every this many steps,
+# so a lost executor replays at most this many steps.
+CHECKPOINT_EVERY = 1
+
+
+def _keep(df: DataFrame, step: int) -> DataFrame:
+    """Caches an iteration's result; every ``CHECKPOINT_EVERY`` steps writes it
+    to the shared checkpoint folder instead, cutting the lineage."""
+    if (step + 1) % CHECKPOINT_EVERY == 0:
+        return materialize(df)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def pairs_within(memberships: DataFrame, group: str, member: str, a: str = "a", b: str = "b") -> DataFrame:
@@ -29,9 +41,10 @@ def pairs_within(memberships: DataFrame, group: str, member: str, a: str = "a",
     ``memberships`` must hold distinct (group, member) rows.
     """
     sizes = memberships.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    sized = memberships.join(sizes, group).withColumn(
-        "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(SALT_MEMBERS))).cast("int")
+    sized = memberships.join(sizes, group).select(
+        group, member, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(SALT_MEMBERS))).cast("int").alias("_buckets")
     )
+    sized = materialize(sized)
     left = sized.select(
         group,
         F.col(member).alias(a),
@@ -65,14 +78,12 @@ def connected_components(memberships: DataFrame, group: str, member: str, max_it
     for _ in range(max_iterations):
         group_label = m.join(labels, member).groupBy(group).agg(F.min("label").alias("label"))
         new = m.join(group_label, group).groupBy(member).agg(F.min("label").alias("label"))
-        new = materialize(new)
-        changed = (
-            new.alias("n").join(labels.alias("o"), member)
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        new = new.join(labels.withColumnRenamed("label", "_old"), member).select(
+            member, "label", (F.col("label") != F.col("_old")).alias("_changed")
         )
-        labels = new
+        new = materialize(new)
+        changed = new.where("_changed").limit(1).count()
+        labels = new.drop("_changed")
         if changed == 0:
             break
     return labels.select(member, F.col("label").alias("component"))
@@ -95,38 +106,41 @@ def pagerank(
     to its out-neighbours in proportion to weight. Nodes without out-edges
     spread their score uniformly over all nodes, and the teleport share is
     uniform. Iterates until the summed absolute change is below
-    ``tolerance``. Per iteration one aggregate job sizes the dangling mass
-    and the change; the node table is checkpointed.
+    ``tolerance``.
+
+    Every node also has a self-link of share 0 that carries its previous
+    score and dangling flag through the same aggregate, so each step reads
+    the previous state exactly once and the plan grows linearly. Steps are
+    cached and checkpointed every ``CHECKPOINT_EVERY`` iterations; one small
+    aggregate job per step sizes the dangling mass and the change.
     """
     n_nodes = nodes.count()
     out_w = edges.groupBy(src).agg(F.sum(weight).alias("_out"))
-    links = materialize(
-        edges.join(out_w, src).select(
-            F.col(src).alias(node), F.col(dst).alias("_dst"), (F.col(weight) / F.col("_out")).alias("_share")
-        )
-    )
-    state = materialize(
-        nodes.select(node)
-        .join(out_w.select(F.col(src).alias(node), F.lit(False).alias("_dangling")), node, "left")
-        .select(node, F.coalesce("_dangling", F.lit(True)).alias("_dangling"), F.lit(1.0 / n_nodes).alias("rank"))
+    flags = nodes.select(node).join(
+        out_w.select(F.col(src).alias(node), F.lit(False).alias("_has_out")), node, "left"
+    ).select(node, F.col("_has_out").isNull().alias("_dangling"))
+    weighted = edges.join(out_w, src).select(
+        F.col(src).alias(node), F.col(dst).alias("_dst"), (F.col(weight) / F.col("_out")).alias("_share"),
+        F.lit(False).alias("_self"),
     )
+    selfs = flags.select(node, F.col(node).alias("_dst"), F.lit(0.0).alias("_share"), F.lit(True).alias("_self"))
+    links = materialize(weighted.unionByName(selfs))
+    state = materialize(flags.withColumn("rank", F.lit(1.0 / n_nodes)))
     dangling = state.where("_dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iterations):
+    for step in range(max_iterations):
         base = (1.0 - damping) / n_nodes + damping * dangling / n_nodes
-        inflow = links.join(state.select(node, "rank"), node).groupBy(F.col("_dst").alias(node)).agg(
-            F.sum(F.col("rank") * F.col("_share")).alias("_in")
-        )
-        nxt = state.join(inflow, node, "left").select(
-            node,
-            "_dangling",
-            (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_prev"),
+        flows = links.join(state, node).groupBy(F.col("_dst").alias(node)).agg(
+            F.sum(F.col("rank") * F.col("_share")).alias("_in"),
+            F.max(F.when(F.col("_self"), F.col("rank"))).alias("_prev"),
+            F.max(F.when(F.col("_self"), F.col("_dangling"))).alias("_dangling"),
         )
-        nxt = materialize(nxt)
+        nxt = flows.select(node, "_dangling", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"), "_prev")
+        nxt = _keep(nxt, step)
         stats = nxt.agg(
             F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
         ).first()
+        state.unpersist()
         state = nxt.drop("_prev")
         dangling = stats["dangling"]
         if stats["delta"] < tolerance:

@@ -8,7 +8,8 @@ nested-loop join), each text is exploded into its distinct 1-, 2- and
 their first three characters (fewer for short aliases, empty for an empty
 alias). Every alias that occurs in a text shares such a gram with it, so the
 join finds all candidates exactly; ``contains`` then confirms each one and a
-``min(struct(priority, name))`` aggregate keeps the winner. The alias table
+``min(priority)`` aggregate keeps the winner, whose name comes from the
+entry table. The alias table
 is broadcast only when its row count is within ``BROADCAST_ALIAS_LIMIT``;
 beyond that the same equi-join runs as a shuffle join.
 
@@ -35,11 +36,6 @@ GRAM = 3
 SUBSTRING_LEVELS = ("city", "university")
 
 
-def _sized(df: DataFrame, limit: int = BROADCAST_ALIAS_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when its counted size is within ``limit`` rows."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def alias_lookup(compiled: DataFrame, level: str, name_col: str | None = None) -> DataFrame:
     """Compiled dictionary as ``(level, priority, name, alias_lc, gram)``."""
     name_col = name_col or NAME_COLUMNS[level]
@@ -64,17 +60,23 @@ def match_substring(texts: DataFrame, text_col: str, lookup: DataFrame, levels=S
     """Adds one column per level with the winning canonical name (or null).
 
     ``texts`` should hold distinct values of ``text_col``; the result has one
-    row per distinct text, with any other columns of ``texts`` dropped.
+    row per distinct text, with any other columns of ``texts`` dropped. The
+    per-text aggregate keeps only the smallest matching priority (a
+    fixed-width buffer, so Spark hash-aggregates instead of sorting every
+    gram row); names are attached afterwards from the bounded entry table.
     """
+    small = lookup.count() <= BROADCAST_ALIAS_LIMIT
     norm = texts.select(F.col(text_col).alias("_text"), normalize_text(text_col).alias("_norm")).distinct()
     grams = norm.select("_text", "_norm", F.explode(text_grams(F.col("_norm"))).alias("gram"))
-    joined = grams.join(_sized(lookup), on="gram", how="left")
+    joined = grams.join(F.broadcast(lookup) if small else lookup, on="gram", how="left")
     hit = F.col("_norm").contains(F.col("alias_lc"))
-    winners = [
-        F.min(F.when((F.col("level") == lv) & hit, F.struct("priority", "name")))["name"].alias(lv)
-        for lv in levels
-    ]
-    return joined.groupBy(F.col("_text").alias(text_col)).agg(*winners)
+    winners = [F.min(F.when((F.col("level") == lv) & hit, F.col("priority"))).alias(f"_{lv}_p") for lv in levels]
+    out = joined.groupBy(F.col("_text").alias(text_col)).agg(*winners)
+    entries = lookup.select("level", "priority", "name").distinct()
+    for lv in levels:
+        names = entries.where(F.col("level") == lv).select(F.col("priority").alias(f"_{lv}_p"), F.col("name").alias(lv))
+        out = out.join(F.broadcast(names) if small else names, f"_{lv}_p", "left").drop(f"_{lv}_p")
+    return out
 
 
 def school_lookup(compiled_schools: DataFrame) -> DataFrame:
@@ -102,12 +104,15 @@ def match_school(resolved: DataFrame, text_col: str, compiled_schools: DataFrame
         F.lower("city").alias("_k_city"),
         F.lower("university").alias("_k_uni"),
     )
-    lookup = _sized(school_lookup(compiled_schools))
+    lookup = school_lookup(compiled_schools)
+    small = lookup.count() <= BROADCAST_ALIAS_LIMIT
+    lookup = F.broadcast(lookup) if small else lookup
     cond = (left["_k_city"] == lookup["_scope_city"]) & (left["_k_uni"] == lookup["_scope_uni"])
     joined = left.join(lookup, cond, "left")
     hit = F.col("_padded").contains(F.col("_padded_alias"))
-    school = F.min(F.when(hit, F.struct("_school_priority", "_school")))["_school"].alias("school")
-    return joined.groupBy(*keep).agg(school)
+    best = joined.groupBy(*keep).agg(F.min(F.when(hit, F.col("_school_priority"))).alias("_school_priority"))
+    names = compiled_schools.select(F.col("priority").alias("_school_priority"), F.col("school")).distinct()
+    return best.join(F.broadcast(names) if small else names, "_school_priority", "left").drop("_school_priority")
 
 
 def compile_dictionaries(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

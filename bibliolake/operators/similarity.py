@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliolake.operators.graph import pairs_within
+from bibliolake.session import materialize
 
 BANDS = 20
 ROWS = 5
@@ -24,6 +25,10 @@ def word_shingles(text: Column, size: int = 3) -> Column:
     """Distinct runs of ``size`` consecutive lower-cased words (the whole
     text as one shingle when it has fewer words)."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return shingles_of_words(words, size)
+
+
+def shingles_of_words(words: Column, size: int = 3) -> Column:
     n = F.size(words)
     runs = F.transform(
         F.sequence(F.lit(1), F.greatest(n - (size - 1), F.lit(1))),
@@ -46,6 +51,7 @@ def jaccard(a: Column, b: Column) -> Column:
 def similar_pairs(docs: DataFrame, key: str, shingles: str, threshold: float) -> DataFrame:
     """``(doc_a, doc_b, similarity)`` for pairs of different keys whose
     shingle sets have Jaccard similarity at least ``threshold``, doc_a < doc_b."""
+    docs = materialize(docs.select(key, shingles))
     sig = docs.select(key, minhash(F.col(shingles)).alias("_sig"))
     bands = sig.select(
         key,

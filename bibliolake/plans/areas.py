@@ -21,7 +21,7 @@ from bibliolake.plans.analytics import document_journal_match, journal_lookup
 from bibliolake.plans.publications import current_lines, valid_lines
 
 TEXT_COLUMNS = ["title", "abstract", "author_keywords", "index_keywords"]
-HASH_FEATURES = 1 << 18
+HASH_FEATURES = 1 << 16
 
 
 def labelled_documents(pubs: DataFrame, journals: DataFrame) -> DataFrame:

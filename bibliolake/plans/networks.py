@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibliolake.operators.graph import connected_components, pagerank, weighted_edges
-from bibliolake.operators.similarity import similar_pairs, word_shingles
+from bibliolake.operators.similarity import shingles_of_words, similar_pairs
 from bibliolake.plans.analytics import doc_authors
 from bibliolake.plans.publications import current_lines, valid_lines
 
@@ -35,5 +35,8 @@ def author_pagerank(pubs: DataFrame, damping: float = 0.85, tolerance: float = 1
 def near_duplicate_titles(pubs: DataFrame, threshold: float = DUPLICATE_THRESHOLD) -> DataFrame:
     """Pairs of different documents whose current titles are near copies."""
     cur = current_lines(valid_lines(pubs), ["title"])
-    docs = cur.select("doc_id", word_shingles(F.col("title")).alias("shingles"))
+    words = cur.select(
+        "doc_id", F.filter(F.split(F.lower("title"), r"[^\p{L}\p{N}]+"), lambda w: w != "").alias("words")
+    )
+    docs = words.select("doc_id", shingles_of_words(F.col("words")).alias("shingles"))
     return similar_pairs(docs, "doc_id", "shingles", threshold)
