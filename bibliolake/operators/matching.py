@@ -50,28 +50,49 @@ def alias_lookup(compiled: DataFrame, level: str, name_col: str | None = None) -
 
 
 def text_grams(norm: Column) -> Column:
-    """Distinct substrings of length 1 to ``GRAM`` at every position, plus ``''``."""
+    """Distinct substrings of length 1 to ``GRAM`` at every position, plus ``''``
+    (as one array; used where a whole column of short texts is probed)."""
     idx = F.sequence(F.lit(1), F.greatest(F.length(norm), F.lit(1)))
     per_pos = F.transform(idx, lambda i: F.array(*[norm.substr(i, F.lit(k)) for k in range(1, GRAM + 1)]))
     return F.array_union(F.array(F.lit("")), F.flatten(per_pos))
 
 
-def match_substring(texts: DataFrame, text_col: str, lookup: DataFrame, levels=SUBSTRING_LEVELS) -> DataFrame:
+def explode_grams(df: DataFrame, norm: str, out: str = "gram") -> DataFrame:
+    """One row per (row of ``df``, gram of ``norm``): the 1- to ``GRAM``-character
+    substrings starting at every position, and ``''`` once per row.
+
+    Positions come from ``explode(sequence(...))`` and grams from plain
+    ``substring`` calls, which Spark compiles to Java code (no lambdas)."""
+    n = F.col(norm)
+    at = df.select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.length(n), F.lit(1)))).alias("_i"))
+    subs = [n.substr(F.col("_i"), F.lit(k)) for k in range(1, GRAM + 1)]
+    grams = F.when(F.col("_i") == 1, F.array(F.lit(""), *subs)).otherwise(F.array(*subs))
+    return at.select(*df.columns, F.explode(grams).alias(out))
+
+
+def match_substring(
+    texts: DataFrame, text_col: str, lookup: DataFrame, levels=SUBSTRING_LEVELS, small: bool | None = None
+) -> DataFrame:
     """Adds one column per level with the winning canonical name (or null).
 
     ``texts`` should hold distinct values of ``text_col``; the result has one
-    row per distinct text, with any other columns of ``texts`` dropped. The
-    per-text aggregate keeps only the smallest matching priority (a
-    fixed-width buffer, so Spark hash-aggregates instead of sorting every
-    gram row); names are attached afterwards from the bounded entry table.
+    row per distinct text, with any other columns of ``texts`` dropped. Grams
+    that start no alias are dropped by the inner hash join on the map side;
+    the per-text aggregate keeps only the smallest matching priority (a
+    fixed-width buffer, so Spark hash-aggregates instead of sorting); names
+    are attached afterwards from the bounded entry table. ``small`` says
+    whether the lookup may be broadcast; it is counted when not given.
     """
-    small = lookup.count() <= BROADCAST_ALIAS_LIMIT
+    if small is None:
+        small = lookup.count() <= BROADCAST_ALIAS_LIMIT
     norm = texts.select(F.col(text_col).alias("_text"), normalize_text(text_col).alias("_norm")).distinct()
-    grams = norm.select("_text", "_norm", F.explode(text_grams(F.col("_norm"))).alias("gram"))
-    joined = grams.join(F.broadcast(lookup) if small else lookup, on="gram", how="left")
-    hit = F.col("_norm").contains(F.col("alias_lc"))
-    winners = [F.min(F.when((F.col("level") == lv) & hit, F.col("priority"))).alias(f"_{lv}_p") for lv in levels]
-    out = joined.groupBy(F.col("_text").alias(text_col)).agg(*winners)
+    grams = explode_grams(norm, "_norm")
+    joined = grams.join(F.broadcast(lookup) if small else lookup, on="gram", how="inner").where(
+        F.col("_norm").contains(F.col("alias_lc"))
+    )
+    winners = [F.min(F.when(F.col("level") == lv, F.col("priority"))).alias(f"_{lv}_p") for lv in levels]
+    hits = joined.groupBy("_text").agg(*winners)
+    out = norm.select("_text").join(hits, "_text", "left").withColumnRenamed("_text", text_col)
     entries = lookup.select("level", "priority", "name").distinct()
     for lv in levels:
         names = entries.where(F.col("level") == lv).select(F.col("priority").alias(f"_{lv}_p"), F.col("name").alias(lv))
@@ -89,7 +110,9 @@ def school_lookup(compiled_schools: DataFrame) -> DataFrame:
     )
 
 
-def match_school(resolved: DataFrame, text_col: str, compiled_schools: DataFrame) -> DataFrame:
+def match_school(
+    resolved: DataFrame, text_col: str, compiled_schools: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Adds ``school`` to a table with ``text_col``, ``city`` and ``university``.
 
     Null unless both city and university are resolved; otherwise the first
@@ -105,7 +128,8 @@ def match_school(resolved: DataFrame, text_col: str, compiled_schools: DataFrame
         F.lower("university").alias("_k_uni"),
     )
     lookup = school_lookup(compiled_schools)
-    small = lookup.count() <= BROADCAST_ALIAS_LIMIT
+    if small is None:
+        small = lookup.count() <= BROADCAST_ALIAS_LIMIT
     lookup = F.broadcast(lookup) if small else lookup
     cond = (left["_k_city"] == lookup["_scope_city"]) & (left["_k_uni"] == lookup["_scope_uni"])
     joined = left.join(lookup, cond, "left")
@@ -120,6 +144,18 @@ def compile_dictionaries(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {kind: compile_kind(df, kind) for kind, df in raw.items()}
 
 
+def dictionaries_fit(compiled: Mapping[str, DataFrame], limit: int = BROADCAST_ALIAS_LIMIT) -> bool:
+    """True when all compiled aliases together are few enough to broadcast
+    (one counting job for every dictionary)."""
+    if not compiled:
+        return True
+    total = None
+    for df in compiled.values():
+        part = df.select(F.lit(1).alias("_one"))
+        total = part if total is None else total.unionByName(part)
+    return total.count() <= limit
+
+
 def resolve_texts(texts: DataFrame, text_col: str, compiled: Mapping[str, DataFrame]) -> DataFrame:
     """One row per distinct text with ``school, university, city, country``.
 
@@ -128,19 +164,20 @@ def resolve_texts(texts: DataFrame, text_col: str, compiled: Mapping[str, DataFr
     gate the other levels.
     """
     levels = [lv for lv in SUBSTRING_LEVELS if lv in compiled]
+    small = dictionaries_fit(compiled)
     if levels:
         lookup = None
         for lv in levels:
             part = alias_lookup(compiled[lv], lv)
             lookup = part if lookup is None else lookup.unionByName(part)
-        out = match_substring(texts, text_col, lookup, levels)
+        out = match_substring(texts, text_col, lookup, levels, small)
     else:
         out = texts.select(text_col).distinct()
     for lv in SUBSTRING_LEVELS:
         if lv not in levels:
             out = out.withColumn(lv, F.lit(None).cast("string"))
     if "school" in compiled and len(levels) == 2:
-        out = match_school(out, text_col, compiled["school"])
+        out = match_school(out, text_col, compiled["school"], small)
     else:
         out = out.withColumn("school", F.lit(None).cast("string"))
     return out.select(
