@@ -11,15 +11,16 @@ partition, and numbers rows from per-partition offsets:
    whose low 33 bits are the row's position inside its partition;
 3. the result is checkpointed to the shared folder so that later reads see
    the same partitions and positions even after an executor loss;
-4. per-partition row counts (one row per partition, a proven small table)
-   give cumulative offsets, broadcast back on the partition id.
+4. per-partition row counts (one row per partition, a proven small table,
+   collected to the driver) give cumulative offsets, broadcast back on the
+   partition id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliolake.session import materialize
@@ -53,9 +54,12 @@ def with_dense_id(
         .withColumn("_pos", F.monotonically_increasing_id())
     )
     ordered = materialize(ordered)
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    counts = sorted(tuple(r) for r in ordered.groupBy("_pid").agg(F.count(F.lit(1))).collect())
+    running, rows = 0, []
+    for pid, n_rows in counts:
+        rows.append((pid, running))
+        running += n_rows
+    offsets = df.sparkSession.createDataFrame(rows, "_pid int, _offset long")
     local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), _LOW_BITS)
     return (
         ordered.join(F.broadcast(offsets), "_pid")

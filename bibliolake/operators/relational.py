@@ -48,10 +48,12 @@ def collapse_children(df: DataFrame, children: Sequence[str], order_by: str) ->
 
 
 def with_total(df: DataFrame, total: DataFrame, name: str = "total") -> DataFrame:
-    """Attaches a one-row aggregate as column ``name`` by a broadcast
-    equi-join on a constant key (a one-row table is a proven size bound)."""
-    one = total.select(F.col(total.columns[0]).alias(name)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one), "_one").drop("_one")
+    """Attaches a one-row, one-column aggregate as literal column ``name``.
+
+    The aggregate runs once (partial counts merged into a single value) and
+    the value is inlined, so no join is needed."""
+    value = total.first()[0]
+    return df.withColumn(name, F.lit(value))
 
 
 def top_k_per_group(

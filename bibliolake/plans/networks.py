@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliolake.operators.graph import connected_components, pagerank, weighted_edges
+from bibliolake.operators.keys import with_dense_id
 from bibliolake.operators.similarity import shingles_of_words, similar_pairs
 from bibliolake.plans.analytics import doc_authors
 from bibliolake.plans.publications import current_lines, valid_lines
@@ -28,8 +29,7 @@ def author_pagerank(pubs: DataFrame, damping: float = 0.85, tolerance: float = 1
     directed = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     nodes = memberships.select("author_id").distinct()
     scores = pagerank(nodes, directed, "author_id", damping=damping, tolerance=tolerance)
-    order = Window.orderBy(F.desc("score"), F.asc("author_id"))
-    return scores.withColumn("rank", F.row_number().over(order).cast("long"))
+    return with_dense_id(scores, [F.desc("score"), F.asc("author_id")], name="rank")
 
 
 def near_duplicate_titles(pubs: DataFrame, threshold: float = DUPLICATE_THRESHOLD) -> DataFrame:
