@@ -44,7 +44,12 @@ def collapse_children(df: DataFrame, children: Sequence[str], order_by: str) ->
     rest = [c for c in df.columns if c not in children and c != order_by]
     items = F.array_sort(F.collect_list(F.struct(F.col(order_by).alias("o"), *[F.col(c) for c in children])))
     out = df.groupBy(*rest).agg(items.alias("_items"))
-    return out.select(*rest, *[F.transform("_items", lambda x, c=c: x[c]).alias(f"{c}s") for c in children])
+    return out.select(*rest, *[F.transform("_items", _field(c)).alias(f"{c}s") for c in children])
+
+
+def _field(name: str):
+    """A one-argument lambda extracting ``name`` from a struct element."""
+    return lambda x: x[name]
 
 
 def with_total(df: DataFrame, total: DataFrame, name: str = "total") -> DataFrame:
