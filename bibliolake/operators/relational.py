@@ -42,7 +42,7 @@ def renest(df: DataFrame, key: str, collect: str, order_by: str, name: str | Non
 def collapse_children(df: DataFrame, children: Sequence[str], order_by: str) -> DataFrame:
     """Groups by every other column and collects each child into aligned lists."""
     rest = [c for c in df.columns if c not in children and c != order_by]
-    items = F.array_sort(F.collect_list(F.struct(F.col(order_by).alias("o"), *[F.col(c) for c in children])))
+    items = F.array_sort(F.collect_list(F.struct(F.col(order_by).alias("_order"), *[F.col(c) for c in children])))
     out = df.groupBy(*rest).agg(items.alias("_items"))
     return out.select(*rest, *[F.transform("_items", _field(c)).alias(f"{c}s") for c in children])
 
