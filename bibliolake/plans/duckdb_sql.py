@@ -9,6 +9,12 @@ matching here is a plain nested-loop join. Shared building blocks are the
 
 from __future__ import annotations
 
+# Descriptive columns of the document dimension, in order.
+DOCUMENT_COLUMNS = [
+    "doi", "title", "document_type", "volume", "issue", "art_no", "page_start", "page_end",
+    "page_count", "link", "abstract", "issn", "language", "author_keywords", "references",
+]
+
 VALID = r"""
 valid AS (
   SELECT *,
@@ -18,11 +24,18 @@ valid AS (
   WHERE regexp_matches(trim(eid), '^2-s2\.0-[0-9]+$')
 )"""
 
-# Latest-ingested valid line per document, ties by the smallest source file.
-CURRENT = r"""
+def current(*columns: str) -> str:
+    """Latest-ingested valid line per document, ties by the smallest source
+    file, then fewest nulls, null pattern and content of ``columns``."""
+    cols = [f'CAST("{c}" AS VARCHAR)' for c in columns]
+    n_nulls = " + ".join(f"({c} IS NULL)::INTEGER" for c in cols)
+    mask = " || ".join(f"CASE WHEN {c} IS NULL THEN '1' ELSE '0' END" for c in cols)
+    content = "concat_ws(chr(1), " + ", ".join(cols) + ")"
+    return rf"""
 current_line AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY ingested_at DESC, source_file ASC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY doc_id
+      ORDER BY ingested_at DESC, source_file ASC, {n_nulls} ASC, {mask} ASC, {content} ASC) AS rn
     FROM valid) WHERE rn = 1
 )"""
 
@@ -358,7 +371,7 @@ doc_match AS (
   FROM current_line c LEFT JOIN issn_index x ON x.issn = upper(replace(replace(c.issn, '-', ''), ' ', ''))
 )"""
 
-DOCUMENT_JOURNAL_MATCH_SQL = _with(VALID, CURRENT, JOURNAL_DIM, ISSN_INDEX, DOCUMENT_MATCH) + (
+DOCUMENT_JOURNAL_MATCH_SQL = _with(VALID, current("issn"), JOURNAL_DIM, ISSN_INDEX, DOCUMENT_MATCH) + (
     "SELECT doc_id, issn, issn_norm, source_id, journal_title FROM doc_match"
 )
 
@@ -371,7 +384,7 @@ RESEARCH_AREA_SQL = _with(VALID, JOURNAL_DIM, ISSN_INDEX) + r"""
 )
 SELECT area, year, count(*) AS publications FROM matched WHERE area <> '' GROUP BY 1, 2"""
 
-OPEN_ACCESS_SQL = _with(VALID, CURRENT) + r"""
+OPEN_ACCESS_SQL = _with(VALID, current("year", "open_access")) + r"""
 , cur AS (SELECT doc_id, year_int AS year, open_access FROM current_line WHERE year_int IS NOT NULL),
 labels AS (
   SELECT DISTINCT doc_id, year, l AS label FROM (
@@ -385,14 +398,14 @@ SELECT a.year, a.label, count(*) AS publications,
        count(*)::DOUBLE / (SELECT count(*) FROM cur c WHERE c.year = a.year) AS share
 FROM all_labels a GROUP BY a.year, a.label"""
 
-DOCUMENT_TYPE_SQL = _with(VALID, CURRENT) + r"""
+DOCUMENT_TYPE_SQL = _with(VALID, current("year", "document_type")) + r"""
 , cur AS (SELECT doc_id, year_int AS year, coalesce(trim(document_type), 'unknown') AS document_type
           FROM current_line WHERE year_int IS NOT NULL)
 SELECT year, document_type, count(*) AS publications,
        count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY year) AS share
 FROM cur GROUP BY 1, 2"""
 
-QUARTILE_SQL = _with(VALID, CURRENT, JOURNAL_DIM, ISSN_INDEX, DOCUMENT_MATCH) + r"""
+QUARTILE_SQL = _with(VALID, current("year", "issn"), JOURNAL_DIM, ISSN_INDEX, DOCUMENT_MATCH) + r"""
 , cur AS (
   SELECT c.doc_id, c.year_int AS year,
          CASE WHEN m.source_id IS NULL THEN 'unranked' ELSE trim(j.sjr_best_quartile) END AS quartile
@@ -403,14 +416,14 @@ SELECT year, quartile, count(*) AS publications,
        count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY year) AS share
 FROM cur GROUP BY 1, 2"""
 
-TOP_JOURNALS_SQL = _with(VALID, CURRENT, JOURNAL_DIM, ISSN_INDEX, DOCUMENT_MATCH) + r"""
+TOP_JOURNALS_SQL = _with(VALID, current("issn"), JOURNAL_DIM, ISSN_INDEX, DOCUMENT_MATCH) + r"""
 , per AS (SELECT source_id, count(*) AS publications FROM doc_match WHERE source_id IS NOT NULL GROUP BY 1)
 SELECT rank, p.source_id, j.title, p.publications, j.sjr, j.h_index FROM (
   SELECT *, row_number() OVER (ORDER BY publications DESC, source_id)::INTEGER AS rank FROM per) p
 JOIN journal j ON j.source_id = p.source_id
 WHERE rank <= 50"""
 
-TEAM_SIZE_SQL = _with(VALID, CURRENT) + r"""
+TEAM_SIZE_SQL = _with(VALID, current("year", "author_full_names")) + r"""
 , ids AS (
   SELECT doc_id, year_int AS year,
          list_filter(list_transform(string_split(coalesce(author_full_names, ''), ';'),
@@ -483,7 +496,7 @@ SELECT eid, source_file, ingested_at,
 FROM pub_export
 WHERE eid IS NULL OR NOT regexp_matches(trim(eid), '^2-s2\.0-[0-9]+$')"""
 
-DOCUMENT_DIMENSION_SQL = _with(VALID, CURRENT) + r"""
+DOCUMENT_DIMENSION_SQL = _with(VALID, current(*DOCUMENT_COLUMNS)) + r"""
 SELECT doc_id, replace(doi, '"', '') AS doi, replace(title, '"', '') AS title,
        replace(document_type, '"', '') AS document_type, replace(volume, '"', '') AS volume,
        replace(issue, '"', '') AS issue, replace(art_no, '"', '') AS art_no,
@@ -512,7 +525,7 @@ AUTHOR_NAME_VARIANTS_SQL = _with(entries("pub_export")) + r"""
 , pairs AS (SELECT author_id, author_name, count(*) AS occurrences FROM entries WHERE author_id IS NOT NULL GROUP BY 1, 2)
 SELECT * FROM pairs WHERE author_id IN (SELECT author_id FROM pairs GROUP BY author_id HAVING count(*) >= 2)"""
 
-PUBLICATION_AUTHOR_LISTS_SQL = _with(VALID, CURRENT, entries("current_line")) + r"""
+PUBLICATION_AUTHOR_LISTS_SQL = _with(VALID, current("author_full_names"), entries("current_line")) + r"""
 , lists AS (
   SELECT doc_id, list(author_id ORDER BY pos) AS author_ids, list(author_name ORDER BY pos) AS author_names
   FROM entries WHERE author_id IS NOT NULL GROUP BY doc_id
@@ -522,7 +535,7 @@ SELECT c.doc_id, coalesce(l.author_ids, []::VARCHAR[]) AS author_ids,
        coalesce(length(l.author_ids), 0)::INTEGER AS n_authors
 FROM current_line c LEFT JOIN lists l USING (doc_id)"""
 
-DOCUMENT_UPSERT_SQL = _with(VALID, CURRENT) + r"""
+DOCUMENT_UPSERT_SQL = _with(VALID, current("title", "cited_by", "publication_stage")) + r"""
 , agg AS (SELECT doc_id, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
                  count(*) AS n_versions FROM valid GROUP BY doc_id)
 SELECT c.doc_id, c.title, c.cited_by, c.publication_stage, a.first_ingested_at, a.last_ingested_at, a.n_versions
@@ -530,7 +543,7 @@ FROM current_line c JOIN agg a USING (doc_id)"""
 
 FIRST_ARRIVAL_SQL = _with(VALID) + r"""
 SELECT doc_id, ingested_at, exported_at, source_file, eid FROM (
-  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY ingested_at, source_file) AS rn FROM valid)
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY ingested_at, source_file, exported_at, eid) AS rn FROM valid)
 WHERE rn = 1"""
 
 DAILY_COUNTS_SQL = r"""

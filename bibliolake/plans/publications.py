@@ -85,14 +85,27 @@ def line_keywords() -> Column:
     return keyword_items("author_keywords", "index_keywords")
 
 
+def completeness_order(columns: Sequence[str]) -> list[Column]:
+    """Tie-break for lines that agree on ingestion time and source file:
+    fewer nulls among ``columns`` first, then the null pattern, then the
+    content. Only the given columns are read, so scans stay pruned."""
+    cols = [F.col(c).cast("string") for c in columns]
+    n_nulls = sum((c.isNull().cast("int") for c in cols), F.lit(0))
+    mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols]) if cols else F.lit("")
+    content = F.concat_ws("\u0001", *cols) if cols else F.lit("")
+    return [n_nulls.alias("k3"), mask.alias("k4"), content.alias("k5")]
+
+
 def current_lines(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ``doc_id``: ``columns`` of its latest-ingested line, ties by
-    the smallest ``source_file``.
+    the smallest ``source_file``, then by ``completeness_order(columns)``.
 
     A ``min_by`` aggregate rather than a ranked window, so partial
     aggregation runs before the shuffle and a document with very many lines
     is reduced map-side instead of being sorted in one task.
     """
-    order = F.struct((-F.unix_micros("ingested_at")).alias("k1"), F.col("source_file").alias("k2"))
+    order = F.struct(
+        (-F.unix_micros("ingested_at")).alias("k1"), F.col("source_file").alias("k2"), *completeness_order(columns)
+    )
     picked = F.min_by(F.struct(*[F.col(c) for c in columns]), order).alias("_line")
     return valid.groupBy("doc_id").agg(picked).select("doc_id", *[F.col("_line")[c].alias(c) for c in columns])

@@ -103,15 +103,17 @@ def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     frames = list(batches)
     if state.exists:
         return
-    lines = pd.concat(frames, ignore_index=True).sort_values(["ingested_at", "source_file"], kind="mergesort")
+    lines = pd.concat(frames, ignore_index=True).sort_values(
+        ["ingested_at", "source_file", "exported_at", "eid"], kind="mergesort"
+    )
     state.update((True,))
     yield lines.iloc[:1][["doc_id", "ingested_at", "exported_at", "source_file", "eid"]]
 
 
 def first_arrivals(lines: DataFrame) -> DataFrame:
     """Streaming: each valid document once, from its earliest-arriving line
-    (ties by smallest ``source_file``); later copies are suppressed by the
-    per-document state however late they come."""
+    (ties by smallest ``source_file``, then export time and raw id); later
+    copies are suppressed by the per-document state however late they come."""
     valid = lines.where(valid_eid("eid")).select(
         doc_id("eid").alias("doc_id"), "ingested_at", "exported_at", "source_file", "eid"
     )

@@ -18,21 +18,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.plans.publications import valid_lines
+from bibliolake.plans.publications import completeness_order, valid_lines
 
 DOCUMENT_FIELDS = ["title", "cited_by", "publication_stage"]
 
 
 def _order():
-    """Later ingestion wins, then the smaller source file."""
-    return F.struct((-F.unix_micros("ingested_at")).alias("k1"), F.col("source_file").alias("k2"))
+    """Later ingestion wins, then the smaller source file, then the more complete line."""
+    return F.struct(
+        (-F.unix_micros("ingested_at")).alias("k1"), F.col("source_file").alias("k2"),
+        *completeness_order(DOCUMENT_FIELDS),
+    )
 
 
 def summarize(lines: DataFrame, batch_col: str | None = None) -> DataFrame:
     """One summary row per (batch, document) of valid lines."""
     valid = valid_lines(lines)
     keys = ([batch_col] if batch_col else []) + ["doc_id"]
-    line = F.struct(*[F.col(c) for c in DOCUMENT_FIELDS], "ingested_at", "source_file")
+    line = F.struct(*[F.col(c) for c in DOCUMENT_FIELDS], "ingested_at", "source_file",
+                    F.struct(*completeness_order(DOCUMENT_FIELDS)).alias("tie"))
     return valid.groupBy(*keys).agg(
         F.min_by(line, _order()).alias("current"),
         F.min("ingested_at").alias("first_ingested_at"),
@@ -66,7 +70,8 @@ def document_table(spark: SparkSession, store: str) -> DataFrame:
     """The current document table: one row per ``doc_id``."""
     deltas = spark.read.parquet(os.path.join(store, "deltas"))
     order = F.struct(
-        (-F.unix_micros("current.ingested_at")).alias("k1"), F.col("current.source_file").alias("k2")
+        (-F.unix_micros("current.ingested_at")).alias("k1"), F.col("current.source_file").alias("k2"),
+        F.col("current.tie").alias("k3"),
     )
     merged = deltas.groupBy("doc_id").agg(
         F.min_by("current", order).alias("current"),

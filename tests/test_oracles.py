@@ -6,7 +6,7 @@ from bibliolake import entrypoints
 from bibliolake.oracles import ORACLES
 from tests.compare import diff, duckdb_rows, normalize, spark_rows, table_dir
 
-SCALES = ["sf0.01"]
+SCALES = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
