@@ -8,12 +8,13 @@
   Ordinary groups get one bucket and are not replicated.
 * ``connected_components`` propagates the smallest member id over the
   bipartite group/member graph, which never materialises pairs.
-* ``pagerank`` iterates weighted PageRank with join + aggregate steps,
-  several steps per Spark job, checkpointing between jobs.
+* ``pagerank`` iterates weighted PageRank with join + aggregate steps over
+  a cached link table, checkpointing the scores every step.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +22,8 @@ from bibliolake.session import materialize
 
 # Members per bucket when a large group's pairs are spread over tasks.
 SALT_MEMBERS = 2048
-# PageRank steps chained into one Spark job before the scores are
-# checkpointed and tested for convergence.
-STEPS_PER_JOB = 10
+# Largest node count whose score table is broadcast to the link partitions.
+BROADCAST_NODES = 5_000_000
 
 
 def pairs_within(memberships: DataFrame, group: str, member: str, a: str = "a", b: str = "b") -> DataFrame:
@@ -90,64 +90,58 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_iterations: int = 1000,
-    steps_per_job: int = STEPS_PER_JOB,
 ) -> DataFrame:
     """Weighted PageRank ``(node, score)``; scores sum to 1.
 
     ``edges`` are directed ``(src, dst, weight)``; each node passes its score
     to its out-neighbours in proportion to weight. Nodes without out-edges
     spread their score uniformly over all nodes, and the teleport share is
-    uniform. Iterates until the summed absolute change of one step is below
+    uniform. Iterates until the summed absolute change is below
     ``tolerance``.
 
-    Every step is one join and one aggregate that reads the previous scores
-    once: dangling nodes pass their score to a virtual node, which spreads
-    it evenly over all nodes in the following step (the fixpoint is the
-    PageRank vector), and a zero-share self-link carries each node's
-    previous score for the convergence test. ``steps_per_job`` steps are
-    chained into one plan, then checkpointed and tested, so a run needs
-    few Spark jobs and lineage stays short.
+    The static link table (source, destination, share) is checkpointed once,
+    spread over the shuffle partitions by source and cached for the
+    iterations; a lost cache block is re-read from the checkpoint. Each step
+    joins it with the score table (broadcast when the counted node total is
+    within ``BROADCAST_NODES``), aggregates inflow per destination, and is
+    checkpointed; one small aggregate job per step measures the change and
+    the dangling mass for the next step.
     """
     n_nodes = nodes.count()
-    real = nodes.select(F.col(node).cast("string").alias("_id")).withColumn("_virtual", F.lit(False))
-    virtual = nodes.sparkSession.range(1).select(F.lit("").alias("_id"), F.lit(True).alias("_virtual"))
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     out_w = edges.groupBy(src).agg(F.sum(weight).alias("_out"))
-    link = ["_id", "_virtual", "_to", "_to_virtual", "_share", "_self"]
-    weighted = edges.join(out_w, src).select(
-        F.col(src).alias("_id"), F.lit(False).alias("_virtual"), F.col(dst).alias("_to"), F.lit(False).alias("_to_virtual"),
-        (F.col(weight) / F.col("_out")).alias("_share"), F.lit(False).alias("_self"),
+    links = materialize(
+        edges.join(out_w, src)
+        .select(F.col(src).alias(node), F.col(dst).alias("_dst"), (F.col(weight) / F.col("_out")).alias("_share"))
+        .repartition(parts, node)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    state = materialize(
+        nodes.select(node)
+        .join(out_w.select(F.col(src).alias(node), F.lit(False).alias("_dangling")), node, "left")
+        .select(node, F.coalesce("_dangling", F.lit(True)).alias("_dangling"), F.lit(1.0 / n_nodes).alias("rank"))
     )
-    dangling = real.join(out_w.select(F.col(src).alias("_id")), "_id", "left_anti")
-    to_virtual = dangling.select("_id", "_virtual", F.lit("").alias("_to"), F.lit(True).alias("_to_virtual"),
-                                 F.lit(1.0).alias("_share"), F.lit(False).alias("_self"))
-    spread = real.select(F.lit("").alias("_id"), F.lit(True).alias("_virtual"), F.col("_id").alias("_to"),
-                         F.lit(False).alias("_to_virtual"), F.lit(1.0 / n_nodes).alias("_share"), F.lit(False).alias("_self"))
-    everyone = real.unionByName(virtual)
-    selfs = everyone.select("_id", "_virtual", F.col("_id").alias("_to"), F.col("_virtual").alias("_to_virtual"),
-                            F.lit(0.0).alias("_share"), F.lit(True).alias("_self"))
-    links = materialize(weighted.select(*link).unionByName(to_virtual).unionByName(spread).unionByName(selfs))
-    n_dangling = dangling.count()
-    state = materialize(everyone.select(
-        "_id", "_virtual", F.when(F.col("_virtual"), F.lit(n_dangling / n_nodes)).otherwise(F.lit(1.0 / n_nodes)).alias("rank")
-    ))
-    teleport = (1.0 - damping) / n_nodes
-    done = 0
-    while done < max_iterations:
-        for _ in range(min(steps_per_job, max_iterations - done)):
-            flows = links.join(state.select("_id", "_virtual", "rank"), ["_id", "_virtual"]).groupBy(
-                F.col("_to").alias("_id"), F.col("_to_virtual").alias("_virtual")
-            ).agg(
-                F.sum(F.col("rank") * F.col("_share")).alias("_in"),
-                F.max(F.when(F.col("_self"), F.col("rank"))).alias("_prev"),
-            )
-            state = flows.select(
-                "_id", "_virtual",
-                F.when(F.col("_virtual"), F.col("_in")).otherwise(F.lit(teleport) + F.lit(damping) * F.col("_in")).alias("rank"),
-                "_prev",
-            )
-            done += 1
-        state = materialize(state)
-        delta = state.agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
-        if delta < tolerance:
+    dangling = state.where("_dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    for _ in range(max_iterations):
+        base = (1.0 - damping) / n_nodes + damping * dangling / n_nodes
+        scores = state.select(node, "rank")
+        scores = F.broadcast(scores) if n_nodes <= BROADCAST_NODES else scores
+        inflow = links.join(scores, node).groupBy(F.col("_dst").alias(node)).agg(
+            F.sum(F.col("rank") * F.col("_share")).alias("_in")
+        )
+        nxt = state.join(inflow, node, "left").select(
+            node,
+            "_dangling",
+            (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("_prev"),
+        )
+        nxt = materialize(nxt)
+        stats = nxt.agg(
+            F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ).first()
+        state = nxt.drop("_prev")
+        dangling = stats["dangling"]
+        if stats["delta"] < tolerance:
             break
-    return state.where(~F.col("_virtual")).select(F.col("_id").alias(node), F.col("rank").alias("score"))
+    links.unpersist()
+    return state.select(node, F.col("rank").alias("score"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from bibliolake.functions.text import split_items
 from bibliolake.plans.analytics import document_journal_match, journal_lookup
 from bibliolake.plans.publications import current_lines, valid_lines
+from bibliolake.session import materialize
 
 TEXT_COLUMNS = ["title", "abstract", "author_keywords", "index_keywords"]
 HASH_FEATURES = 1 << 16
@@ -52,4 +53,7 @@ def train_and_predict(docs: DataFrame) -> DataFrame:
 
 
 def predict_areas(pubs: DataFrame, journals: DataFrame) -> DataFrame:
-    return train_and_predict(labelled_documents(pubs, journals)).select("doc_id", "predicted_area")
+    """Every valid document with a predicted area. The labelled document
+    table is checkpointed once because fitting reads it several times."""
+    docs = materialize(labelled_documents(pubs, journals))
+    return train_and_predict(docs).select("doc_id", "predicted_area")
