@@ -99,15 +99,18 @@ FIRST_ARRIVAL_SCHEMA = T.StructType(
 _SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
+_FIRST_COLUMNS = ["doc_id", "ingested_at", "exported_at", "source_file", "eid"]
+
+
 def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     frames = list(batches)
     if state.exists:
         return
-    lines = pd.concat(frames, ignore_index=True).sort_values(
-        ["ingested_at", "source_file", "exported_at", "eid"], kind="mergesort"
-    )
     state.update((True,))
-    yield lines.iloc[:1][["doc_id", "ingested_at", "exported_at", "source_file", "eid"]]
+    lines = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(lines) > 1:
+        lines = lines.sort_values(["ingested_at", "source_file", "exported_at", "eid"], kind="mergesort")
+    yield lines.iloc[:1][_FIRST_COLUMNS]
 
 
 def first_arrivals(lines: DataFrame) -> DataFrame:
