@@ -433,7 +433,3 @@ def subject_area_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def flagship(spark: SparkSession, root: str) -> DataFrame:
     return institution_output(spark, root).orderBy(F.col("university"), F.col("year"))
-
-
-def table_root(base: str, scale: str) -> str:
-    return os.path.join(base, scale)

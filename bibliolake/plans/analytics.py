@@ -43,9 +43,6 @@ from bibliolake.plans.publications import (
     valid_lines,
 )
 
-LEVELS = ("university", "school", "city")
-
-
 # ---------------------------------------------------------------- shared views
 
 

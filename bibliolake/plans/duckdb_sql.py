@@ -9,11 +9,7 @@ matching here is a plain nested-loop join. Shared building blocks are the
 
 from __future__ import annotations
 
-# Descriptive columns of the document dimension, in order.
-DOCUMENT_COLUMNS = [
-    "doi", "title", "document_type", "volume", "issue", "art_no", "page_start", "page_end",
-    "page_count", "link", "abstract", "issn", "language", "author_keywords", "references",
-]
+from bibliolake.plans.warehouse import DOCUMENT_COLUMNS
 
 VALID = r"""
 valid AS (

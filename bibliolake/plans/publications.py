@@ -20,7 +20,6 @@ from bibliolake.functions.text import (
     keyword_items,
     strip_quotes,
     valid_eid,
-    year_int,
 )
 
 
@@ -29,10 +28,6 @@ def valid_lines(pubs: DataFrame) -> DataFrame:
     return pubs.where(valid_eid("eid")).withColumn("doc_id", doc_id("eid"))
 
 
-def with_year(df: DataFrame, name: str = "year_int") -> DataFrame:
-    return df.withColumn(name, year_int("year"))
-
-
 def mention_items(affiliations: Column | str = "affiliations") -> Column:
     """``affiliations`` split on ``;`` with quotes deleted and items trimmed
     (empty items kept so positions count them)."""

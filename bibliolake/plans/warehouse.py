@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.functions.text import strip_quotes, valid_eid, year_int
+from bibliolake.functions.text import strip_quotes, year_int
 from bibliolake.operators.keys import with_dense_id, with_row_id
 from bibliolake.operators.matching import compile_dictionaries, resolve_texts
 from bibliolake.plans.journals import journal_dimension
@@ -211,7 +211,3 @@ def publish_tables(
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
-
-
-def valid_only(pubs: DataFrame) -> DataFrame:
-    return pubs.where(valid_eid("eid"))
