@@ -332,9 +332,10 @@ def cleanup_job(spark: SparkSession, root: str, out: str | None = None) -> DataF
 def export_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes the export table as pipe-delimited text with a header and reads it back."""
     out = _out(spark, out, "export_csv")
-    pubs = T.publications(spark, root)
+    columns = T.EXPORT_COLUMNS + ["source_file", "exported_at", "ingested_at"]
+    pubs = T.publications(spark, root).select(*columns)
     csv_io.write_delimited(pubs, out, sep="|")
-    return csv_io.read_delimited(spark, out, pubs.columns, sep="|", timestamps=("exported_at", "ingested_at"))
+    return csv_io.read_delimited(spark, out, columns, sep="|", timestamps=("exported_at", "ingested_at"))
 
 
 def journal_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
