@@ -237,7 +237,10 @@ def journal_quartile_output(pubs: DataFrame, journals: DataFrame) -> DataFrame:
     cur = current_with_year(valid_lines(pubs), ["issn"]).withColumn("issn_norm", normalize_issn("issn"))
     lookup = broadcast_if_small(journal_lookup(journals).select("issn_norm", "source_id", "sjr_best_quartile"))
     matched = cur.join(lookup, "issn_norm", "left")
-    quartile = F.when(F.col("source_id").isNull(), F.lit("unranked")).otherwise(F.trim("sjr_best_quartile"))
+    # A matched journal without a quartile is reported like the ranking's own "-" marker.
+    quartile = F.when(F.col("source_id").isNull(), F.lit("unranked")).otherwise(
+        F.coalesce(F.trim("sjr_best_quartile"), F.lit("-"))
+    )
     docs = matched.select("year", quartile.alias("quartile"))
     counts = docs.groupBy("year", "quartile").agg(F.count(F.lit(1)).alias("publications"))
     totals = docs.groupBy("year").agg(F.count(F.lit(1)).alias("_year_total"))

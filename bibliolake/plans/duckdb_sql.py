@@ -404,7 +404,7 @@ FROM cur GROUP BY 1, 2"""
 QUARTILE_SQL = _with(VALID, current("year", "issn"), JOURNAL_DIM, ISSN_INDEX, DOCUMENT_MATCH) + r"""
 , cur AS (
   SELECT c.doc_id, c.year_int AS year,
-         CASE WHEN m.source_id IS NULL THEN 'unranked' ELSE trim(j.sjr_best_quartile) END AS quartile
+         CASE WHEN m.source_id IS NULL THEN 'unranked' ELSE coalesce(trim(j.sjr_best_quartile), '-') END AS quartile
   FROM current_line c JOIN doc_match m USING (doc_id) LEFT JOIN journal j ON j.source_id = m.source_id
   WHERE c.year_int IS NOT NULL
 )
