@@ -244,6 +244,11 @@ def team_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return analytics.team_size_distribution(T.publications(spark, root))
 
 
+def author_h_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per author: publications, citations and h-index."""
+    return analytics.author_h_index(T.publications(spark, root))
+
+
 def coauthor_degree(spark: SparkSession, root: str) -> DataFrame:
     return analytics.coauthor_degree(T.publications(spark, root))
 

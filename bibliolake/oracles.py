@@ -47,6 +47,7 @@ ORACLES = {
     "top_journals": S.TOP_JOURNALS_SQL,
     "team_size_distribution": S.TEAM_SIZE_SQL,
     "coauthor_degree": S.COAUTHOR_DEGREE_SQL,
+    "author_h_index": S.AUTHOR_H_INDEX_SQL,
     "unresolved_affiliations": S.UNRESOLVED_SQL,
     "dictionary_coverage": S.DICTIONARY_COVERAGE_SQL,
     "duplicate_eid_report": S.DUPLICATE_EID_SQL,

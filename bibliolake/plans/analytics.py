@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibliolake.functions.text import (
@@ -458,3 +458,28 @@ def publication_author_lists(pubs: DataFrame) -> DataFrame:
         F.size(with_id).cast("int").alias("n_authors"),
     )
 
+
+
+def author_h_index(pubs: DataFrame) -> DataFrame:
+    """Per author: publications, total citations and h-index, citations being
+    the digits-only ``cited_by`` of each document's current line (else 0).
+
+    The h-index is computed from a per-author histogram of citation counts
+    (one row per distinct count), so a prolific author's documents are
+    reduced map-side rather than sorted in one task: with C(c) the number of
+    the author's documents cited at least c times, h = max over counts c of
+    min(c, C(c)).
+    """
+    valid = valid_lines(pubs)
+    cited = current_lines(valid, ["cited_by"]).select(
+        "doc_id", F.coalesce(F.col("cited_by").try_cast("long"), F.lit(0)).alias("cited")
+    ).withColumn("cited", F.when(F.col("cited") < 0, F.lit(0)).otherwise(F.col("cited")))
+    per_doc = doc_authors(valid).join(cited, "doc_id")
+    histogram = per_doc.groupBy("author_id", "cited").agg(F.count(F.lit(1)).alias("n"))
+    at_least = Window.partitionBy("author_id").orderBy(F.desc("cited")).rowsBetween(Window.unboundedPreceding, 0)
+    steps = histogram.withColumn("_c", F.sum("n").over(at_least))
+    return steps.groupBy("author_id").agg(
+        F.sum("n").alias("publications"),
+        F.sum(F.col("n") * F.col("cited")).alias("citations"),
+        F.max(F.least(F.col("cited"), F.col("_c"))).cast("int").alias("h_index"),
+    )

@@ -562,3 +562,16 @@ UNION ALL SELECT 'publication_author', count(*) FROM (SELECT DISTINCT row_id, au
 UNION ALL SELECT 'document', count(DISTINCT doc_id) FROM valid
 UNION ALL SELECT 'publication', count(*) FROM valid
 UNION ALL SELECT 'journal', count(*) FROM journal"""
+
+AUTHOR_H_INDEX_SQL = _with(VALID, entries("valid"), DOC_AUTHORS, current("cited_by")) + r"""
+, cited AS (
+  SELECT doc_id, greatest(coalesce(TRY_CAST(cited_by AS BIGINT), 0), 0) AS cited FROM current_line
+),
+ranked AS (
+  SELECT d.author_id, c.cited,
+         row_number() OVER (PARTITION BY d.author_id ORDER BY c.cited DESC, d.doc_id) AS i
+  FROM doc_authors d JOIN cited c USING (doc_id)
+)
+SELECT author_id, count(*) AS publications, sum(cited)::BIGINT AS citations,
+       coalesce(max(CASE WHEN cited >= i THEN i END), 0)::INTEGER AS h_index
+FROM ranked GROUP BY author_id"""
