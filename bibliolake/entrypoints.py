@@ -85,11 +85,12 @@ def journal_job(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return spark.read.parquet(paths["journal"])
 
 
-def warehouse_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """All seven tables rebuilt under ``out``; one row count per table."""
+def warehouse_refresh(spark: SparkSession, root: str, out: str | None = None, replace: bool = False) -> DataFrame:
+    """All seven tables rebuilt under ``out``; one row count per table.
+    ``replace=True`` refreshes existing table folders in place."""
     out = _out(spark, out, "warehouse")
     return warehouse.refresh_warehouse(
-        spark, T.publications(spark, root), T.journals(spark, root), T.dictionaries(spark, root), out
+        spark, T.publications(spark, root), T.journals(spark, root), T.dictionaries(spark, root), out, replace
     )
 
 

@@ -154,12 +154,15 @@ def build_warehouse(
     }
 
 
-def write_tables(tables: Mapping[str, DataFrame], out: str, fmt: str = "parquet") -> dict[str, str]:
-    """Writes each table to ``out/<name>``, replacing earlier contents."""
+def write_tables(
+    tables: Mapping[str, DataFrame], out: str, fmt: str = "parquet", replace: bool = False
+) -> dict[str, str]:
+    """Writes each table to ``out/<name>``. An existing folder is an error
+    unless ``replace`` asks to replace its contents."""
     paths = {}
     for name, df in tables.items():
         path = os.path.join(out, name)
-        df.write.mode("overwrite").format(fmt).save(path)
+        df.write.mode("overwrite" if replace else "errorifexists").format(fmt).save(path)
         paths[name] = path
     return paths
 
@@ -183,9 +186,11 @@ def refresh_warehouse(
     journals_raw: DataFrame,
     raw_dictionaries: Mapping[str, DataFrame],
     out: str,
+    replace: bool = False,
 ) -> DataFrame:
-    """Rebuilds and writes the seven tables under ``out``; returns row counts."""
-    paths = write_tables(build_warehouse(pubs, journals_raw, raw_dictionaries), out)
+    """Rebuilds and writes the seven tables under ``out`` (``replace`` refreshes
+    existing folders in place); returns row counts."""
+    paths = write_tables(build_warehouse(pubs, journals_raw, raw_dictionaries), out, replace=replace)
     return table_counts(spark, paths)
 
 

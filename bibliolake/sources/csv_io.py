@@ -56,14 +56,17 @@ def text_schema(columns: Sequence[str], timestamps: Sequence[str] = ()) -> T.Str
     )
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "|", single_file: bool = False) -> None:
-    """Overwrites ``path`` with delimited text files, each with a header.
+def write_delimited(
+    df: DataFrame, path: str, sep: str = "|", single_file: bool = False, replace: bool = False
+) -> None:
+    """Writes delimited text files with a header to ``path`` (an existing
+    folder is an error unless ``replace`` asks to replace it).
 
     Files are written in parallel, one per partition; ``single_file`` moves
     everything through one task and is meant for small tables only.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_write_options(sep)).csv(path)
+    out.write.mode("overwrite" if replace else "errorifexists").options(**_write_options(sep)).csv(path)
 
 
 def read_delimited(
@@ -78,9 +81,9 @@ def read_delimited(
     return spark.read.options(**_read_options(sep)).schema(text_schema(columns, timestamps)).csv(path)
 
 
-def write_quoted_csv(df: DataFrame, path: str) -> None:
+def write_quoted_csv(df: DataFrame, path: str, replace: bool = False) -> None:
     """Comma-delimited text; fields with commas, quotes or line breaks are quoted."""
-    write_delimited(df, path, sep=",")
+    write_delimited(df, path, sep=",", replace=replace)
 
 
 def read_quoted_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -101,12 +104,12 @@ def unquoted_values(df: DataFrame, sep: str = "|") -> DataFrame:
     return df.select(*cols)
 
 
-def write_unquoted(df: DataFrame, path: str, sep: str = "|") -> None:
+def write_unquoted(df: DataFrame, path: str, sep: str = "|", replace: bool = False) -> None:
     """Writes text with ``sep`` between fields and no quoting at all, so any
     reader that splits on ``sep`` gets the fields back. Null is an empty field."""
     clean = unquoted_values(df, sep)
     (
-        clean.write.mode("overwrite")
+        clean.write.mode("overwrite" if replace else "errorifexists")
         .options(
             sep=sep,
             quote="",

@@ -165,12 +165,13 @@ def daily_counts(lines: DataFrame, lateness: str = LATE_TOLERANCE) -> DataFrame:
 
 
 def write_changelog(updates: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Update-mode sink: each micro-batch's changed rows go to
-    ``out/batch_id=<n>`` (overwritten if the batch is replayed, so replays
-    are idempotent)."""
+    """Update-mode sink: each micro-batch's changed rows are appended under
+    ``out/batch_id=<n>``. A replayed batch appends the same rows again under
+    the same batch id, which ``latest_rows`` reads as one version, so replays
+    change nothing and nothing is ever deleted."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        batch.write.mode("append").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
     return _run(
         updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint),

@@ -1,19 +1,21 @@
 """Incremental maintenance of the document table by daily batches.
 
-The stored table is merge-on-read: applying a batch reduces its lines to
-one summary row per document (the batch's current line, first and last
-ingestion time, line count) and writes them to the batch's own partition
-``batch=<key>``, replacing that partition only. Reading the table merges the
-partitions per document with associative aggregates (``min_by`` for the
-current line, ``min``/``max``/``sum`` for the rest), which gives the same
-result as merging the batches one after another in order. Re-applying a
-batch rewrites the same partition, so it changes nothing. ``compact``
-folds all partitions into a single snapshot.
+The stored table is merge-on-read: applying batches reduces their lines to
+one summary row per (batch, document) (the batch's current line, first and
+last ingestion time, line count) and appends them under a new application
+folder, partitioned by batch. Reading the table keeps, for every batch, only
+its latest application, then merges batches per document with associative
+aggregates (``min_by`` for the current line, ``min``/``max``/``sum`` for the
+rest), which gives the same result as merging the batches one after another
+in order. Re-applying a batch therefore changes nothing, and nothing is ever
+deleted. ``compact`` writes the merged table as one snapshot.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +51,20 @@ def utc_day(c: str = "ingested_at"):
     return F.date_from_unix_date((F.unix_micros(c) / F.lit(86_400_000_000)).cast("int")).cast("string")
 
 
+def _application_id() -> str:
+    """Sortable id of one application: nanosecond time plus a random suffix."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def apply_batches(lines: DataFrame, store: str, batch_col: str = "batch") -> None:
-    """Merges the batches present in ``lines[batch_col]`` into ``store``;
-    partitions of other batches are left untouched."""
+    """Merges the batches present in ``lines[batch_col]`` into ``store`` as a
+    new application; earlier applications of other batches stay in effect."""
     (
         summarize(lines, batch_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
-        .parquet(os.path.join(store, "deltas"))
+        .withColumnRenamed(batch_col, "batch")
+        .write.mode("errorifexists")
+        .partitionBy("batch")
+        .parquet(os.path.join(store, "deltas", f"application={_application_id()}"))
     )
 
 
@@ -69,6 +76,8 @@ def apply_daily_batches(lines: DataFrame, store: str) -> None:
 def document_table(spark: SparkSession, store: str) -> DataFrame:
     """The current document table: one row per ``doc_id``."""
     deltas = spark.read.parquet(os.path.join(store, "deltas"))
+    latest = deltas.groupBy("batch").agg(F.max("application").alias("application"))
+    deltas = deltas.join(F.broadcast(latest), ["batch", "application"], "left_semi")
     order = F.struct(
         (-F.unix_micros("current.ingested_at")).alias("k1"), F.col("current.source_file").alias("k2"),
         F.col("current.tie").alias("k3"),
@@ -89,6 +98,6 @@ def document_table(spark: SparkSession, store: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, store: str, out: str) -> DataFrame:
-    """Writes the merged table as one snapshot at ``out`` and returns it."""
-    document_table(spark, store).write.mode("overwrite").parquet(out)
+    """Writes the merged table as one snapshot at ``out`` (a new folder) and returns it."""
+    document_table(spark, store).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
