@@ -203,3 +203,17 @@ def test_warehouse_has_no_orphans(spark, data_dir):
     ids = t["affiliation"].select("affiliate_id").collect()
     assert sorted(r[0] for r in ids) == list(range(1, len(ids) + 1))
     assert t["publication"].select("row_id").distinct().count() == t["publication"].count()
+
+
+def test_writers_never_replace_existing_folders_unasked(spark):
+    from bibliolake.plans import warehouse
+
+    out = tempfile.mkdtemp(prefix="keep-")
+    df = spark.range(3)
+    warehouse.write_tables({"t": df}, out)
+    with pytest.raises(Exception):
+        warehouse.write_tables({"t": df}, out)
+    with pytest.raises(Exception):
+        csv_io.write_delimited(df, os.path.join(out, "t"))
+    warehouse.write_tables({"t": spark.range(5)}, out, replace=True)
+    assert spark.read.parquet(os.path.join(out, "t")).count() == 5
