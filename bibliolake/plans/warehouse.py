@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,9 @@ AUTHOR_COLUMNS = ["authors", "author_full_names", "author_ids"]
 # Line order that makes row ids independent of file and partition layout.
 LINE_ORDER = ["source_file", "ingested_at", "eid"]
 
+# Table writes submitted to Spark at the same time.
+MAX_CONCURRENT_WRITES = 8
+
 TABLES = [
     "affiliation", "publication_affiliation", "author", "publication_author",
     "document", "publication", "journal",
@@ -159,11 +163,17 @@ def write_tables(
 ) -> dict[str, str]:
     """Writes each table to ``out/<name>``. An existing folder is an error
     unless ``replace`` asks to replace its contents."""
-    paths = {}
-    for name, df in tables.items():
-        path = os.path.join(out, name)
-        df.write.mode("overwrite" if replace else "errorifexists").format(fmt).save(path)
-        paths[name] = path
+    paths = {name: os.path.join(out, name) for name in tables}
+    mode = "overwrite" if replace else "errorifexists"
+
+    def write(name: str) -> None:
+        tables[name].write.mode(mode).format(fmt).save(paths[name])
+
+    # The tables are independent, so their write jobs are submitted together
+    # and share the cluster instead of running one after another.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), MAX_CONCURRENT_WRITES))) as pool:
+        for future in [pool.submit(write, name) for name in tables]:
+            future.result()
     return paths
 
 
