@@ -20,6 +20,7 @@ valid AS (
   WHERE regexp_matches(trim(eid), '^2-s2\.0-[0-9]+$')
 )"""
 
+
 def current(*columns: str) -> str:
     """Latest-ingested valid line per document, ties by the smallest source
     file, then fewest nulls, null pattern and content of ``columns``."""
