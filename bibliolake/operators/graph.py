@@ -6,8 +6,8 @@
   the left side is bucketed by a hash of the member and the right side is
   replicated once per bucket, so a hot group's pairs spread over many tasks.
   Ordinary groups get one bucket and are not replicated.
-* ``connected_components`` propagates the smallest member id over the
-  bipartite group/member graph, which never materialises pairs.
+* ``linked_components`` and ``connected_components`` label every node with the
+  smallest one it reaches, in a logarithmic number of rounds and without pairs.
 * ``pagerank`` iterates weighted PageRank with join + aggregate steps over
   a cached link table, checkpointing the scores every step.
 """
@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.session import materialize
+from bibliolake.session import materialize, stored
 
 # Members per bucket when a large group's pairs are spread over tasks.
 SALT_MEMBERS = 2048
@@ -55,29 +55,50 @@ def weighted_edges(memberships: DataFrame, group: str, member: str, a: str, b: s
     return pairs.groupBy(a, b).agg(F.count(F.lit(1)).alias(weight))
 
 
-def connected_components(memberships: DataFrame, group: str, member: str, max_iterations: int = 1000) -> DataFrame:
+def linked_components(edges: DataFrame, a: str, b: str, node: str = "node", component: str = "component") -> DataFrame:
+    """``(node, component)``: the smallest node id that each node reaches over
+    the links ``a`` - ``b``. Nodes without a link to another node are left out.
+
+    Alternates two steps until nothing changes: every node hands its larger
+    neighbours, then its smaller ones, to the smallest node it knows. That
+    takes a number of rounds in the logarithm of the longest path and ends
+    with one link from each node to the smallest of its component. Links are
+    stored at each step, also so that a node with very many links is
+    split over tasks in the joins.
+    """
+    high, low = F.greatest(a, b).alias("u"), F.least(a, b).alias("v")
+    links = stored(edges.where(F.col(a) != F.col(b)).select(high, low).distinct())
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        links = _to_smallest(both).where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.least("u", "least").alias("v"))
+        links = stored(links.distinct())
+        near = _to_smallest(links)
+        moved = near.where(F.col("v") != F.col("least")).select(F.col("v").alias("u"), F.col("least").alias("v"))
+        links = stored(moved.unionByName(near.select("u", F.col("least").alias("v"))).distinct())
+        before, state = state, links.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("u").alias(node), F.col("v").alias(component))
+
+
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """Each link ``u``, ``v`` with ``least``, the smallest neighbour of ``u``."""
+    return links.join(stored(links.groupBy("u").agg(F.min("v").alias("least"))), "u")
+
+
+def connected_components(memberships: DataFrame, group: str, member: str) -> DataFrame:
     """``(member, component)``: the smallest member id of each member's
     connected component, two members being linked when they share a group.
 
-    Each round sets a group's label to the smallest label of its members and
-    a member's label to the smallest label of its groups, until no label
-    changes. The labels are checkpointed each round.
+    Members are linked to the smallest member of each of their groups, so
+    the number of links never exceeds the number of memberships.
     """
-    m = memberships.select(group, member).distinct()
-    m = materialize(m)
-    labels = materialize(m.select(member).distinct().withColumn("label", F.col(member)))
-    for _ in range(max_iterations):
-        group_label = m.join(labels, member).groupBy(group).agg(F.min("label").alias("label"))
-        new = m.join(group_label, group).groupBy(member).agg(F.min("label").alias("label"))
-        new = new.join(labels.withColumnRenamed("label", "_old"), member).select(
-            member, "label", (F.col("label") != F.col("_old")).alias("_changed")
-        )
-        new = materialize(new)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    return labels.select(member, F.col("label").alias("component"))
+    m = stored(memberships.select(group, member).distinct())
+    first = stored(m.groupBy(group).agg(F.min(member).alias("_first")))
+    found = linked_components(m.join(first, group), member, "_first", node=member)
+    return m.select(member).distinct().join(found, member, "left").select(
+        member, F.coalesce("component", member).alias("component")
+    )
 
 
 def pagerank(

@@ -46,3 +46,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, label: str = "step") -> DataFrame:
+    """Writes ``df`` as Parquet to the shared checkpoint folder and reads it back.
+
+    Like ``materialize``, but readers see a plain table: its size is known to
+    the optimizer, only the columns in use are read, and nothing of the plan
+    before it is carried along. Iterative jobs need the latter.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
