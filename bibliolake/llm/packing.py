@@ -14,6 +14,7 @@ A null or empty text is one piece that holds the end id alone.
 from __future__ import annotations
 
 import heapq
+import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -34,7 +35,8 @@ from bibliolake.session import stored
 SEQUENCE = 4096
 END_ID = 2
 # Words whose ids a worker remembers; above, it starts again.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
+SLICE_BYTES = 8 << 20
 
 PIECE = [
     T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
@@ -47,6 +49,8 @@ class WordEncoder:
     white space: every word is encoded once and looked up afterwards."""
 
     def __init__(self, path: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -63,17 +67,31 @@ class WordEncoder:
         self.end = np.concatenate([self.end, self.end[-1] + np.cumsum([len(ids) for ids in coded], dtype=np.int64)])
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all texts in a row, first id of each text and the end)."""
+        """(ids of all texts in a row, first id of each text and the end).
+
+        The tokenizer folds case and sets punctuation apart from letters, so
+        "The," is looked up as "the" and ",". Special tokens are left whole.
+        """
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_pylist()
+        vocabulary = pc.if_else(pc.match_substring(words.vocabulary, "<|"), words.vocabulary, pc.ascii_lower(words.vocabulary)).to_pylist()
+        stems = [word[:-1] if word[-1] in ",." and word[:-1].isalpha() else word for word in vocabulary]
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        self.learn([word for word in vocabulary if word not in self.known])
-        entry = np.array([self.known[word] for word in vocabulary], np.int64)[words.code]
-        size = self.end[entry + 1] - self.end[entry]
-        upto = np.concatenate([[0], np.cumsum(size)])
-        at = np.arange(upto[-1]) + np.repeat(self.end[entry] - upto[:-1], size)
-        return self.flat[at], upto[words.start]
+        self.learn([word for word in {*stems, ",", "."} if word not in self.known])
+        # Each word is its stem and, where there is one, its mark.
+        stem = np.fromiter(map(self.known.__getitem__, stems), np.int64, len(stems))
+        mark = np.array([-1 if word is stem else self.known[word[-1]] for word, stem in zip(vocabulary, stems)], np.int64)
+        entry = np.stack([stem, mark], 1).ravel()
+        own, end = gathered(self.flat, self.end[entry], np.where(entry < 0, 0, self.end[entry + 1] - self.end[entry]))
+        end = end[::2]
+        ids, upto = gathered(own, end[words.code], np.diff(end)[words.code])
+        return ids, upto[words.start]
+
+
+def gathered(flat: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of ``flat`` one after the other, and where each begins."""
+    upto = np.concatenate([[0], np.cumsum(size)])
+    return flat[np.arange(upto[-1]) + np.repeat(begin - upto[:-1], size)], upto
 
 
 @cache
@@ -92,7 +110,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(tokenizer)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SLICE_BYTES):
             ids, begin = encoder.ids(batch.column(text))
             rows, pieces, columns = [], [], []
             for row in range(batch.num_rows):
