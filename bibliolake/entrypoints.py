@@ -37,7 +37,7 @@ def affiliation_job(spark: SparkSession, root: str, out: str | None = None) -> D
     """Affiliation dimension, its publication bridge and the curated staging
     table, written under ``out``; returns the dimension as written."""
     out = _out(spark, out, "affiliation_job")
-    lines = warehouse.number_lines(T.publications(spark, root))
+    lines = warehouse.number_lines(T.publications(spark, root), [*warehouse.CURATED_COLUMNS, "affiliations"])
     mentions = explode_mentions(lines, ["row_id"])
     dim = warehouse.affiliation_dimension(mentions, _compiled(spark, root))
     paths = warehouse.write_tables(
@@ -71,7 +71,7 @@ def author_job(spark: SparkSession, root: str, out: str | None = None) -> DataFr
 def document_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Document dimension and publication fact of valid lines; returns the dimension."""
     out = _out(spark, out, "document_job")
-    valid = warehouse.number_lines(analytics.valid_lines(T.publications(spark, root)))
+    valid = analytics.valid_lines(warehouse.number_lines(T.publications(spark, root)))
     paths = warehouse.write_tables(
         {"document": warehouse.document_dimension(valid), "publication": warehouse.publication_fact(valid)}, out
     )
@@ -104,14 +104,14 @@ def catalog_publish(spark: SparkSession, root: str, out: str | None = None, data
 
 def curate_publications(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "curated")
-    lines = warehouse.number_lines(T.publications(spark, root))
+    lines = warehouse.number_lines(T.publications(spark, root), warehouse.CURATED_COLUMNS)
     paths = warehouse.write_tables({"curated_publication": warehouse.curate_publications(lines)}, out)
     return spark.read.parquet(paths["curated_publication"])
 
 
 def publication_row_ids(spark: SparkSession, root: str) -> DataFrame:
-    lines = warehouse.number_lines(T.publications(spark, root))
-    return lines.select("row_id", "eid", "source_file", "ingested_at")
+    columns = ["eid", "source_file", "ingested_at"]
+    return warehouse.number_lines(T.publications(spark, root), columns).select("row_id", *columns)
 
 
 # ---------------------------------------------------------------- mentions and matching
@@ -363,9 +363,14 @@ def unquoted_journal_export(spark: SparkSession, root: str, out: str | None = No
 # ---------------------------------------------------------------- archives and streams
 
 
-def archive_unpack(spark: SparkSession, root: str) -> DataFrame:
-    """Records of every archive key's latest upload, columns aligned by header."""
-    return archives.read_zipped_exports(T.read_table(spark, root, T.ARCHIVES))
+def archive_unpack(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Records of every archive key's latest upload, columns aligned by header.
+
+    Uploads that cannot be read are written to the new folder ``rejects``
+    with the reason."""
+    uploads = T.read_table(spark, root, T.ARCHIVES)
+    archives.unreadable_archives(uploads).write.parquet(_out(spark, rejects, "unreadable_archives"))
+    return archives.read_zipped_exports(uploads)
 
 
 def archive_member_report(spark: SparkSession, root: str) -> DataFrame:
@@ -376,7 +381,7 @@ def archive_stream_ingest(spark: SparkSession, root: str, out: str | None = None
     """Streams the uploads into an append-only silver table; returns the table."""
     out = _out(spark, out, "silver")
     schema = T.read_table(spark, root, T.ARCHIVES).schema
-    uploads = ingest.stream_files(spark, root, schema, glob=f"{T.ARCHIVES}.parquet")
+    uploads = ingest.stream_files(spark, T.stream_path(root, T.ARCHIVES), schema)
     ingest.ingest_archives(uploads, os.path.join(out, "records"), os.path.join(out, "rejects"),
                            os.path.join(out, "_checkpoint"))
     return spark.read.parquet(os.path.join(out, "records"))
@@ -386,7 +391,7 @@ def stream_eid_dedupe(spark: SparkSession, root: str, out: str | None = None) ->
     """Streams export lines and keeps each document's first arrival; returns the output table."""
     out = _out(spark, out, "first_arrivals")
     schema = T.publications(spark, root).schema
-    lines = ingest.stream_files(spark, root, schema, glob=f"{T.PUBLICATIONS}.parquet")
+    lines = ingest.stream_files(spark, T.stream_path(root, T.PUBLICATIONS), schema)
     ingest.dedupe_stream(lines, os.path.join(out, "documents"), os.path.join(out, "_checkpoint"))
     return spark.read.parquet(os.path.join(out, "documents"))
 
@@ -395,7 +400,7 @@ def stream_ingest_daily_counts(spark: SparkSession, root: str, out: str | None =
     """Streams export lines into per-day counts with a 90-day lateness bound."""
     out = _out(spark, out, "daily_counts")
     schema = T.publications(spark, root).schema
-    lines = ingest.stream_files(spark, root, schema, glob=f"{T.PUBLICATIONS}.parquet")
+    lines = ingest.stream_files(spark, T.stream_path(root, T.PUBLICATIONS), schema)
     ingest.write_changelog(ingest.daily_counts(lines), os.path.join(out, "changelog"), os.path.join(out, "_checkpoint"))
     return ingest.latest_rows(spark, os.path.join(out, "changelog"), "export_day")
 

@@ -8,14 +8,14 @@
   Ordinary groups get one bucket and are not replicated.
 * ``linked_components`` and ``connected_components`` label every node with the
   smallest one it reaches, in a logarithmic number of rounds and without pairs.
-* ``pagerank`` iterates weighted PageRank with join + aggregate steps over
-  a cached link table, checkpointing the scores every step.
+* ``team_pagerank`` scores members by PageRank over shared groups, without
+  pairs either, checkpointing the scores every step.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibliolake.session import materialize, stored
@@ -101,68 +101,50 @@ def connected_components(memberships: DataFrame, group: str, member: str) -> Dat
     )
 
 
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    node: str,
-    src: str = "src",
-    dst: str = "dst",
-    weight: str = "weight",
+def team_pagerank(
+    memberships: DataFrame,
+    group: str,
+    member: str,
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_iterations: int = 1000,
 ) -> DataFrame:
-    """Weighted PageRank ``(node, score)``; scores sum to 1.
-
-    ``edges`` are directed ``(src, dst, weight)``; each node passes its score
-    to its out-neighbours in proportion to weight. Nodes without out-edges
-    spread their score uniformly over all nodes, and the teleport share is
-    uniform. Iterates until the summed absolute change is below
-    ``tolerance``.
-
-    The static link table (source, destination, share) is checkpointed once,
-    spread over the shuffle partitions by source and cached for the
-    iterations; a lost cache block is re-read from the checkpoint. Each step
-    joins it with the score table (broadcast when the counted node total is
-    within ``BROADCAST_NODES``), aggregates inflow per destination, and is
-    checkpointed; one small aggregate job per step measures the change and
-    the dangling mass for the next step.
+    """PageRank ``(member, score)`` where members link to all others of their
+    groups, once for each group they share; scores sum to 1.
+
+    Links are never listed. A member passes its score on in equal shares, one
+    for each other member of each of its groups, so what a member receives is
+    the sum of all shares in its groups less its own. Members without any
+    other member beside them spread their score uniformly, and the teleport
+    share is uniform. Iterates until the summed absolute change is below
+    ``tolerance``; raises an error if it never is.
+
+    The memberships are kept dealt by group, so a step shuffles once, to add
+    up what each member receives. Scores are broadcast while their counted
+    number is within ``BROADCAST_NODES``.
     """
+    parts = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    team = Window.partitionBy(group)
+    links = stored(memberships.select(group, member).distinct()).repartition(parts, group).persist(StorageLevel.MEMORY_AND_DISK)
+    others = links.select(member, (F.count(member).over(team) - 1).alias("_others"))
+    nodes = stored(others.groupBy(member).agg(F.sum("_others").alias("_out")))
     n_nodes = nodes.count()
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    out_w = edges.groupBy(src).agg(F.sum(weight).alias("_out"))
-    links = materialize(
-        edges.join(out_w, src)
-        .select(F.col(src).alias(node), F.col(dst).alias("_dst"), (F.col(weight) / F.col("_out")).alias("_share"))
-        .repartition(parts, node)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    state = materialize(
-        nodes.select(node)
-        .join(out_w.select(F.col(src).alias(node), F.lit(False).alias("_dangling")), node, "left")
-        .select(node, F.coalesce("_dangling", F.lit(True)).alias("_dangling"), F.lit(1.0 / n_nodes).alias("rank"))
-    )
-    dangling = state.where("_dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    state = nodes.withColumn("rank", F.lit(1.0 / max(n_nodes, 1)))
+    lost = F.coalesce(F.sum(F.when(F.col("_out") == 0, F.col("rank"))), F.lit(0.0)).alias("lost")
+    dangling = state.agg(lost).first()["lost"]
     for _ in range(max_iterations):
-        base = (1.0 - damping) / n_nodes + damping * dangling / n_nodes
-        scores = state.select(node, "rank")
-        scores = F.broadcast(scores) if n_nodes <= BROADCAST_NODES else scores
-        inflow = links.join(scores, node).groupBy(F.col("_dst").alias(node)).agg(
-            F.sum(F.col("rank") * F.col("_share")).alias("_in")
-        )
-        nxt = state.join(inflow, node, "left").select(
-            node,
-            "_dangling",
-            (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_prev"),
+        base = (1.0 - damping + damping * dangling) / max(n_nodes, 1)
+        shares = state.select(member, F.when(F.col("_out") > 0, F.col("rank") / F.col("_out")).otherwise(0.0).alias("_share"))
+        shares = F.broadcast(shares) if n_nodes <= BROADCAST_NODES else shares
+        received = links.join(shares, member).select(member, (F.sum("_share").over(team) - F.col("_share")).alias("_in"))
+        received = received.groupBy(member).agg(F.sum("_in").alias("_in"))
+        rank = F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
+        state = materialize(
+            state.join(received, member, "left").select(member, "_out", rank.alias("rank"), F.col("rank").alias("_before"))
         )
-        nxt = materialize(nxt)
-        stats = nxt.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        state = nxt.drop("_prev")
-        dangling = stats["dangling"]
-        if stats["delta"] < tolerance:
-            break
-    links.unpersist()
-    return state.select(node, F.col("rank").alias("score"))
+        change = state.agg(F.coalesce(F.sum(F.abs(F.col("rank") - F.col("_before"))), F.lit(0.0)).alias("change"), lost).first()
+        dangling = change["lost"]
+        if change["change"] < tolerance:
+            links.unpersist()
+            return state.select(member, F.col("rank").alias("score"))
+    raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")

@@ -81,15 +81,20 @@ def line_hashes(df: DataFrame, columns: Sequence[str] | None = None) -> list[Col
 
 def with_row_id(
     df: DataFrame,
-    order_by: Sequence[str | Column] | None = None,
+    order_by: Sequence[str],
     name: str = "row_id",
     num_partitions: int | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Gives every line, exact repeats included, a unique, stable ``name``.
 
     Lines are numbered 1..N in ``order_by`` order followed by a hash of the
     whole line, so the ids do not depend on how the input is split into files
-    or partitions; only exact repeats may swap ids among themselves.
+    or partitions; only exact repeats may swap ids among themselves. The
+    result has ``columns`` (all by default); no others are sorted or stored,
+    but for those of the order.
     """
-    order = list(order_by or []) + line_hashes(df)
-    return with_dense_id(df, order, name=name, num_partitions=num_partitions)
+    kept = list(columns or df.columns)
+    hashes = [h.alias(f"_line{i}") for i, h in enumerate(line_hashes(df))]
+    narrow = df.select(*dict.fromkeys([*kept, *order_by]), *hashes)
+    return with_dense_id(narrow, [*order_by, "_line0", "_line1"], name=name, num_partitions=num_partitions).select(*kept, name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.operators.graph import connected_components, pagerank, weighted_edges
+from bibliolake.operators.graph import connected_components, team_pagerank
 from bibliolake.operators.keys import with_dense_id
 from bibliolake.operators.similarity import shingles_of_words, similar_pairs
 from bibliolake.plans.analytics import doc_authors
@@ -25,10 +25,7 @@ def author_components(pubs: DataFrame) -> DataFrame:
 def author_pagerank(pubs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """PageRank of authors on the weighted co-authorship network, with rank."""
     memberships = doc_authors(valid_lines(pubs))
-    edges = weighted_edges(memberships, "doc_id", "author_id", "src", "dst")
-    directed = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
-    nodes = memberships.select("author_id").distinct()
-    scores = pagerank(nodes, directed, "author_id", damping=damping, tolerance=tolerance)
+    scores = team_pagerank(memberships, "doc_id", "author_id", damping=damping, tolerance=tolerance)
     return with_dense_id(scores, [F.desc("score"), F.asc("author_id")], name="rank")
 
 

@@ -15,7 +15,7 @@ that one keyed input, so the ids agree across tables and reruns.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,10 @@ DOCUMENT_COLUMNS = [
 # Columns of the publication fact after row_id, doc_id and year.
 FACT_COLUMNS = ["source_title", "index_keywords", "publication_stage", "open_access", "source"]
 AUTHOR_COLUMNS = ["authors", "author_full_names", "author_ids"]
+# Columns of the export that the seven tables are made from.
+WAREHOUSE_COLUMNS = sorted(
+    {*DOCUMENT_COLUMNS, *FACT_COLUMNS, "year", "eid", "affiliations", "author_full_names", "source_file", "ingested_at"}
+)
 # Line order that makes row ids independent of file and partition layout.
 LINE_ORDER = ["source_file", "ingested_at", "eid"]
 
@@ -54,9 +58,12 @@ TABLES = [
 ]
 
 
-def number_lines(pubs: DataFrame, name: str = "row_id") -> DataFrame:
-    """Every line with a stable unique bigint ``name`` (checkpointed)."""
-    return with_row_id(pubs, LINE_ORDER, name=name)
+def number_lines(pubs: DataFrame, columns: Sequence[str] | None = None, name: str = "row_id") -> DataFrame:
+    """Every line with a stable unique bigint ``name`` (checkpointed).
+
+    All jobs number all lines, valid or not, so a line has the same id in
+    each. ``columns`` names those to keep, for only they are then stored."""
+    return with_row_id(pubs, LINE_ORDER, name=name, columns=columns)
 
 
 # ---------------------------------------------------------------- affiliations
@@ -142,7 +149,7 @@ def build_warehouse(
     EIDs are validated before any table is built, so bridges only refer to
     publications that exist in the fact table.
     """
-    lines = number_lines(valid_lines(pubs))
+    lines = valid_lines(number_lines(pubs, WAREHOUSE_COLUMNS))
     compiled = compile_dictionaries(raw_dictionaries)
     mentions = explode_mentions(lines, ["row_id"])
     affiliation = affiliation_dimension(mentions, compiled)

@@ -2,10 +2,12 @@
 
 Each archive holds pipe-delimited CSV members whose header line carries the
 export's own headings in any order. ``mapInPandas`` opens archives inside
-the tasks (Arrow batches in, record batches out, yielded per archive so one
-large archive does not pile up with others in memory); columns are aligned
-by header name, a missing column is null and an empty field is null. An
-archive that cannot be opened yields no records and is reported instead.
+the tasks. CSV members are read as streams and yielded in batches of
+``BATCH_RECORDS``, other members are not read at all; columns are aligned by
+header name, a missing column is null and an empty field is null. Fields may
+have any length. An archive is first read through: one that cannot be opened,
+holds damaged data or text that is not UTF-8 yields no records and is
+reported with the reason instead.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ import io
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -33,6 +37,10 @@ HEADING_EXCEPTIONS = {
     "Author(s) ID": "author_ids",
     "Language of Original Document": "language",
 }
+# Errors that a damaged or wrongly encoded archive can raise.
+UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError, NotImplementedError)
+# Records handed to Spark at a time.
+BATCH_RECORDS = 2000
 RECORD_KEYS = ["archive_key", "member", "line_no"]
 RECORD_SCHEMA = ", ".join(
     ["archive_key string", "member string", "line_no int"] + [f"`{c}` string" for c in EXPORT_COLUMNS]
@@ -51,67 +59,55 @@ def column_name(heading: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", heading.lower()).strip("_")
 
 
-def _members(content: bytes):
-    """``(csv_members, other_members)`` as lists of (name, bytes); raises on a
-    damaged archive."""
-    csv_members, others = [], []
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        for info in z.infolist():
-            if info.is_dir():
-                continue
-            data = z.read(info)
-            (csv_members if info.filename.lower().endswith(".csv") else others).append((info.filename, data))
-    return csv_members, others
+def _records(archive: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
+    """The header of a CSV member and then its rows, read as a stream."""
+    csv.field_size_limit(sys.maxsize)
+    with archive.open(member) as data:
+        text = io.TextIOWrapper(data, encoding="utf-8-sig", newline="")
+        yield from (row for row in csv.reader(text, delimiter="|", quotechar='"', doublequote=True) if row)
 
 
-def _records(data: bytes) -> tuple[list[str], Iterator[list[str]]]:
-    text = data.decode("utf-8-sig")
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter="|", quotechar='"', doublequote=True)
-    header = next(reader, [])
-    return [column_name(h) for h in header], (row for row in reader if row)
+def _csv_members(archive: zipfile.ZipFile) -> list[str]:
+    return [name for name in archive.namelist() if name.lower().endswith(".csv")]
 
 
-def _unpack_one(key: str, content: bytes) -> Iterator[dict]:
+def _inspect_one(content: bytes) -> dict:
+    """What an archive holds, or why it cannot be read."""
+    missing, lines = set(), 0
     try:
-        csv_members, _ = _members(content)
-    except (zipfile.BadZipFile, EOFError, OSError, ValueError, zipfile.LargeZipFile):
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            members = _csv_members(archive)
+            files = [info for info in archive.infolist() if not info.is_dir()]
+            for member in members:
+                rows = _records(archive, member)
+                missing |= set(EXPORT_COLUMNS) - {column_name(heading) for heading in next(rows, [])}
+                lines += sum(1 for _ in rows)
+    except (*UNREADABLE, csv.Error) as e:
+        return {"status": "unreadable", "csv_members": 0, "other_members": 0, "data_lines": 0,
+                "missing_columns": [], "reason": f"{type(e).__name__}: {e}"}
+    return {"status": "ok", "csv_members": len(members), "other_members": len(files) - len(members),
+            "data_lines": lines, "missing_columns": sorted(missing), "reason": None}
+
+
+def _unpack_one(key: str, content: bytes) -> Iterator[tuple]:
+    """One tuple of keys and export columns for each record of a readable archive."""
+    if _inspect_one(content)["status"] != "ok":
         return
-    for name, data in csv_members:
-        columns, rows = _records(data)
-        index = {c: i for i, c in enumerate(columns)}
-        for line_no, row in enumerate(rows, start=1):
-            rec = {"archive_key": key, "member": name, "line_no": line_no}
-            for c in EXPORT_COLUMNS:
-                i = index.get(c)
-                v = row[i] if i is not None and i < len(row) else None
-                rec[c] = v if v != "" else None
-            yield rec
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for member in _csv_members(archive):
+            rows = _records(archive, member)
+            place = {column_name(heading): i for i, heading in enumerate(next(rows, []))}
+            places = [place.get(column, sys.maxsize) for column in EXPORT_COLUMNS]
+            for line_no, row in enumerate(rows, start=1):
+                yield (key, member, line_no, *[row[i] or None if i < len(row) else None for i in places])
 
 
 def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = RECORD_KEYS + EXPORT_COLUMNS
     for batch in batches:
         for key, content in zip(batch["archive_key"], batch["content"]):
-            recs = list(_unpack_one(key, content))
-            if recs:
-                out = pd.DataFrame.from_records(recs, columns=cols)
-                out["line_no"] = out["line_no"].astype("int32")
-                yield out
-
-
-def _inspect_one(content: bytes) -> dict:
-    try:
-        csv_members, others = _members(content)
-    except (zipfile.BadZipFile, EOFError, OSError, ValueError, zipfile.LargeZipFile) as e:
-        return {"status": "unreadable", "csv_members": 0, "other_members": 0, "data_lines": 0,
-                "missing_columns": [], "reason": f"{type(e).__name__}: {e}"}
-    missing, lines = set(), 0
-    for _, data in csv_members:
-        columns, rows = _records(data)
-        missing |= set(EXPORT_COLUMNS) - set(columns)
-        lines += sum(1 for _ in rows)
-    return {"status": "ok", "csv_members": len(csv_members), "other_members": len(others),
-            "data_lines": lines, "missing_columns": sorted(missing), "reason": None}
+            records = _unpack_one(key, content)
+            while part := list(islice(records, BATCH_RECORDS)):
+                yield pd.DataFrame(part, columns=RECORD_KEYS + EXPORT_COLUMNS).astype({"line_no": "int32"})
 
 
 def _inspect_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,11 +116,9 @@ def _inspect_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, ts, content in zip(batch["archive_key"], batch["uploaded_at"], batch["content"]):
             recs.append({"archive_key": key, "uploaded_at": ts, **_inspect_one(content)})
         if recs:
-            out = pd.DataFrame.from_records(recs)
-            for c in ("csv_members", "other_members"):
-                out[c] = out[c].astype("int32")
-            out["data_lines"] = out["data_lines"].astype("int64")
-            yield out
+            yield pd.DataFrame.from_records(recs).astype(
+                {"csv_members": "int32", "other_members": "int32", "data_lines": "int64"}
+            )
 
 
 def latest_uploads(archives: DataFrame) -> DataFrame:
@@ -151,3 +145,8 @@ def archive_report(archives: DataFrame) -> DataFrame:
     """Per upload: whether it opened, its members, data lines and the export
     columns some CSV member lacks (with the error text when unreadable)."""
     return archives.select("archive_key", "uploaded_at", "content").mapInPandas(_inspect_batches, REPORT_SCHEMA)
+
+
+def unreadable_archives(archives: DataFrame) -> DataFrame:
+    """``archive_key``, ``uploaded_at`` and ``reason`` of every upload that gives no records."""
+    return archive_report(archives).where(F.col("status") == "unreadable").select("archive_key", "uploaded_at", "reason")

@@ -39,6 +39,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stream_path(root: str, name: str) -> str:
+    """A pattern that matches the table alone, be it one file or a folder.
+
+    File streams take a plain path for a folder and fail on a file."""
+    return os.path.join(root, f"{name}.parque[t]")
+
+
 def publications(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, PUBLICATIONS)
 

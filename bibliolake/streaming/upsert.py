@@ -1,14 +1,14 @@
 """Incremental maintenance of the document table by daily batches.
 
 The stored table is merge-on-read: applying batches reduces their lines to
-one summary row per (batch, document) (the batch's current line, first and
-last ingestion time, line count) and appends them under a new application
-folder, partitioned by batch. Reading the table keeps, for every batch, only
-its latest application, then merges batches per document with associative
+one summary row per (batch, source file, document) (the current line among
+them, first and last ingestion time, line count) and appends them under a new
+application folder, partitioned by batch. Reading the table keeps, for every
+source file of a batch, only its latest application, so several loads of one
+day add up and a repeated one changes nothing. It then merges batches per document with associative
 aggregates (``min_by`` for the current line, ``min``/``max``/``sum`` for the
 rest), which gives the same result as merging the batches one after another
-in order. Re-applying a batch therefore changes nothing, and nothing is ever
-deleted. ``compact`` writes the merged table as one snapshot.
+in order. Nothing is ever deleted. ``compact`` writes the merged table as one snapshot.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ def _order():
 
 
 def summarize(lines: DataFrame, batch_col: str | None = None) -> DataFrame:
-    """One summary row per (batch, document) of valid lines."""
-    valid = valid_lines(lines)
-    keys = ([batch_col] if batch_col else []) + ["doc_id"]
+    """One summary row per (batch, source file, document) of valid lines."""
+    valid = valid_lines(lines).withColumn("load_file", F.col("source_file"))
+    keys = ([batch_col] if batch_col else []) + ["load_file", "doc_id"]
     line = F.struct(*[F.col(c) for c in DOCUMENT_FIELDS], "ingested_at", "source_file",
                     F.struct(*completeness_order(DOCUMENT_FIELDS)).alias("tie"))
     return valid.groupBy(*keys).agg(
@@ -76,8 +76,8 @@ def apply_daily_batches(lines: DataFrame, store: str) -> None:
 def document_table(spark: SparkSession, store: str) -> DataFrame:
     """The current document table: one row per ``doc_id``."""
     deltas = spark.read.parquet(os.path.join(store, "deltas"))
-    latest = deltas.groupBy("batch").agg(F.max("application").alias("application"))
-    deltas = deltas.join(F.broadcast(latest), ["batch", "application"], "left_semi")
+    latest = deltas.groupBy("batch", "load_file").agg(F.max("application").alias("application"))
+    deltas = deltas.join(latest, ["batch", "load_file", "application"], "left_semi")
     order = F.struct(
         (-F.unix_micros("current.ingested_at")).alias("k1"), F.col("current.source_file").alias("k2"),
         F.col("current.tie").alias("k3"),

@@ -217,3 +217,56 @@ def test_writers_never_replace_existing_folders_unasked(spark):
         csv_io.write_delimited(df, os.path.join(out, "t"))
     warehouse.write_tables({"t": spark.range(5)}, out, replace=True)
     assert spark.read.parquet(os.path.join(out, "t")).count() == 5
+
+
+def _lines(spark, rows):
+    """Export lines made up for the test: (eid, source_file, hour of 1 March 2024)."""
+    columns = {f.name: f for f in spark.createDataFrame([], ", ".join(f"`{c}` string" for c in T.EXPORT_COLUMNS)).schema}
+    made = spark.createDataFrame(rows, "eid string, source_file string, hour int")
+    at = F.make_timestamp(F.lit(2024), F.lit(3), F.lit(1), F.col("hour"), F.lit(0), F.lit(0))
+    others = [F.lit(None).cast("string").alias(c) for c in columns if c != "eid"]
+    return made.select("eid", *others, "source_file", at.alias("exported_at"), at.alias("ingested_at"))
+
+
+def test_two_loads_of_one_day_add_up(spark):
+    store = tempfile.mkdtemp(prefix="store-")
+    first, second = _lines(spark, [("2-s2.0-1", "a.csv", 1)]), _lines(spark, [("2-s2.0-2", "b.csv", 2)])
+    for load in (first, second, first):
+        upsert.apply_daily_batches(load, store)
+    got = {r["doc_id"]: r["n_versions"] for r in upsert.document_table(spark, store).collect()}
+    assert got == {"1": 1, "2": 1}
+
+
+def test_bad_uploads_are_reported_and_others_load(spark):
+    """The archives, one of them damaged on purpose, are made up for the test."""
+    good = _zip([("x.csv", "EID|Abstract\n2-s2.0-1|" + "y" * 1_000_000 + "\n")])
+    damaged = bytearray(_zip([("x.csv", "EID|Title\n" + "".join(f"2-s2.0-{i}|{i * 7919}\n" for i in range(5000)))]))
+    damaged[2000:2100] = b"\xff" * 100
+    latin = _zip([("x.csv", "EID|Title\n2-s2.0-3|café\n".encode("latin-1"))])
+    at = dt.datetime(2024, 3, 1)
+    rows = [(key, at, len(data), bytes(data)) for key, data in (("good", good), ("damaged", damaged), ("latin", latin))]
+    uploads = spark.createDataFrame(rows, "archive_key string, uploaded_at timestamp, size_bytes bigint, content binary")
+    records = archives.read_zipped_exports(uploads).collect()
+    assert [(r["archive_key"], r["eid"], len(r["abstract"])) for r in records] == [("good", "2-s2.0-1", 1_000_000)]
+    reasons = {r["archive_key"]: r["reason"] for r in archives.unreadable_archives(uploads).collect()}
+    assert set(reasons) == {"damaged", "latin"} and all(reasons.values())
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir):
+    root, folders = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="folders-")
+    for name in (T.PUBLICATIONS, T.ARCHIVES):
+        T.read_table(spark, root, name).repartition(3).write.parquet(f"{folders}/{name}.parquet")
+    for job in (entrypoints.stream_eid_dedupe, entrypoints.stream_ingest_daily_counts, entrypoints.archive_stream_ingest):
+        one, many = job(spark, root), job(spark, folders)
+        assert one.count() == many.count() > 0
+
+
+def test_jobs_give_a_line_the_same_id(spark, data_dir):
+    root, out = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="jobs-")
+    entrypoints.document_job(spark, root, f"{out}/d")
+    entrypoints.affiliation_job(spark, root, f"{out}/a")
+    facts = spark.read.parquet(f"{out}/d/publication").select("row_id", "doc_id")
+    staged = spark.read.parquet(f"{out}/a/curated_publication").select(F.col("line_id").alias("row_id"), "eid")
+    joined = facts.join(staged, "row_id")
+    assert joined.count() == facts.count()
+    assert joined.where(~F.col("eid").endswith(F.col("doc_id"))).count() == 0
