@@ -3,7 +3,9 @@
 1. Words are runs of letters and digits in lower case, shingles are five
    words in a row. A window can only resemble an item if they share a
    shingle, so windows are laid where a document does: as long as the item,
-   and aligned to it at the shared shingle.
+   and aligned to it at the first place of the shared shingle in both. So a
+   text that repeats itself has few windows, and a leak has one unless all its
+   shingles occur earlier in the document, too.
 2. Each window gets a SimHash fingerprint over its shingles, weighted by how
    often they occur. A fingerprint is cut into ``RADIUS + 1`` blocks, so
    windows and items of one length within the radius agree in a block; an
@@ -64,12 +66,14 @@ def _blocks(signs: DataFrame) -> DataFrame:
     return signs.withColumn("block", F.explode(F.array(*[block(i) for i in range(RADIUS + 1)])))
 
 
-def aligned_windows(docs: DataFrame, items: DataFrame, key: str, text: str) -> DataFrame:
+def aligned_windows(docs: DataFrame, items: DataFrame, key: str, text: str, item: str) -> DataFrame:
     """``key``, ``start`` (shingle number), ``shingles`` and ``item_size``, the
     number of shingles of the items it can match, of each window to look at."""
-    marks = items.select(F.size("shingles").alias("size"), F.posexplode("shingles").alias("place", "shingle")).distinct()
+    marks = items.select(item, F.size("shingles").alias("size"), F.posexplode("shingles").alias("place", "shingle"))
+    marks = marks.groupBy(item, "size", "shingle").agg(F.min("place").alias("place")).drop(item).distinct()
     seen = docs.select(key, F.posexplode(shingles(F.col(text))).alias("at", "shingle"))
     hits = seen.join(broadcast_if_small(stored(marks)), "shingle")
+    hits = hits.groupBy(key, "size", "place", "shingle").agg(F.min("at").alias("at"))
     spots = hits.select(key, F.struct(F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "size").alias("spot"))
     spots = stored(spots.groupBy(key).agg(F.collect_set("spot").alias("spots")))
     found = docs.select(key, text).join(spots, key).select(key, shingles(F.col(text)).alias("all"), "spots")
@@ -84,7 +88,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     ``start`` (number of the first word), ``similarity`` and ``differing_bits``
     of the most similar window. ``text`` names the texts of both tables."""
     items = stored(benchmark.select(item, shingles(F.col(text)).alias("shingles")).where(F.size("shingles") > 0))
-    windows = stored(aligned_windows(docs, items, key, text).withColumn("window", F.xxhash64("shingles", "item_size")))
+    windows = stored(aligned_windows(docs, items, key, text, item).withColumn("window", F.xxhash64("shingles", "item_size")))
     texts = windows.dropDuplicates(["window"])
     item_weights, window_weights = stored(weighted(items, item)), stored(weighted(texts, "window"))
     item_signs = stored(signed(item_weights, item)).select(item, F.col("size").alias("item_size"), "fingerprint")
