@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bibliolake.operators.matching import compile_dictionaries, resolve_texts
 from bibliolake.plans import analytics, areas, journals, networks, quality, sketches, warehouse
-from bibliolake.plans.publications import explode_authors, explode_mentions
+from bibliolake.plans.publications import explode_authors, explode_mentions, valid_lines
 from bibliolake.session import scratch_path
 from bibliolake.sources import archives, csv_io
 from bibliolake.sources import tables as T
@@ -71,7 +71,8 @@ def author_job(spark: SparkSession, root: str, out: str | None = None) -> DataFr
 def document_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Document dimension and publication fact of valid lines; returns the dimension."""
     out = _out(spark, out, "document_job")
-    valid = analytics.valid_lines(warehouse.number_lines(T.publications(spark, root)))
+    columns = [c for c in warehouse.WAREHOUSE_COLUMNS if c != "affiliations"]
+    valid = valid_lines(warehouse.number_lines(T.publications(spark, root), columns))
     paths = warehouse.write_tables(
         {"document": warehouse.document_dimension(valid), "publication": warehouse.publication_fact(valid)}, out
     )
@@ -250,6 +251,43 @@ def author_h_index(spark: SparkSession, root: str) -> DataFrame:
     return analytics.author_h_index(T.publications(spark, root))
 
 
+def institution_citation_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Citations of each university against the average of the same years."""
+    return analytics.institution_citation_impact(T.publications(spark, root), _compiled(spark, root, ("university",)))
+
+
+def institution_output_by_quartile(spark: SparkSession, root: str) -> DataFrame:
+    """Where institutions publish: output per year and journal quartile."""
+    return analytics.institution_output_by_quartile(
+        T.publications(spark, root), _compiled(spark, root, ("university",)), _journal_dim(spark, root)
+    )
+
+
+def university_specialisation(spark: SparkSession, root: str) -> DataFrame:
+    """Subject areas that take a larger share at a university than elsewhere."""
+    return analytics.university_specialisation(
+        T.publications(spark, root), _compiled(spark, root, ("university",)), _journal_dim(spark, root)
+    )
+
+
+def partner_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Foreign countries that home institutions publish with, by year."""
+    return analytics.partner_countries(T.publications(spark, root), T.journals(spark, root))
+
+
+def keyword_emergence(spark: SparkSession, root: str, window: int = 5, k: int = 10) -> DataFrame:
+    """Keywords on the rise, by year."""
+    return analytics.keyword_emergence(T.publications(spark, root), window, k)
+
+
+def author_affiliation_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the table that links authors to their own affiliations and returns it."""
+    out = _out(spark, out, "author_affiliation")
+    links = analytics.author_affiliations(T.publications(spark, root), _compiled(spark, root))
+    paths = warehouse.write_tables({"author_affiliation": links}, out)
+    return spark.read.parquet(paths["author_affiliation"])
+
+
 def coauthor_degree(spark: SparkSession, root: str) -> DataFrame:
     return analytics.coauthor_degree(T.publications(spark, root))
 

@@ -56,6 +56,12 @@ ORACLES = {
     "keyword_cooccurrence": S.KEYWORD_COOCCURRENCE_SQL,
     "language_by_university": S.LANGUAGE_BY_UNIVERSITY_SQL,
     "university_international_share": S.UNIVERSITY_INTERNATIONAL_SQL,
+    "institution_output_by_quartile": S.UNIVERSITY_QUARTILE_SQL,
+    "institution_citation_impact": S.CITATION_IMPACT_SQL,
+    "university_specialisation": S.SPECIALISATION_SQL,
+    "partner_countries": S.PARTNER_COUNTRIES_SQL,
+    "keyword_emergence": S.KEYWORD_EMERGENCE_SQL,
+    "author_affiliation_job": S.AUTHOR_AFFILIATION_SQL,
 }
 
 

@@ -5,11 +5,10 @@ Conventions shared by every analysis:
 
 * only valid lines count (trimmed ``eid`` is the record prefix plus digits),
   and publications are always counted as distinct ``doc_id``;
-* "current line" of a document is its latest-ingested valid line, ties by
-  the smallest ``source_file``;
+* "current line" of a document is the first by ``publications.line_order``;
 * affiliation mentions are resolved once per distinct text and joined back;
-* shares divide by a one-row total attached with a broadcast constant-key
-  join, never a cross join;
+* shares divide by a total that is computed once and inlined, never by a
+  cross join;
 * top-k lists rank with a total order so results are deterministic.
 """
 
@@ -26,7 +25,9 @@ from bibliolake.functions.text import (
     author_name,
     normalize_issn,
     split_items,
+    strip_quotes,
     tag_country,
+    to_int,
     year_int,
 )
 from bibliolake.operators.graph import pairs_within, weighted_edges
@@ -42,6 +43,7 @@ from bibliolake.plans.publications import (
     mention_texts,
     valid_lines,
 )
+from bibliolake.session import stored
 
 # ---------------------------------------------------------------- shared views
 
@@ -233,7 +235,9 @@ def document_type_mix(pubs: DataFrame) -> DataFrame:
     return share_of_year(counts, totals).select("year", "document_type", "publications", "share")
 
 
-def journal_quartile_output(pubs: DataFrame, journals: DataFrame) -> DataFrame:
+def doc_quartiles(pubs: DataFrame, journals: DataFrame) -> DataFrame:
+    """``(doc_id, year, quartile)`` of each document with a year: the best
+    quartile of its journal, ``unranked`` when no ranked journal matches."""
     cur = current_with_year(valid_lines(pubs), ["issn"]).withColumn("issn_norm", normalize_issn("issn"))
     lookup = broadcast_if_small(journal_lookup(journals).select("issn_norm", "source_id", "sjr_best_quartile"))
     matched = cur.join(lookup, "issn_norm", "left")
@@ -241,7 +245,11 @@ def journal_quartile_output(pubs: DataFrame, journals: DataFrame) -> DataFrame:
     quartile = F.when(F.col("source_id").isNull(), F.lit("unranked")).otherwise(
         F.coalesce(F.trim("sjr_best_quartile"), F.lit("-"))
     )
-    docs = matched.select("year", quartile.alias("quartile"))
+    return matched.select("doc_id", "year", quartile.alias("quartile"))
+
+
+def journal_quartile_output(pubs: DataFrame, journals: DataFrame) -> DataFrame:
+    docs = doc_quartiles(pubs, journals)
     counts = docs.groupBy("year", "quartile").agg(F.count(F.lit(1)).alias("publications"))
     totals = docs.groupBy("year").agg(F.count(F.lit(1)).alias("_year_total"))
     return share_of_year(counts, totals).select("year", "quartile", "publications", "share")
@@ -284,25 +292,19 @@ def coauthor_degree(pubs: DataFrame) -> DataFrame:
 
 
 def unresolved_affiliations(pubs: DataFrame, compiled: Mapping[str, DataFrame]) -> DataFrame:
-    m = resolved_mentions(valid_lines(pubs), compiled, ["doc_id"])
-    return (
-        m.where(F.col("university").isNull())
-        .groupBy("affiliation")
-        .agg(
-            F.count(F.lit(1)).alias("mentions"),
-            F.count_distinct("doc_id").alias("publications"),
-            F.max(F.coalesce(F.col("country") == HOME_COUNTRY, F.lit(False))).alias("tagged_home"),
-            F.first("city", ignorenulls=True).alias("city"),
-        )
+    """Mentions and publications of each text that names no known university."""
+    per_text = explode_mentions(valid_lines(pubs), ["doc_id"]).groupBy("affiliation").agg(
+        F.count(F.lit(1)).alias("mentions"), F.count_distinct("doc_id").alias("publications")
     )
+    resolved = resolve_texts(per_text.select("affiliation"), "affiliation", compiled).where(F.col("university").isNull())
+    home = F.coalesce(F.col("country") == HOME_COUNTRY, F.lit(False)).alias("tagged_home")
+    return per_text.join(resolved, "affiliation").select("affiliation", "mentions", "publications", home, "city")
 
 
 def dictionary_coverage(pubs: DataFrame, compiled: Mapping[str, DataFrame]) -> DataFrame:
     """Resolved share of mention rows and texts per level, overall and at home."""
-    m = resolved_mentions(valid_lines(pubs), compiled, ["doc_id"])
-    per_text = m.groupBy("affiliation", "school", "university", "city", "country").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = explode_mentions(valid_lines(pubs), []).groupBy("affiliation").agg(F.count(F.lit(1)).alias("n"))
+    per_text = counts.join(resolve_texts(counts.select("affiliation"), "affiliation", compiled), "affiliation")
     home = F.col("country") == HOME_COUNTRY
     aggs = []
     for level in ("city", "university", "school", "country"):
@@ -459,27 +461,147 @@ def publication_author_lists(pubs: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- citations
 
-def author_h_index(pubs: DataFrame) -> DataFrame:
-    """Per author: publications, total citations and h-index, citations being
-    the digits-only ``cited_by`` of each document's current line (else 0).
 
-    The h-index is computed from a per-author histogram of citation counts
-    (one row per distinct count), so a prolific author's documents are
-    reduced map-side rather than sorted in one task: with C(c) the number of
-    the author's documents cited at least c times, h = max over counts c of
-    min(c, C(c)).
+def h_indexes(docs: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: publications, citations and h-index of rows ``(key, cited)``.
+
+    The h-index comes from a histogram of citation counts (one row per
+    distinct count), so the documents of a large group are reduced map-side
+    rather than sorted in one task: with C(c) the number of documents cited
+    at least c times, h = max over counts c of min(c, C(c)).
     """
-    valid = valid_lines(pubs)
-    cited = current_lines(valid, ["cited_by"]).select(
-        "doc_id", F.coalesce(F.col("cited_by").try_cast("long"), F.lit(0)).alias("cited")
-    ).withColumn("cited", F.when(F.col("cited") < 0, F.lit(0)).otherwise(F.col("cited")))
-    per_doc = doc_authors(valid).join(cited, "doc_id")
-    histogram = per_doc.groupBy("author_id", "cited").agg(F.count(F.lit(1)).alias("n"))
-    at_least = Window.partitionBy("author_id").orderBy(F.desc("cited")).rowsBetween(Window.unboundedPreceding, 0)
+    histogram = docs.groupBy(key, "cited").agg(F.count(F.lit(1)).alias("n"))
+    at_least = Window.partitionBy(key).orderBy(F.desc("cited")).rowsBetween(Window.unboundedPreceding, 0)
     steps = histogram.withColumn("_c", F.sum("n").over(at_least))
-    return steps.groupBy("author_id").agg(
+    return steps.groupBy(key).agg(
         F.sum("n").alias("publications"),
         F.sum(F.col("n") * F.col("cited")).alias("citations"),
         F.max(F.least(F.col("cited"), F.col("_c"))).cast("int").alias("h_index"),
     )
+
+
+def author_h_index(pubs: DataFrame) -> DataFrame:
+    """Per author: publications, total citations and h-index, citations being
+    the digits-only ``cited_by`` of each document's current line (else 0)."""
+    valid = valid_lines(pubs)
+    cited = F.greatest(F.coalesce(F.col("cited_by").try_cast("long"), F.lit(0)), F.lit(0))
+    docs = current_lines(valid, ["cited_by"]).select("doc_id", cited.alias("cited"))
+    return h_indexes(doc_authors(valid).join(docs, "doc_id"), "author_id")
+
+
+def institution_citation_impact(pubs: DataFrame, compiled: Mapping[str, DataFrame]) -> DataFrame:
+    """Citations of each university's publications against what publications
+    of the same years receive on average.
+
+    A document has the highest citation count and the smallest year of its
+    lines, and counts in full for each of its universities."""
+    valid = valid_lines(pubs)
+    docs = valid.groupBy("doc_id").agg(
+        F.min(year_int("year")).alias("year"), F.coalesce(F.max(to_int(F.trim("cited_by"), "bigint")), F.lit(0)).alias("cited")
+    ).where("year is not null")
+    docs = stored(docs)
+    expected = docs.groupBy("year").agg(F.avg("cited").alias("expected"))
+    rows = doc_universities(valid, compiled).join(docs, "doc_id")
+    years = rows.groupBy("university", "year").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(expected), "year")
+    norm = years.groupBy("university").agg(F.sum(F.col("n") * F.col("expected")).alias("expected_citations"))
+    relative = F.when(F.col("expected_citations") > 0, F.col("citations") / F.col("expected_citations"))
+    return h_indexes(rows, "university").join(norm, "university").select(
+        "university", "publications", "citations", "expected_citations", relative.alias("relative_impact"), "h_index"
+    )
+
+
+# ---------------------------------------------------------------- profiles of institutions
+
+
+def institution_output_by_quartile(pubs: DataFrame, compiled: Mapping[str, DataFrame], journals: DataFrame) -> DataFrame:
+    """Publications per university, year and best quartile of the journal."""
+    rows = doc_universities(valid_lines(pubs), compiled).join(doc_quartiles(pubs, journals), "doc_id")
+    return rows.groupBy("university", "year", "quartile").agg(F.count(F.lit(1)).alias("publications"))
+
+
+def university_specialisation(pubs: DataFrame, compiled: Mapping[str, DataFrame], journals: DataFrame) -> DataFrame:
+    """Each subject area's share of a university's publications, against its
+    share of all publications. Documents without an area are left out."""
+    valid = valid_lines(pubs)
+    issns = valid.select("doc_id", normalize_issn("issn").alias("issn_norm")).where("issn_norm is not null").distinct()
+    lookup = broadcast_if_small(journal_lookup(journals).select("issn_norm", "areas"))
+    areas = issns.join(lookup, "issn_norm").select("doc_id", F.explode(split_items("areas")).alias("area")).distinct()
+    docs = stored(areas.groupBy("doc_id").agg(F.collect_set("area").alias("areas")))
+    everywhere = docs.select(F.explode("areas").alias("area")).groupBy("area").agg(F.count(F.lit(1)).alias("_of_area"))
+    everywhere = with_total(everywhere, docs.agg(F.count(F.lit(1)))).withColumn("_usual", F.col("_of_area") / F.col("total"))
+    rows = stored(doc_universities(valid, compiled).join(docs, "doc_id"))
+    sizes = rows.groupBy("university").agg(F.count(F.lit(1)).alias("_size"))
+    counts = rows.select("university", F.explode("areas").alias("area")).groupBy("university", "area")
+    counts = counts.agg(F.count(F.lit(1)).alias("publications")).join(sizes, "university").join(everywhere, "area")
+    share = F.col("publications") / F.col("_size")
+    return counts.select(
+        "university", "area", "publications", share.alias("share"), (share / F.col("_usual")).alias("specialisation")
+    )
+
+
+def partner_countries(pubs: DataFrame, journals_raw: DataFrame) -> DataFrame:
+    """Per year, publications that home institutions share with each foreign country.
+
+    A foreign mention names the country that stands after its last comma, if
+    the journal ranking knows it."""
+    valid = valid_lines(pubs)
+    names = journals_raw.select(F.trim("country").alias("country")).where("country != ''")
+    names = names.groupBy(F.lower("country").alias("_name")).agg(F.min("country").alias("country"))
+    texts = mention_texts(valid)
+    last = lambda x: F.lower(F.trim(F.regexp_replace(F.substring_index(x, ",", -1), r"[.\s]+$", "")))
+    lines = valid.select(
+        "doc_id",
+        year_int("year").alias("year"),
+        F.exists(texts, lambda x: tag_country(x).isNotNull()).alias("home"),
+        F.array_distinct(F.transform(F.filter(texts, lambda x: tag_country(x).isNull()), last)).alias("abroad"),
+    )
+    home = stored(lines.groupBy("doc_id").agg(F.min("year").alias("year"), F.max("home").alias("home")).where("home and year is not null"))
+    abroad = lines.select("doc_id", F.explode("abroad").alias("_name")).join(broadcast_if_small(names), "_name")
+    shared = abroad.select("doc_id", "country").distinct().join(home, "doc_id")
+    counts = shared.groupBy("country", "year").agg(F.count(F.lit(1)).alias("publications"))
+    totals = home.groupBy("year").agg(F.count(F.lit(1)).alias("_year_total"))
+    return share_of_year(counts, totals).select("country", "year", "publications", "share")
+
+
+def keyword_emergence(pubs: DataFrame, window: int = 5, k: int = 10) -> DataFrame:
+    """Per year the ``k`` keywords whose yearly publications grew fastest.
+
+    Growth is the slope of the least-squares line through the counts of the
+    last ``window`` years. Its numerator is a sum of whole numbers, so equal
+    growth is exactly equal."""
+    valid = valid_lines(pubs).withColumn("year", year_int("year")).where(F.col("year").isNotNull())
+    counts = valid.select("doc_id", "year", F.explode(line_keywords()).alias("keyword")).distinct()
+    counts = counts.groupBy("year", "keyword").agg(F.count(F.lit(1)).alias("n"))
+    first_year = valid.agg(F.min("year")).first()[0]
+    # The count of a year weighs in the windows that end in it and in the years after it.
+    ends = counts.select("keyword", "year", "n", F.explode(F.sequence(F.lit(0), F.lit(window - 1))).alias("_ago"))
+    slopes = ends.groupBy((F.col("year") + F.col("_ago")).alias("year"), "keyword").agg(
+        F.sum(F.when(F.col("_ago") == 0, F.col("n"))).alias("publications"),
+        F.sum(F.col("n") * (window - 1 - 2 * F.col("_ago"))).alias("_rise"),
+    )
+    slopes = slopes.where((F.col("publications") > 0) & (F.col("_rise") > 0) & (F.col("year") - window + 1 >= F.lit(first_year).cast("int")))
+    grown = slopes.withColumn("growth", F.col("_rise") / F.lit(window * (window**2 - 1) / 6))
+    ranked = top_k_per_group(grown, ["year"], [F.desc("_rise"), F.asc("keyword")], k, spread=F.col("keyword"))
+    return ranked.select("year", "rank", "keyword", "publications", "growth")
+
+
+# ---------------------------------------------------------------- authors and their affiliations
+
+
+def author_affiliations(pubs: DataFrame, compiled: Mapping[str, DataFrame]) -> DataFrame:
+    """Each author's affiliations on each document, resolved.
+
+    The n-th author entry belongs to the n-th printed affiliation; a line
+    whose two lists differ in length says nothing about who is where."""
+    names, places = F.split("author_full_names", ";"), F.split("authors_with_affiliations", ";")
+    lines = valid_lines(pubs).where(F.size(names) == F.size(places))
+    entries = lines.select("doc_id", F.explode(F.arrays_zip(names.alias("name"), places.alias("place"))).alias("x"))
+    text = F.trim(strip_quotes(F.regexp_extract("x.place", r"(?s)^[^,]*,(.*)$", 1)))
+    links = entries.select("doc_id", author_id(F.trim("x.name")).alias("author_id"), text.alias("affiliation"))
+    links = stored(links.where("author_id is not null and affiliation != ''").distinct())
+    resolved = resolve_texts(links.select("affiliation"), "affiliation", compiled)
+    return links.join(resolved, "affiliation").select(
+        "doc_id", "author_id", "affiliation", "school", "university", "city", "country"
+    )

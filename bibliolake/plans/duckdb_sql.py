@@ -23,16 +23,12 @@ valid AS (
 
 def current(*columns: str) -> str:
     """Latest-ingested valid line per document, ties by the smallest source
-    file, then fewest nulls, null pattern and content of ``columns``."""
-    cols = [f'CAST("{c}" AS VARCHAR)' for c in columns]
-    n_nulls = " + ".join(f"({c} IS NULL)::INTEGER" for c in cols)
-    mask = " || ".join(f"CASE WHEN {c} IS NULL THEN '1' ELSE '0' END" for c in cols)
-    content = "concat_ws(chr(1), " + ", ".join(cols) + ")"
+    file, then year, ISSN, authors and ``columns``, nulls last."""
+    ties = ", ".join(f'"{c}" ASC NULLS LAST' for c in ("year", "issn", "author_full_names", *columns))
     return rf"""
 current_line AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY doc_id
-      ORDER BY ingested_at DESC, source_file ASC, {n_nulls} ASC, {mask} ASC, {content} ASC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY ingested_at DESC, source_file ASC, {ties}) AS rn
     FROM valid) WHERE rn = 1
 )"""
 
@@ -576,3 +572,96 @@ ranked AS (
 SELECT author_id, count(*) AS publications, sum(cited)::BIGINT AS citations,
        coalesce(max(CASE WHEN cited >= i THEN i END), 0)::INTEGER AS h_index
 FROM ranked GROUP BY author_id"""
+
+
+UNIVERSITIES_OF_DOCUMENTS = r"""
+du AS (SELECT DISTINCT doc_id, university FROM mentions JOIN resolved USING (affiliation) WHERE university IS NOT NULL)"""
+
+UNIVERSITY_QUARTILE_SQL = _with(
+    VALID, current("year", "issn"), JOURNAL_DIM, ISSN_INDEX, DOCUMENT_MATCH, mentions("valid", "doc_id"),
+    resolution("mentions", ("university",)), UNIVERSITIES_OF_DOCUMENTS,
+) + r"""
+SELECT university, c.year_int AS year,
+       CASE WHEN m.source_id IS NULL THEN 'unranked' ELSE coalesce(trim(j.sjr_best_quartile), '-') END AS quartile,
+       count(*) AS publications
+FROM du JOIN current_line c USING (doc_id) JOIN doc_match m USING (doc_id) LEFT JOIN journal j ON j.source_id = m.source_id
+WHERE c.year_int IS NOT NULL GROUP BY ALL"""
+
+CITATION_IMPACT_SQL = _with(
+    VALID, mentions("valid", "doc_id"), resolution("mentions", ("university",)), UNIVERSITIES_OF_DOCUMENTS
+) + r"""
+, docs AS (
+  SELECT doc_id, min(year_int) AS year,
+         coalesce(max(CASE WHEN regexp_matches(trim(cited_by), '^[0-9]+$') THEN trim(cited_by)::BIGINT END), 0) AS cited
+  FROM valid GROUP BY doc_id HAVING min(year_int) IS NOT NULL
+),
+expected AS (SELECT *, avg(cited) OVER (PARTITION BY year) AS usual FROM docs),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY university ORDER BY cited DESC) AS place FROM du JOIN expected USING (doc_id)
+)
+SELECT university, count(*) AS publications, sum(cited)::BIGINT AS citations, sum(usual) AS expected_citations,
+       CASE WHEN sum(usual) > 0 THEN sum(cited) / sum(usual) END AS relative_impact,
+       count(CASE WHEN cited >= place THEN 1 END)::INTEGER AS h_index
+FROM ranked GROUP BY university"""
+
+SPECIALISATION_SQL = _with(
+    VALID, JOURNAL_DIM, ISSN_INDEX, mentions("valid", "doc_id"), resolution("mentions", ("university",)),
+    UNIVERSITIES_OF_DOCUMENTS,
+) + r"""
+, da AS (
+  SELECT DISTINCT doc_id, trim(a) AS area
+  FROM valid v JOIN issn_index x ON x.issn = upper(replace(replace(v.issn, '-', ''), ' ', ''))
+  CROSS JOIN unnest(string_split(coalesce(x.areas, ''), ';')) AS t(a) WHERE trim(a) <> ''
+),
+usual AS (SELECT area, count(*)::DOUBLE / (SELECT count(DISTINCT doc_id) FROM da) AS usual FROM da GROUP BY area),
+sizes AS (SELECT university, count(*) AS size FROM du WHERE doc_id IN (SELECT doc_id FROM da) GROUP BY university)
+SELECT university, area, count(*) AS publications, count(*)::DOUBLE / any_value(size) AS share,
+       count(*)::DOUBLE / any_value(size) / any_value(usual) AS specialisation
+FROM du JOIN da USING (doc_id) JOIN sizes USING (university) JOIN usual USING (area) GROUP BY university, area"""
+
+PARTNER_COUNTRIES_SQL = _with(VALID, mentions("valid", "doc_id")) + r"""
+, names AS (SELECT lower(trim(country)) AS name, min(trim(country)) AS country FROM journal_rank WHERE trim(country) <> '' GROUP BY 1),
+placed AS (
+  SELECT doc_id, contains(lower(affiliation), 'morocco') OR contains(lower(affiliation), 'maroc') AS home,
+         lower(trim(regexp_replace(regexp_extract(affiliation, '[^,]*$'), '[.\s]+$', ''))) AS name
+  FROM mentions
+),
+docs AS (
+  SELECT doc_id, min(year_int) AS year FROM valid
+  WHERE doc_id IN (SELECT doc_id FROM placed WHERE home) GROUP BY doc_id HAVING min(year_int) IS NOT NULL
+),
+shared AS (SELECT DISTINCT doc_id, country FROM placed JOIN names USING (name) WHERE NOT home)
+SELECT country, year, count(*) AS publications,
+       count(*)::DOUBLE / (SELECT count(*) FROM docs d WHERE d.year = docs.year) AS share
+FROM shared JOIN docs USING (doc_id) GROUP BY country, year"""
+
+KEYWORD_EMERGENCE_SQL = _with(VALID, KEYWORDS) + r"""
+, counts AS (SELECT year, keyword, count(*) AS n FROM kw WHERE year IS NOT NULL GROUP BY 1, 2),
+slopes AS (
+  SELECT c.year, c.keyword, c.n AS publications,
+         2 * c.n + coalesce(sum(CASE c.year - p.year WHEN 1 THEN p.n WHEN 3 THEN -p.n WHEN 4 THEN -2 * p.n END), 0) AS rise
+  FROM counts c LEFT JOIN counts p ON p.keyword = c.keyword AND p.year BETWEEN c.year - 4 AND c.year - 1
+  GROUP BY c.year, c.keyword, c.n
+)
+SELECT year, rank, keyword, publications, rise / 10 AS growth FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY rise DESC, keyword)::INTEGER AS rank
+  FROM slopes WHERE rise > 0 AND year - 4 >= (SELECT min(year_int) FROM valid))
+WHERE rank <= 10"""
+
+AUTHOR_AFFILIATION_SQL = _with(
+    VALID,
+    r"""
+zipped AS (
+  SELECT doc_id, trim(unnest(string_split(author_full_names, ';'))) AS name, unnest(string_split(authors_with_affiliations, ';')) AS place
+  FROM valid WHERE len(string_split(author_full_names, ';')) = len(string_split(authors_with_affiliations, ';'))
+)""",
+    r"""
+links AS (
+  SELECT DISTINCT doc_id, regexp_extract(name, '\(([0-9]+)\)$', 1) AS author_id,
+         trim(replace(substr(place, position(',' IN place) + 1), '"', '')) AS affiliation
+  FROM zipped WHERE contains(place, ',') AND regexp_matches(name, '\([0-9]+\)$')
+)""",
+    resolution("links"),
+) + r"""
+SELECT doc_id, author_id, affiliation, school, university, city, country
+FROM links JOIN resolved USING (affiliation) WHERE affiliation <> ''"""

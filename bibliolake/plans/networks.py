@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.operators.graph import connected_components, team_pagerank
+from bibliolake.operators.graph import connected_components, pairs_within, team_pagerank
 from bibliolake.operators.keys import with_dense_id
 from bibliolake.operators.similarity import shingles_of_words, similar_pairs
 from bibliolake.plans.analytics import doc_authors
 from bibliolake.plans.publications import current_lines, valid_lines
+from bibliolake.session import materialize
 
 DUPLICATE_THRESHOLD = 0.8
 
@@ -30,10 +31,19 @@ def author_pagerank(pubs: DataFrame, damping: float = 0.85, tolerance: float = 1
 
 
 def near_duplicate_titles(pubs: DataFrame, threshold: float = DUPLICATE_THRESHOLD) -> DataFrame:
-    """Pairs of different documents whose current titles are near copies."""
-    cur = current_lines(valid_lines(pubs), ["title"])
-    words = cur.select(
-        "doc_id", F.filter(F.split(F.lower("title"), r"[^\p{L}\p{N}]+"), lambda w: w != "").alias("words")
+    """Pairs of different documents whose current titles are near copies.
+
+    Each distinct title is compared once, however many documents have it."""
+    words = F.filter(F.split(F.lower("title"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    cur = current_lines(valid_lines(pubs), ["title"]).where("title is not null").select("doc_id", words.alias("words"))
+    docs = cur.select("doc_id", F.array_join("words", " ").alias("title"), "words")
+    docs = materialize(docs.select("doc_id", "title", F.array_sort(shingles_of_words(F.col("words"))).alias("shingles")))
+    titles = docs.select("title", "shingles").dropDuplicates(["title"])
+    alike = similar_pairs(titles, "title", "shingles", threshold)
+    first = docs.select(F.col("title").alias("doc_a"), F.col("doc_id").alias("a"))
+    second = docs.select(F.col("title").alias("doc_b"), F.col("doc_id").alias("b"))
+    different = alike.join(first, "doc_a").join(second, "doc_b").select(
+        F.least("a", "b").alias("doc_a"), F.greatest("a", "b").alias("doc_b"), "similarity"
     )
-    docs = words.select("doc_id", shingles_of_words(F.col("words")).alias("shingles"))
-    return similar_pairs(docs, "doc_id", "shingles", threshold)
+    same = pairs_within(docs.select("title", "doc_id"), "title", "doc_id", "doc_a", "doc_b")
+    return different.unionByName(same.select("doc_a", "doc_b", F.lit(1.0).alias("similarity")))

@@ -22,6 +22,10 @@ from bibliolake.functions.text import (
     valid_eid,
 )
 
+# The first columns that decide between lines of one document that were
+# ingested at the same time from the same file.
+TIE_COLUMNS = ["year", "issn", "author_full_names"]
+
 
 def valid_lines(pubs: DataFrame) -> DataFrame:
     """Lines whose trimmed ``eid`` is the record prefix plus digits, with ``doc_id``."""
@@ -80,27 +84,25 @@ def line_keywords() -> Column:
     return keyword_items("author_keywords", "index_keywords")
 
 
-def completeness_order(columns: Sequence[str]) -> list[Column]:
-    """Tie-break for lines that agree on ingestion time and source file:
-    fewer nulls among ``columns`` first, then the null pattern, then the
-    content. Only the given columns are read, so scans stay pruned."""
-    cols = [F.col(c).cast("string") for c in columns]
-    n_nulls = sum((c.isNull().cast("int") for c in cols), F.lit(0))
-    mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols]) if cols else F.lit("")
-    content = F.concat_ws("\u0001", *cols) if cols else F.lit("")
-    return [n_nulls.alias("k3"), mask.alias("k4"), content.alias("k5")]
+def line_order(columns: Sequence[str]) -> Column:
+    """What a document's lines are ranked by; the smallest is its current line.
+
+    The latest ingested line comes first, then the smallest source file. Lines
+    that agree on both go by ``TIE_COLUMNS`` and then by ``columns``, in binary
+    order, nulls last. The struct holds these columns under their own names,
+    so the smallest one is all that a report needs of the line."""
+    parts = [(-F.unix_micros("ingested_at")).alias("newest"), F.col("source_file")]
+    for c in dict.fromkeys([*TIE_COLUMNS, *columns]):
+        parts += [F.col(c).isNull().alias(f"no_{c}"), F.col(c)]
+    return F.struct(*parts)
 
 
 def current_lines(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``doc_id``: ``columns`` of its latest-ingested line, ties by
-    the smallest ``source_file``, then by ``completeness_order(columns)``.
+    """One row per ``doc_id`` with ``columns`` of its current line, see ``line_order``.
 
-    A ``min_by`` aggregate rather than a ranked window, so partial
-    aggregation runs before the shuffle and a document with very many lines
-    is reduced map-side instead of being sorted in one task.
+    A ``min`` aggregate rather than a ranked window, so partial aggregation
+    runs before the shuffle and a document with very many lines is reduced
+    map-side instead of being sorted in one task.
     """
-    order = F.struct(
-        (-F.unix_micros("ingested_at")).alias("k1"), F.col("source_file").alias("k2"), *completeness_order(columns)
-    )
-    picked = F.min_by(F.struct(*[F.col(c) for c in columns]), order).alias("_line")
-    return valid.groupBy("doc_id").agg(picked).select("doc_id", *[F.col("_line")[c].alias(c) for c in columns])
+    first = valid.groupBy("doc_id").agg(F.min(line_order(columns)).alias("_line"))
+    return first.select("doc_id", *[F.col("_line")[c].alias(c) for c in columns])

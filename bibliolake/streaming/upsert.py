@@ -6,7 +6,7 @@ them, first and last ingestion time, line count) and appends them under a new
 application folder, partitioned by batch. Reading the table keeps, for every
 source file of a batch, only its latest application, so several loads of one
 day add up and a repeated one changes nothing. It then merges batches per document with associative
-aggregates (``min_by`` for the current line, ``min``/``max``/``sum`` for the
+aggregates (``min`` for the current line, ``min``/``max``/``sum`` for the
 rest), which gives the same result as merging the batches one after another
 in order. Nothing is ever deleted. ``compact`` writes the merged table as one snapshot.
 """
@@ -20,27 +20,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.plans.publications import completeness_order, valid_lines
+from bibliolake.plans.publications import line_order, valid_lines
 
 DOCUMENT_FIELDS = ["title", "cited_by", "publication_stage"]
 
 
-def _order():
-    """Later ingestion wins, then the smaller source file, then the more complete line."""
-    return F.struct(
-        (-F.unix_micros("ingested_at")).alias("k1"), F.col("source_file").alias("k2"),
-        *completeness_order(DOCUMENT_FIELDS),
-    )
-
-
 def summarize(lines: DataFrame, batch_col: str | None = None) -> DataFrame:
     """One summary row per (batch, source file, document) of valid lines."""
     valid = valid_lines(lines).withColumn("load_file", F.col("source_file"))
     keys = ([batch_col] if batch_col else []) + ["load_file", "doc_id"]
-    line = F.struct(*[F.col(c) for c in DOCUMENT_FIELDS], "ingested_at", "source_file",
-                    F.struct(*completeness_order(DOCUMENT_FIELDS)).alias("tie"))
     return valid.groupBy(*keys).agg(
-        F.min_by(line, _order()).alias("current"),
+        F.min(line_order(DOCUMENT_FIELDS)).alias("current"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
         F.count(F.lit(1)).alias("n_versions"),
@@ -78,12 +68,8 @@ def document_table(spark: SparkSession, store: str) -> DataFrame:
     deltas = spark.read.parquet(os.path.join(store, "deltas"))
     latest = deltas.groupBy("batch", "load_file").agg(F.max("application").alias("application"))
     deltas = deltas.join(latest, ["batch", "load_file", "application"], "left_semi")
-    order = F.struct(
-        (-F.unix_micros("current.ingested_at")).alias("k1"), F.col("current.source_file").alias("k2"),
-        F.col("current.tie").alias("k3"),
-    )
     merged = deltas.groupBy("doc_id").agg(
-        F.min_by("current", order).alias("current"),
+        F.min("current").alias("current"),
         F.min("first_ingested_at").alias("first_ingested_at"),
         F.max("last_ingested_at").alias("last_ingested_at"),
         F.sum("n_versions").alias("n_versions"),
