@@ -12,17 +12,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bibliolake.operators.dictionaries import dictionary_entries, read_dictionary_files, write_dictionary_files
 from bibliolake.operators.matching import compile_dictionaries, resolve_texts
-from bibliolake.plans import analytics, areas, journals, networks, quality, sketches, warehouse
+from bibliolake.plans import analytics, areas, journals, loading, networks, quality, sketches, warehouse
 from bibliolake.plans.publications import explode_authors, explode_mentions, valid_lines
-from bibliolake.session import scratch_path
+from bibliolake.session import scratch_path, sortable_id, stored
 from bibliolake.sources import archives, csv_io
 from bibliolake.sources import tables as T
 from bibliolake.streaming import ingest, upsert
 
 
-def _compiled(spark: SparkSession, root: str, kinds=("city", "university", "school")):
-    raw = T.dictionaries(spark, root)
+def _dictionaries(spark: SparkSession, root: str, files: str | None = None) -> dict[str, DataFrame]:
+    """The dictionaries, from the folder ``files`` of JSON files if it is given."""
+    return read_dictionary_files(spark, files) if files else T.dictionaries(spark, root)
+
+
+def _compiled(spark: SparkSession, root: str, kinds=("city", "university", "school"), files: str | None = None):
+    raw = _dictionaries(spark, root, files)
     return compile_dictionaries({k: raw[k] for k in kinds})
 
 
@@ -33,13 +39,15 @@ def _out(spark: SparkSession, out: str | None, label: str) -> str:
 # ---------------------------------------------------------------- warehouse jobs
 
 
-def affiliation_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def affiliation_job(
+    spark: SparkSession, root: str, out: str | None = None, dictionary_files: str | None = None
+) -> DataFrame:
     """Affiliation dimension, its publication bridge and the curated staging
     table, written under ``out``; returns the dimension as written."""
     out = _out(spark, out, "affiliation_job")
     lines = warehouse.number_lines(T.publications(spark, root), [*warehouse.CURATED_COLUMNS, "affiliations"])
     mentions = explode_mentions(lines, ["row_id"])
-    dim = warehouse.affiliation_dimension(mentions, _compiled(spark, root))
+    dim = warehouse.affiliation_dimension(mentions, _compiled(spark, root, files=dictionary_files))
     paths = warehouse.write_tables(
         {
             "affiliation": dim,
@@ -86,21 +94,63 @@ def journal_job(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return spark.read.parquet(paths["journal"])
 
 
-def warehouse_refresh(spark: SparkSession, root: str, out: str | None = None, replace: bool = False) -> DataFrame:
-    """All seven tables rebuilt under ``out``; one row count per table.
-    ``replace=True`` refreshes existing table folders in place."""
-    out = _out(spark, out, "warehouse")
-    return warehouse.refresh_warehouse(
-        spark, T.publications(spark, root), T.journals(spark, root), T.dictionaries(spark, root), out, replace
+def _warehouse(spark: SparkSession, root: str, dictionary_files: str | None) -> dict[str, DataFrame]:
+    return warehouse.build_warehouse(
+        T.publications(spark, root), T.journals(spark, root), _dictionaries(spark, root, dictionary_files)
     )
 
 
+def warehouse_refresh(
+    spark: SparkSession, root: str, out: str | None = None, dictionary_files: str | None = None
+) -> DataFrame:
+    """All seven tables rebuilt as the new current version under ``out``; one
+    row count per table."""
+    out = _out(spark, out, "warehouse")
+    return warehouse.table_counts(spark, warehouse.write_version(spark, _warehouse(spark, root, dictionary_files), out))
+
+
 def catalog_publish(spark: SparkSession, root: str, out: str | None = None, database: str | None = None) -> DataFrame:
-    """Rebuilds the warehouse and registers its seven tables for SQL."""
+    """Rebuilds the warehouse and registers its seven tables for SQL, in place
+    of those published before."""
     out = _out(spark, out, "catalog")
-    tables = warehouse.build_warehouse(T.publications(spark, root), T.journals(spark, root), T.dictionaries(spark, root))
-    paths = warehouse.write_tables(tables, out)
-    return warehouse.publish_tables(spark, paths, database)
+    return warehouse.publish_tables(spark, warehouse.write_version(spark, _warehouse(spark, root, None), out), database)
+
+
+def warehouse_text_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The seven tables as a new version of pipe-delimited text with headers;
+    returns the document table as read back."""
+    out = _out(spark, out, "warehouse_text")
+    tables = _warehouse(spark, root, None)
+    paths = warehouse.write_version(spark, tables, out, fmt="csv")
+    return csv_io.read_delimited(spark, paths["document"], tables["document"].columns)
+
+
+def archive_warehouse_load(
+    spark: SparkSession, root: str, out: str | None = None, dictionary_files: str | None = None
+) -> DataFrame:
+    """Loads the uploaded archives into the seven tables and returns how each
+    valid record is linked in them.
+
+    The dictionaries are read from the JSON files in ``dictionary_files``;
+    without that folder they are first written there from the tables. Unreadable
+    archives and records without a valid id are written beside the tables."""
+    out = _out(spark, out, "archive_warehouse")
+    if dictionary_files is None:
+        dictionary_files = os.path.join(out, "dictionaries", sortable_id())
+        write_dictionary_files(T.dictionaries(spark, root), dictionary_files)
+    uploads = T.read_table(spark, root, T.ARCHIVES)
+    records = stored(archives.dated_records(uploads), "records")
+    return loading.load_records(
+        spark, records, archives.unreadable_archives(uploads), T.journals(spark, root),
+        _dictionaries(spark, root, dictionary_files), out,
+    )
+
+
+def dictionary_json_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the three dictionaries as JSON files and returns what the files hold."""
+    out = _out(spark, out, "dictionary_json")
+    write_dictionary_files(T.dictionaries(spark, root), out)
+    return dictionary_entries(read_dictionary_files(spark, out))
 
 
 def curate_publications(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -416,13 +466,12 @@ def archive_member_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Streams the uploads into an append-only silver table; returns the table."""
+    """Streams the uploads into an append-only silver table; returns the records
+    of each archive's latest upload."""
     out = _out(spark, out, "silver")
     schema = T.read_table(spark, root, T.ARCHIVES).schema
-    uploads = ingest.stream_files(spark, T.stream_path(root, T.ARCHIVES), schema)
-    ingest.ingest_archives(uploads, os.path.join(out, "records"), os.path.join(out, "rejects"),
-                           os.path.join(out, "_checkpoint"))
-    return spark.read.parquet(os.path.join(out, "records"))
+    ingest.ingest_archives(ingest.stream_files(spark, T.stream_path(root, T.ARCHIVES), schema), out)
+    return ingest.latest_records(spark, out)
 
 
 def stream_eid_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

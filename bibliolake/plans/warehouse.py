@@ -26,6 +26,8 @@ from bibliolake.operators.keys import with_dense_id, with_row_id
 from bibliolake.operators.matching import compile_dictionaries, resolve_texts
 from bibliolake.plans.journals import journal_dimension
 from bibliolake.plans.publications import current_lines, explode_authors, explode_mentions, valid_lines
+from bibliolake.session import sortable_id
+from bibliolake.sources.csv_io import flat_values, write_delimited
 
 # Columns of the curated staging table, in order, after the line id.
 CURATED_COLUMNS = [
@@ -52,6 +54,9 @@ LINE_ORDER = ["source_file", "ingested_at", "eid"]
 # Table writes submitted to Spark at the same time.
 MAX_CONCURRENT_WRITES = 8
 
+# Versions of the warehouse under one folder, a row for each table.
+VERSIONS = "version string, name string"
+
 TABLES = [
     "affiliation", "publication_affiliation", "author", "publication_author",
     "document", "publication", "journal",
@@ -143,9 +148,12 @@ def build_warehouse(
     pubs: DataFrame,
     journals_raw: DataFrame,
     raw_dictionaries: Mapping[str, DataFrame],
+    keep_lines: str | None = None,
 ) -> dict[str, DataFrame]:
     """All seven tables from valid lines, with run-wide line ids.
 
+    ``keep_lines`` names an eighth table that tells the source file of each line.
+
     EIDs are validated before any table is built, so bridges only refer to
     publications that exist in the fact table.
     """
@@ -154,7 +162,8 @@ def build_warehouse(
     mentions = explode_mentions(lines, ["row_id"])
     affiliation = affiliation_dimension(mentions, compiled)
     entries = explode_authors(lines, ["row_id"])
-    return {
+    sources = {keep_lines: lines.select("row_id", "source_file")} if keep_lines else {}
+    return sources | {
         "affiliation": affiliation,
         "publication_affiliation": affiliation_bridge(mentions, affiliation),
         "author": author_dimension(entries),
@@ -169,12 +178,16 @@ def write_tables(
     tables: Mapping[str, DataFrame], out: str, fmt: str = "parquet", replace: bool = False
 ) -> dict[str, str]:
     """Writes each table to ``out/<name>``. An existing folder is an error
-    unless ``replace`` asks to replace its contents."""
+    unless ``replace`` asks to replace its contents. The format ``csv`` is
+    pipe-delimited text with a header, lists joined by commas."""
     paths = {name: os.path.join(out, name) for name in tables}
     mode = "overwrite" if replace else "errorifexists"
 
     def write(name: str) -> None:
-        tables[name].write.mode(mode).format(fmt).save(paths[name])
+        if fmt == "csv":
+            write_delimited(flat_values(tables[name]), paths[name], replace=replace)
+        else:
+            tables[name].write.mode(mode).format(fmt).save(paths[name])
 
     # The tables are independent, so their write jobs are submitted together
     # and share the cluster instead of running one after another.
@@ -197,18 +210,28 @@ def table_counts(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parq
     return out
 
 
-def refresh_warehouse(
-    spark: SparkSession,
-    pubs: DataFrame,
-    journals_raw: DataFrame,
-    raw_dictionaries: Mapping[str, DataFrame],
-    out: str,
-    replace: bool = False,
-) -> DataFrame:
-    """Rebuilds and writes the seven tables under ``out`` (``replace`` refreshes
-    existing folders in place); returns row counts."""
-    paths = write_tables(build_warehouse(pubs, journals_raw, raw_dictionaries), out, replace=replace)
-    return table_counts(spark, paths)
+def write_version(
+    spark: SparkSession, tables: Mapping[str, DataFrame], out: str, fmt: str = "parquet"
+) -> dict[str, str]:
+    """Writes the tables to a new folder under ``out`` and makes it the current version.
+
+    The version counts only once all tables are written, so readers of
+    ``current_version`` never see a mixture, nor anything of a run that
+    failed. Earlier versions stay until their owner removes them."""
+    version = sortable_id()
+    paths = write_tables(tables, os.path.join(out, version), fmt)
+    spark.createDataFrame([(version, name) for name in tables], VERSIONS).coalesce(1).write.mode("append").parquet(
+        os.path.join(out, "versions")
+    )
+    return paths
+
+
+def current_version(spark: SparkSession, out: str) -> dict[str, str]:
+    """Paths of the tables that the last complete ``write_version`` wrote to ``out``."""
+    versions = spark.read.schema(VERSIONS).parquet(os.path.join(out, "versions"))
+    last = versions.groupBy("name").agg(F.max("version").alias("version")).collect()
+    newest = max(row["version"] for row in last)
+    return {row["name"]: os.path.join(out, newest, row["name"]) for row in last if row["version"] == newest}
 
 
 def publish_tables(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
 
 
+def sortable_id() -> str:
+    """A new id that sorts after earlier ones: time in nanoseconds and a random suffix."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Writes ``df`` to the shared checkpoint folder and cuts its lineage.
 

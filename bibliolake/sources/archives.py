@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import csv
 import io
-import re
 import sys
 import zipfile
 import zlib
@@ -26,17 +25,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.sources.tables import EXPORT_COLUMNS
+from bibliolake.sources import tables
+from bibliolake.sources.tables import EXPORT_COLUMNS, column_name
 
 # Functions of this module run inside Python workers; shipping them by value
 # means executors need no copy of this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(tables)
 
-# Export headings whose column names do not follow the general rule.
-HEADING_EXCEPTIONS = {
-    "Author(s) ID": "author_ids",
-    "Language of Original Document": "language",
-}
 # Errors that a damaged or wrongly encoded archive can raise.
 UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError, NotImplementedError)
 # Records handed to Spark at a time.
@@ -51,14 +47,6 @@ REPORT_SCHEMA = (
 )
 
 
-def column_name(heading: str) -> str:
-    """Export heading to column name: lower case, each run of other
-    characters one ``_``, ends trimmed; a few headings are renamed."""
-    if heading in HEADING_EXCEPTIONS:
-        return HEADING_EXCEPTIONS[heading]
-    return re.sub(r"[^a-z0-9]+", "_", heading.lower()).strip("_")
-
-
 def _records(archive: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
     """The header of a CSV member and then its rows, read as a stream."""
     csv.field_size_limit(sys.maxsize)
@@ -141,6 +129,16 @@ def read_zipped_exports(archives: DataFrame) -> DataFrame:
     return unpack_archives(latest_uploads(archives))
 
 
+def dated_records(archives: DataFrame) -> DataFrame:
+    """``read_zipped_exports`` as lines that the warehouse can be built from.
+
+    ``ingested_at`` is the upload time. ``source_file`` names the record's
+    place so that places sort by archive, member and line."""
+    times = archives.groupBy("archive_key").agg(F.max("uploaded_at").alias("ingested_at"))
+    place = F.concat_ws("\u0000", "archive_key", "member", F.lpad(F.col("line_no").cast("string"), 10, "0"))
+    return read_zipped_exports(archives).join(times, "archive_key").withColumn("source_file", place)
+
+
 def archive_report(archives: DataFrame) -> DataFrame:
     """Per upload: whether it opened, its members, data lines and the export
     columns some CSV member lacks (with the error text when unreadable)."""

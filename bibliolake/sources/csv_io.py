@@ -6,8 +6,8 @@ lossless: writing keeps spaces and writes ``""`` for an empty string and
 nothing for null; reading maps an unquoted empty field to null (through a
 NUL ``nullValue`` that no text value equals) and ``""`` to the empty string.
 Files are read with ``multiLine`` so quoted line breaks survive, and with
-``enforceSchema=False`` so a file whose header does not name the expected
-columns in order fails loudly instead of being silently misaligned.
+``enforceSchema=False`` so a file whose header differs from that of the
+others fails loudly instead of being silently misaligned.
 Columns are never inferred, so ISSNs keep leading zeros.
 """
 
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bibliolake.sources.tables import column_name
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _NULL_MARK = "\u0000"
 
@@ -77,8 +79,22 @@ def read_delimited(
     timestamps: Sequence[str] = (),
 ) -> DataFrame:
     """Reads every delimited file under ``path`` recursively; all columns
-    are text except ``timestamps``."""
-    return spark.read.options(**_read_options(sep)).schema(text_schema(columns, timestamps)).csv(path)
+    are text except ``timestamps``.
+
+    Columns are found by their names in the header, or by the headings that
+    exports use for them, in any order; others are left out. All files of a
+    folder must have the same header."""
+    reader = spark.read.options(**_read_options(sep))
+    header = reader.csv(path).columns
+    named = {column_name(heading): heading for heading in header} | {heading: heading for heading in header}
+    schema = text_schema(header, [named[c] for c in timestamps])
+    return reader.schema(schema).csv(path).select(*[F.col(f"`{named[c]}`").alias(c) for c in columns])
+
+
+def flat_values(df: DataFrame) -> DataFrame:
+    """``df`` with lists joined by commas, for text formats."""
+    flat = lambda f: F.array_join(f"`{f.name}`", ",").alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f"`{f.name}`")
+    return df.select(*[flat(f) for f in df.schema.fields])
 
 
 def write_quoted_csv(df: DataFrame, path: str, replace: bool = False) -> None:

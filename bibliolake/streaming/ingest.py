@@ -47,42 +47,52 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType | str, glo
 
 # ---------------------------------------------------------------- archives
 
+SILVER_SCHEMA = f"{RECORD_SCHEMA}, content_sha256 string"
 
-def ingest_archives(
-    uploads: DataFrame,
-    silver: str,
-    rejects: str,
-    checkpoint: str,
-    available_now: bool = True,
-):
-    """Appends every new upload's records to the ``silver`` Parquet table.
-
-    An upload whose key and bytes were seen before appends nothing
-    (``dropDuplicates`` on key and content hash keeps that state in the
-    checkpoint). Uploads that cannot be opened are recorded once in
-    ``rejects`` and never retried. Returns the two started queries.
+
+def _unpack_versions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Records of each upload with the checksum of its bytes."""
+    for batch in batches:
+        for i in range(len(batch)):
+            upload = batch.iloc[[i]]
+            for records in _unpack_batches(iter([upload])):
+                yield records.assign(content_sha256=upload["content_sha256"].iloc[0])
+
+
+def ingest_archives(uploads: DataFrame, out: str, available_now: bool = True) -> list:
+    """Appends new uploads to the tables under ``out`` and returns the started queries.
+
+    ``records`` gets the records of every upload whose key and bytes were not
+    seen before; ``dropDuplicates`` keeps that state in the checkpoint.
+    ``rejects`` names each upload that cannot be opened once. ``uploads`` logs
+    every upload, so that ``latest_records`` knows which version counts.
     """
-    fresh = uploads.withColumn("content_sha256", F.sha2("content", 256)).dropDuplicates(
-        ["archive_key", "content_sha256"]
-    )
-    records = fresh.select("archive_key", "content").mapInPandas(_unpack_batches, RECORD_SCHEMA)
-    q1 = _run(
-        records.writeStream.format("parquet")
-        .option("path", silver)
-        .option("checkpointLocation", os.path.join(checkpoint, "records"))
-        .outputMode("append"),
-        available_now,
-    )
+    signed = uploads.withColumn("content_sha256", F.sha2("content", 256))
+    fresh = signed.dropDuplicates(["archive_key", "content_sha256"])
     report = fresh.select("archive_key", "uploaded_at", "content").mapInPandas(_inspect_batches, REPORT_SCHEMA)
-    bad = report.where(F.col("status") == "unreadable").select("archive_key", "uploaded_at", "reason")
-    q2 = _run(
-        bad.writeStream.format("parquet")
-        .option("path", rejects)
-        .option("checkpointLocation", os.path.join(checkpoint, "rejects"))
-        .outputMode("append"),
-        available_now,
-    )
-    return q1, q2
+    tables = {
+        "records": fresh.select("archive_key", "content", "content_sha256").mapInPandas(_unpack_versions, SILVER_SCHEMA),
+        "rejects": report.where(F.col("status") == "unreadable").select("archive_key", "uploaded_at", "reason"),
+        "uploads": signed.select("archive_key", "uploaded_at", "content_sha256"),
+    }
+    return [
+        _run(
+            table.writeStream.format("parquet")
+            .option("path", os.path.join(out, name))
+            .option("checkpointLocation", os.path.join(out, "_checkpoint", name))
+            .outputMode("append"),
+            available_now,
+        )
+        for name, table in tables.items()
+    ]
+
+
+def latest_records(spark: SparkSession, out: str) -> DataFrame:
+    """The stored records of each archive's latest upload; none if that one is unreadable."""
+    uploads = spark.read.schema("archive_key string, uploaded_at timestamp, content_sha256 string").parquet(os.path.join(out, "uploads"))
+    latest = uploads.groupBy("archive_key").agg(F.max_by("content_sha256", "uploaded_at").alias("content_sha256"))
+    records = spark.read.schema(SILVER_SCHEMA).parquet(os.path.join(out, "records"))
+    return records.join(latest, ["archive_key", "content_sha256"], "left_semi").drop("content_sha256")
 
 
 # ---------------------------------------------------------------- first arrivals

@@ -14,13 +14,12 @@ in order. Nothing is ever deleted. ``compact`` writes the merged table as one sn
 from __future__ import annotations
 
 import os
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.plans.publications import line_order, valid_lines
+from bibliolake.session import sortable_id
 
 DOCUMENT_FIELDS = ["title", "cited_by", "publication_stage"]
 
@@ -41,11 +40,6 @@ def utc_day(c: str = "ingested_at"):
     return F.date_from_unix_date((F.unix_micros(c) / F.lit(86_400_000_000)).cast("int")).cast("string")
 
 
-def _application_id() -> str:
-    """Sortable id of one application: nanosecond time plus a random suffix."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
 def apply_batches(lines: DataFrame, store: str, batch_col: str = "batch") -> None:
     """Merges the batches present in ``lines[batch_col]`` into ``store`` as a
     new application; earlier applications of other batches stay in effect."""
@@ -54,7 +48,7 @@ def apply_batches(lines: DataFrame, store: str, batch_col: str = "batch") -> Non
         .withColumnRenamed(batch_col, "batch")
         .write.mode("errorifexists")
         .partitionBy("batch")
-        .parquet(os.path.join(store, "deltas", f"application={_application_id()}"))
+        .parquet(os.path.join(store, "deltas", f"application={sortable_id()}"))
     )
 
 

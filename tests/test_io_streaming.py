@@ -107,7 +107,7 @@ def test_archive_stream_restarts_without_loss_or_repeats(spark):
 
     def run():
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(src)
-        ingest.ingest_archives(stream, f"{out}/records", f"{out}/rejects", f"{out}/ckpt")
+        ingest.ingest_archives(stream, out)
 
     upload(0)
     run()
