@@ -346,6 +346,13 @@ def unresolved_affiliations(spark: SparkSession, root: str) -> DataFrame:
     return analytics.unresolved_affiliations(T.publications(spark, root), _compiled(spark, root))
 
 
+def alias_suggestions(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+    """Spellings that the university dictionary seems to lack."""
+    universities = _compiled(spark, root, ("university",))
+    unresolved = analytics.unresolved_affiliations(T.publications(spark, root), universities)
+    return quality.alias_suggestions(unresolved, universities["university"], max_distance)
+
+
 def dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
     return analytics.dictionary_coverage(T.publications(spark, root), _compiled(spark, root))
 

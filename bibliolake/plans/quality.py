@@ -12,6 +12,7 @@ from bibliolake.functions.text import eid_problem, normalize_text
 from bibliolake.operators.dictionaries import NAME_COLUMNS
 from bibliolake.operators.matching import text_grams
 from bibliolake.operators.relational import broadcast_if_small
+from bibliolake.session import stored
 
 
 def eid_quarantine(pubs: DataFrame) -> DataFrame:
@@ -113,3 +114,34 @@ def alias_conflicts(compiled: Mapping[str, DataFrame]) -> DataFrame:
         .distinct()
     )
     return unmatchable.unionByName(shadowed).unionByName(duplicate).distinct()
+
+
+def alias_suggestions(unresolved: DataFrame, universities: DataFrame, max_distance: int = 2, min_length: int = 8) -> DataFrame:
+    """Spellings in unresolved affiliations that nearly equal a university's alias.
+
+    ``unresolved`` has ``affiliation`` and ``mentions``, ``universities`` the
+    compiled aliases. An alias is cut into ``max_distance + 1`` segments. A
+    spelling within the distance leaves one of them whole, moved by at most
+    ``max_distance`` characters, so an equality join on segments finds every
+    pair, and only those are compared in full."""
+    pieces = F.array_distinct(F.transform(F.split("affiliation", ","), normalize_text))
+    spellings = unresolved.select(F.explode(pieces).alias("spelling"), "mentions").where("spelling != ''")
+    spellings = stored(spellings.groupBy("spelling").agg(F.sum("mentions").alias("mentions")))
+    aliases = universities.select(F.col(NAME_COLUMNS["university"]).alias("university"), F.lower("alias").alias("alias"))
+    aliases = aliases.where(F.length("alias") >= min_length).distinct()
+
+    parts = max_distance + 1
+    first = lambda size, part: F.floor(size * part / parts).cast("int")
+    cut = lambda text, size, part, moved: F.substring(text, first(size, part) + 1 + moved, first(size, part + 1) - first(size, part))
+    part = F.explode(F.sequence(F.lit(0), F.lit(max_distance))).alias("part")
+    near = F.sequence(F.lit(-max_distance), F.lit(max_distance))
+    keys = aliases.select("university", "alias", F.length("alias").alias("size"), part)
+    keys = keys.withColumn("segment", cut(F.col("alias"), F.col("size"), F.col("part"), F.lit(0)))
+    probes = spellings.select("spelling", F.explode(F.transform(near, lambda d: F.length("spelling") + d)).alias("size"))
+    probes = probes.where(F.col("size") >= min_length).select("spelling", "size", part)
+    probes = probes.select("*", F.explode(near).alias("moved")).where(first(F.col("size"), F.col("part")) + F.col("moved") >= 0)
+    probes = probes.withColumn("segment", cut(F.col("spelling"), F.col("size"), F.col("part"), F.col("moved")))
+    pairs = probes.join(broadcast_if_small(keys), ["size", "part", "segment"]).select("spelling", "university", "alias").distinct()
+    close = pairs.withColumn("distance", F.levenshtein("spelling", "alias")).where(F.col("distance") <= max_distance)
+    best = close.groupBy("spelling", "university").agg(F.min(F.struct("distance", "alias")).alias("best"))
+    return best.join(spellings, "spelling").select("spelling", "university", "best.alias", "best.distance", "mentions")

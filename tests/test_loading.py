@@ -18,6 +18,7 @@ from bibliolake.sources import csv_io
 from bibliolake.sources import tables as T
 from bibliolake.streaming import ingest
 from tests.compare import normalize
+from tests.made_up import write_lookup_tables
 
 
 def _zip(members):
@@ -48,16 +49,7 @@ def small_root(spark):
     ]
     uploads = spark.createDataFrame(uploads, "archive_key string, uploaded_at timestamp, content binary")
     save(uploads.withColumn("size_bytes", F.length("content").cast("long")), T.ARCHIVES)
-    blank = {f: None for f in ("rank", "type", "sjr", "sjr_best_quartile", "total_docs_2023", "total_docs_3years", "total_refs",
-                               "total_cites_3years", "citable_docs_3years", "cites_per_doc_2years", "ref_per_doc", "pct_female",
-                               "overton", "sdg", "country", "region", "publisher", "coverage", "categories", "areas")}
-    journals = [{**blank, "source_id": "7", "title": "J", "issn": "12345678, 99999999", "h_index": "3"},
-                {**blank, "source_id": "8", "title": "K", "issn": "00000001", "h_index": "4"}]
-    save(spark.createDataFrame(journals, ", ".join(f"{c} string" for c in journals[0])), T.JOURNALS)
-    save(spark.createDataFrame([(1, "Rabat", ["rabat"])], "entry_no int, standardized_city string, variations array<string>"), T.CITIES)
-    save(spark.createDataFrame([(1, "UR", ["rabat uni"])], "entry_no int, standardized_uni string, variations array<string>"), T.UNIVERSITIES)
-    save(spark.createDataFrame([(1, "S", "UR", "Rabat", None)],
-                               "entry_no int, school string, university string, city string, variations array<string>"), T.SCHOOLS)
+    write_lookup_tables(spark, root)
     return root
 
 
