@@ -155,3 +155,14 @@ def test_alias_suggestions_find_every_close_spelling(spark):
                 expected.append((text, university, near[1], near[0], 2))
     assert len(expected) > 50
     assert _rows(found, *found.columns) == sorted(expected)
+
+
+def test_publishing_again_replaces_the_tables(spark):
+    out = tempfile.mkdtemp(prefix="catalog-")
+    spark.sql("CREATE DATABASE IF NOT EXISTS twice")
+    for lines, valid in ((LINES[:3], 3), (LINES, 5)):
+        root = tempfile.mkdtemp(prefix="root-")
+        write_lookup_tables(spark, root)
+        write_exports(spark, root, lines)
+        report = {r["table_name"]: r["row_count"] for r in entrypoints.catalog_publish(spark, root, out, "twice").collect()}
+        assert spark.sql("SELECT count(*) FROM twice.publication").first()[0] == report["publication"] == valid
