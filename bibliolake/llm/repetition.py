@@ -34,13 +34,14 @@ WINDOW = 5
 class Limits:
     """What a text may have at most, but for ``min_words``.
 
-    A repeat counts from ``min_repeat`` words on."""
+    A repeat counts from ``min_repeat`` words on. Its words also lie in repeated
+    windows, so ``repeated_fraction`` only tells below ``window_percent``."""
 
     min_words: int = 10
     window_percent: int = 20
     min_repeat: int = 10
-    repeated_fraction: float = 0.2
-    longest_repeat: int = 200
+    repeated_fraction: float = 0.1
+    longest_repeat: int = 50
 
 
 MEASURES = T.StructType(

@@ -66,6 +66,19 @@ def test_repeats_match_comparison_of_all_suffixes():
         assert repetition.repeat_lengths(split_words(pa.array(texts))).tolist() == expected
 
 
+@pytest.mark.parametrize(
+    "n_words, passages, passage_words, kept",
+    [(1600, 1, 150, False), (2000, 1, 60, False), (1000, 4, 20, False), (2000, 1, 40, True), (1000, 2, 20, True)],
+)
+def test_long_repeats_decide_where_windows_do_not(n_words, passages, passage_words, kept):
+    """Either one long passage or many short ones, each said twice."""
+    words = [f"w{i}" for i in range(n_words - passages * passage_words)]
+    for i in range(passages):
+        words += words[i * 100 : i * 100 + passage_words] + [f"between{i}"]
+    result = dict(zip(repetition.MEASURES.names, repetition.measured(pa.array([" ".join(words)]), repetition.Limits())))
+    assert (result["base_failed"][0].as_py(), result["kept"][0].as_py()) == (False, kept)
+
+
 @pytest.mark.parametrize("radius", [0, 1, 3, 5])
 def test_close_pairs_are_all_pairs_within_the_radius(radius):
     draw = np.random.default_rng(0)
