@@ -75,9 +75,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """How likely each document's text is to a model of the other documents."""
+    """How likely each document's text is to a model of the other documents,
+    which sees each word after the two before it."""
     docs, held_out = documents(spark, root), fold(5) == 1
-    model = ngram_model.train(docs.where(~held_out))
+    model = ngram_model.train(docs.where(~held_out), order=3)
     return ngram_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from bibliolake.llm import decontamination, ngram_model, pii, repetition, sharding, simhash
+from bibliolake.llm import decontamination, ngram_model, pii, queries, repetition, sharding, simhash
 from bibliolake.llm.text import split_words
 
 KEYED = "doc_id long, text string"
@@ -159,6 +159,15 @@ def test_language_model_matches_counting(spark, monkeypatch, order):
         assert abs(row.score - whole) < 0.02 * len(words)
 
 
+def test_language_model_scores_see_two_words_of_context(spark, tmp_path):
+    """Word pairs alone make both sums equal."""
+    usual, swapped = ["in the morning", "on the table"], ["in the table", "on the morning"]
+    rows = list(enumerate(usual * 50 + swapped))
+    spark.createDataFrame(rows, KEYED).write.parquet(str(tmp_path / "documents.parquet"))
+    score = {rows[row.doc_id][1]: row.score for row in queries.language_model_scores(spark, str(tmp_path)).collect()}
+    assert sum(score[text] for text in usual) > sum(score[text] for text in swapped) + 0.5
+
+
 def test_shards_are_balanced_and_keep_copies_together(spark):
     draw = random.Random(6)
     texts = ["x" * draw.randrange(2000) for _ in range(600)] + ["a copy"] * 300
