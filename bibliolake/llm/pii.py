@@ -69,6 +69,22 @@ class Kind:
 #   card  [0-9]([ -]?[0-9])+ with 12 to 19 digits in all
 #   phone \+[0-9][ ().0-9-]+[0-9]
 _GAP = r"[\x20-]"
+
+# Countries by the length of their account numbers. Words and numbers that
+# follow one look like more of it, so only the length tells where it ends.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBANS = "|".join(
+    rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()
+)
+# Numbers of other countries count if they are written without blanks.
+_IBAN = rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBANS}|[A-Z0-9]{{15,34}}+)(?![A-Za-z0-9])"
+
 KINDS = (
     Kind("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          lambda hit: F.lit(True), 0.9, "mail|contact"),
@@ -76,8 +92,7 @@ KINDS = (
     Kind("card", rf"[0-9](?:{_GAP}?[0-9]){{11}}",
          rf"(?<![0-9])(?<![0-9]{_GAP})[0-9](?:{_GAP}?[0-9]){{11,18}}+(?!{_GAP}?[0-9])", _luhn, 0.7, "card|visa|payment"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", _phone_length, 0.7, "phone|call|mobile|fax"),
-    Kind("iban", r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-         _mod_97, 0.9, "iban|account|bank"),
+    Kind("iban", r"[A-Z]{2}[0-9]{2}", _IBAN, _mod_97, 0.9, "iban|account|bank"),
     Kind("local_phone", r"[0-9]{3}[-.\x20][0-9]{4}",
          r"(?<![0-9+.-])(?<!\+[0-9]\x20)\(?[0-9]{3}\)?[-.\x20][0-9]{3}[-.\x20][0-9]{4}(?![0-9-])",
          lambda hit: F.lit(True), 0.3, "phone|call|mobile|fax"),

@@ -53,6 +53,16 @@ def test_context_and_checksums_decide(spark):
     assert got == {1: "IBAN [IBAN].", 2: rows[1][1], 3: "call [LOCAL_PHONE]", 4: rows[3][1]}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    """The accounts, whose check digits are right, are made up."""
+    accounts = ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
+    behind = [" The", " BIC", " BIC ABCDEF12", " 18", " A", ", then", "\n2", " " + accounts[0], ""]
+    rows = list(enumerate(f"to {account}{after}" for account in accounts for after in behind))
+    masked = pii.redact_personal_data(spark.createDataFrame(rows, KEYED))
+    expected = [f"to [IBAN]{after}".replace(accounts[0], "[IBAN]") for _ in accounts for after in behind]
+    assert [row.text for row in masked.orderBy("doc_id").collect()] == expected
+
+
 def test_repeats_match_comparison_of_all_suffixes():
     draw = random.Random(1)
     for _ in range(100):
