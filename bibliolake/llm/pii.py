@@ -101,16 +101,19 @@ KINDS = (
 
 def _found(text: Column, kind: Kind, rank: int) -> Column:
     """The confirmed spans of one kind. The text between the matches gives
-    their places: each match starts where the gap before it ends."""
+    their places: each match starts where the gap before it ends. ``tail`` is
+    the end of the text so far, earlier matches included."""
     zipped = F.arrays_zip(
         F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("hit")
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(SPANS).alias("spans"))
+    last = lambda *parts: F.right(F.concat(*parts), F.lit(CONTEXT_CHARS))
 
     def step(done: Column, x: Column) -> Column:
         begin = done["at"] + F.length(x["gap"])
         end = begin + F.coalesce(F.length(x["hit"]), F.lit(0))
-        near = F.lower(F.right(x["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
+        before = last(done["tail"], last(x["gap"]))
+        near = F.lower(before).rlike(kind.context)
         score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(
             begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
@@ -118,7 +121,7 @@ def _found(text: Column, kind: Kind, rank: int) -> Column:
         )
         good = x["hit"].isNotNull() & kind.valid(x["hit"]) & (score >= THRESHOLD)
         spans = F.when(good, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return F.struct(end.alias("at"), last(before, F.coalesce(x["hit"], F.lit(""))).alias("tail"), spans.alias("spans"))
 
     return F.when(text.rlike(kind.hint), F.aggregate(zipped, start, step, lambda done: done["spans"])).otherwise(F.array().cast(SPANS))
 

@@ -53,6 +53,15 @@ def test_context_and_checksums_decide(spark):
     assert got == {1: "IBAN [IBAN].", 2: rows[1][1], 3: "call [LOCAL_PHONE]", 4: rows[3][1]}
 
 
+def test_context_reaches_over_earlier_numbers(spark):
+    """The numbers are made up."""
+    far = "x" * 30
+    rows = [(1, "phone: 414-555-7134 or 414-555-7135"), (2, f"phone: 414-555-7134 {far} 414-555-7135")]
+    masked = pii.redact_personal_data(spark.createDataFrame(rows, KEYED))
+    got = {row.doc_id: row.text for row in masked.collect()}
+    assert got == {1: "phone: [LOCAL_PHONE] or [LOCAL_PHONE]", 2: f"phone: [LOCAL_PHONE] {far} 414-555-7135"}
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     """The accounts, whose check digits are right, are made up."""
     accounts = ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
