@@ -9,7 +9,8 @@
 2. Each window gets a SimHash fingerprint over its shingles, weighted by how
    often they occur. A fingerprint is cut into ``RADIUS + 1`` blocks, so
    windows and items of one length within the radius agree in a block; an
-   equality join on the blocks finds every such pair.
+   equality join on the blocks finds every such pair. Some leaks differ in
+   more bits, so a window is also a candidate for each item it was laid for.
 3. Candidates are verified by the exact weighted similarity: the sum of the
    smaller weights over the sum of the larger.
 
@@ -30,7 +31,7 @@ from bibliolake.session import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Two windows of similarity 0.8 differ in about 10 of 64 bits, rarely in over 15.
+# Two windows of similarity 0.8 differ in about 10 of 64 bits, one or two in a hundred in over 15.
 RADIUS = 15
 BLOCK_BITS = 64 // (RADIUS + 1)
 
@@ -67,20 +68,21 @@ def _blocks(signs: DataFrame) -> DataFrame:
 
 
 def aligned_windows(docs: DataFrame, items: DataFrame, key: str, text: str, item: str) -> DataFrame:
-    """``key``, ``start`` (shingle number), ``shingles`` and ``item_size``, the
-    number of shingles of the items it can match, of each window to look at."""
+    """``key``, ``start`` (shingle number), ``shingles``, ``item`` that it is laid
+    for and ``item_size``, that item's number of shingles, of each window to look at."""
     marks = items.select(item, F.size("shingles").alias("size"), F.posexplode("shingles").alias("place", "shingle"))
-    marks = marks.groupBy(item, "size", "shingle").agg(F.min("place").alias("place")).drop(item).distinct()
+    marks = marks.groupBy(item, "size", "shingle").agg(F.min("place").alias("place"))
     seen = docs.select(key, F.posexplode(shingles(F.col(text))).alias("at", "shingle"))
     hits = seen.join(broadcast_if_small(stored(marks)), "shingle")
-    hits = hits.groupBy(key, "size", "place", "shingle").agg(F.min("at").alias("at"))
-    spots = hits.select(key, F.struct(F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "size").alias("spot"))
+    hits = hits.groupBy(key, item, "size", "place", "shingle").agg(F.min("at").alias("at"))
+    spots = hits.select(key, F.struct(F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "size", F.col(item).alias("item")).alias("spot"))
     spots = stored(spots.groupBy(key).agg(F.collect_set("spot").alias("spots")))
     found = docs.select(key, text).join(spots, key).select(key, shingles(F.col(text)).alias("all"), "spots")
     found = found.select(key, "all", F.explode("spots").alias("spot"))
     # A window that would end after the document is moved back to its end.
     start = F.greatest(F.least(F.col("spot.start"), F.size("all") - F.col("spot.size")), F.lit(0))
-    return found.select(key, start.alias("start"), F.slice("all", start + 1, F.col("spot.size")).alias("shingles"), F.col("spot.size").alias("item_size"))
+    window = F.slice("all", start + 1, F.col("spot.size")).alias("shingles")
+    return found.select(key, start.alias("start"), window, F.col("spot.item").alias(item), F.col("spot.size").alias("item_size"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id") -> DataFrame:
@@ -92,11 +94,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     texts = windows.dropDuplicates(["window"])
     item_weights, window_weights = stored(weighted(items, item)), stored(weighted(texts, "window"))
     item_signs = stored(signed(item_weights, item)).select(item, F.col("size").alias("item_size"), "fingerprint")
+    item_prints = item_signs.withColumnRenamed("fingerprint", "item_print")
     item_blocks = _blocks(item_signs).withColumnRenamed("fingerprint", "item_print")
     window_signs = stored(signed(window_weights, "window").join(texts.select("window", "item_size"), "window"))
     bits = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))).alias("differing_bits")
     pairs = _blocks(window_signs).join(item_blocks, ["item_size", "block"]).select("window", item, "size", "item_size", bits)
-    pairs = stored(pairs.where(F.col("differing_bits") <= RADIUS).distinct())
+    aligned = windows.select("window", item).distinct().join(window_signs, "window").join(item_prints, [item, "item_size"])
+    aligned = aligned.select("window", item, "size", "item_size", bits)
+    pairs = stored(pairs.where(F.col("differing_bits") <= RADIUS).union(aligned).distinct())
     common = pairs.join(window_weights, "window").join(item_weights.withColumnRenamed("weight", "item_weight"), [item, "shingle"])
     common = common.groupBy("window", item, "size", "item_size", "differing_bits").agg(F.sum(F.least("weight", "item_weight")).alias("both"))
     similarity = F.col("both") / (F.col("size") + F.col("item_size") - F.col("both"))

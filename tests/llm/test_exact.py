@@ -150,6 +150,22 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert all(row.start == 40 and row.similarity >= 0.8 for row in found)
 
 
+def test_leaks_with_words_changed_in_the_middle_are_all_found(spark):
+    """Two changed words alter 10 of 96 shingles: a similarity of 0.81."""
+    draw = random.Random(6)
+    words = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    items = [words(100) for _ in range(600)]
+    docs = []
+    for doc_id, item in enumerate(items):
+        passage = [*item]
+        passage[30], passage[60] = "changed", "altered"
+        docs.append((doc_id, " ".join(words(20) + passage + words(20))))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, KEYED), benchmark).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(i, i) for i in range(600)}
+    assert max(row.differing_bits for row in found) > decontamination.RADIUS
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_language_model_matches_counting(spark, monkeypatch, order):
     monkeypatch.setattr(ngram_model, "TOKENS_PER_SHARD", 500)
