@@ -60,8 +60,10 @@ def apply_daily_batches(lines: DataFrame, store: str) -> None:
 def document_table(spark: SparkSession, store: str) -> DataFrame:
     """The current document table: one row per ``doc_id``."""
     deltas = spark.read.parquet(os.path.join(store, "deltas"))
-    latest = deltas.groupBy("batch", "load_file").agg(F.max("application").alias("application"))
-    deltas = deltas.join(latest, ["batch", "load_file", "application"], "left_semi")
+    latest = deltas.groupBy(F.col("batch").alias("of_batch"), F.col("load_file").alias("of_file")).agg(F.max("application").alias("last"))
+    # Lines without a source file count as one file's.
+    same_load = F.col("batch").eqNullSafe(F.col("of_batch")) & F.col("load_file").eqNullSafe(F.col("of_file"))
+    deltas = deltas.join(latest, same_load & (F.col("application") == F.col("last")), "left_semi")
     merged = deltas.groupBy("doc_id").agg(
         F.min("current").alias("current"),
         F.min("first_ingested_at").alias("first_ingested_at"),

@@ -237,6 +237,15 @@ def test_two_loads_of_one_day_add_up(spark):
     assert got == {"1": 1, "2": 1}
 
 
+def test_lines_without_a_source_file_are_kept(spark):
+    store = tempfile.mkdtemp(prefix="store-")
+    load = _lines(spark, [("2-s2.0-1", None, 1), ("2-s2.0-2", "b.csv", 2)])
+    for _ in range(2):
+        upsert.apply_daily_batches(load, store)
+    got = {r["doc_id"]: r["n_versions"] for r in upsert.document_table(spark, store).collect()}
+    assert got == {"1": 1, "2": 1}
+
+
 def test_bad_uploads_are_reported_and_others_load(spark):
     """The archives, one of them damaged on purpose, are made up for the test."""
     good = _zip([("x.csv", "EID|Abstract\n2-s2.0-1|" + "y" * 1_000_000 + "\n")])
