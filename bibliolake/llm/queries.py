@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.llm import decontamination, language, ngram_model, packing, pii, repetition, sharding, simhash, toxicity
+from bibliolake.llm import (
+    decontamination, divergence, interactions, language, licences, ngram_model, packing, pii, repetition, sharding, simhash, toxicity,
+)
 from bibliolake.sources.tables import read_table
 
 SHARDS = 8
@@ -105,3 +107,46 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     found = simhash.near_duplicates(documents(spark, root))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that documents name or quote, and where.
+
+    ``n_base``, ``first_word`` and ``last_word`` tell of the places that name
+    one of ``licences.PHRASES``; ``spans`` lists quoted notices as
+    label:first word:last word."""
+    found = licences.find_licences(documents(spark, root))
+    places = F.transform("phrases", lambda x: x["start"])
+    labels = lambda *parts: F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.transform(p, lambda x: x["label"]) for p in parts]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), labels("phrases").alias("base_labels"), labels("phrases", "notices").alias("labels"), "score",
+        F.array_join(F.transform("notices", lambda x: F.concat_ws(":", x["label"], x["start"], x["end"])), ",").alias("spans"),
+    )
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ, and the words typical of each."""
+    return divergence.source_divergence(documents(spark, root))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source, alone and together, in every order.
+
+    A: under 50 words; B: under 65 % distinct words; C: over 5 % capitals;
+    D: symbols; E: copy of a document with a smaller id."""
+    text = F.coalesce("text", F.lit(""))
+    split = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    docs = documents(spark, root).select("doc_id", "source", text.alias("text"), split.alias("words"))
+    docs = docs.withColumn("n_words", F.size("words")).withColumn("n_distinct", F.size(F.array_distinct("words")))
+    conditions = {
+        "A": F.col("n_words") < 50,
+        "B": 100 * F.col("n_distinct") < 65 * F.col("n_words"),
+        "C": 100 * F.length(F.regexp_replace("text", "[^A-Z]+", "")) > 5 * F.length("text"),
+        "D": F.col("text").rlike(r"[#$%&*|]"),
+    }
+    marks = read_table(spark, root, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
+    )
+    checked = interactions.check_documents(docs, conditions, "source").join(marks, "doc_id", "left")
+    return interactions.audit_orders(checked.fillna(0, ["good", "toxic"]), [*conditions, "E"], ["good", "toxic"])

@@ -19,6 +19,8 @@ SLICE_BYTES = 4 << 20
 # Bytes as the n-gram models see them: lower case, and one blank for
 # everything in ASCII that is not a letter.
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
+# The same with digits as part of words.
+FOLDED_WITH_DIGITS = np.array([b if 48 <= b <= 57 else FOLDED[b] for b in range(256)], np.uint8)
 
 
 class Words(NamedTuple):
@@ -54,7 +56,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(words.indices.to_numpy(zero_copy_only=False).astype(np.int64), kept[bounds.astype(np.int64)], words.dictionary)
 
 
-def folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def folded_bytes(texts: pa.Array, table: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(folded bytes, raw bytes, first byte of each text and the end).
 
     Every text gets a blank before and after, so that n-grams see where its
@@ -62,7 +64,21 @@ def folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     padded = pc.binary_join_element_wise("", pc.fill_null(texts, ""), "", " ").cast(pa.large_binary())
     start = np.frombuffer(padded.buffers()[1], np.int64)[padded.offset : padded.offset + len(padded) + 1]
     raw = np.frombuffer(padded.buffers()[2], np.uint8)[start[0] : start[-1]] if start[-1] > start[0] else np.zeros(0, np.uint8)
-    return FOLDED[raw], raw, start - start[0]
+    return table[raw], raw, start - start[0]
+
+
+def split_runs(texts: pa.Array, table: np.ndarray = FOLDED) -> Words:
+    """The runs of characters that ``table`` does not turn into blanks, in lower
+    case; the vocabulary holds their bytes."""
+    folded, _, start = folded_bytes(texts, table)
+    kept = folded != 32
+    # Every text lies between blanks, so no run touches either end.
+    edges = np.flatnonzero(kept[1:] != kept[:-1]) + 1
+    first, last = edges[::2], edges[1::2]
+    offsets = np.concatenate([[0], np.cumsum(last - first)]).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(folded[kept])]
+    words = pa.Array.from_buffers(pa.large_binary(), len(first), buffers).dictionary_encode()
+    return Words(words.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.searchsorted(first, start), words.dictionary)
 
 
 def gram_codes(folded: np.ndarray, start: np.ndarray, size: int, bits: int) -> np.ndarray:

@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from bibliolake.llm import decontamination, language, ngram_model, packing, pii, repetition, sharding, simhash, toxicity
+from bibliolake.llm import (
+    decontamination, divergence, interactions, language, licences, ngram_model, packing, pii, repetition, sharding, simhash, toxicity,
+)
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 # Texts made up for the test: null, empty, blank, one word, very long, and repeats.
@@ -28,8 +30,12 @@ OPERATORS = {
     "leak filter": lambda docs: decontamination.drop_contaminated(docs, docs),
     "near duplicates": simhash.near_duplicates,
     "near duplicate filter": simhash.drop_near_duplicates,
+    "licences": licences.find_licences,
+    "divergence": lambda docs: divergence.source_divergence(docs, source="toxic", least_documents=1),
+    "filter checks": lambda docs: interactions.check_documents(docs, {"short": F.length("text") < 5}, "lang"),
+    "filter audit": lambda docs: interactions.audit_orders(interactions.check_documents(docs, {"short": F.length("text") < 5}, "lang"), "SC"),
 }
-ONE_ROW_EACH = {"personal data", "masking", "repetition", "shards", "toxicity", "languages", "n-grams", "near duplicates"}
+ONE_ROW_EACH = {"personal data", "masking", "repetition", "shards", "toxicity", "languages", "n-grams", "near duplicates", "licences", "filter checks"}
 
 
 @pytest.fixture(scope="module")
