@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bibliolake.operators.dictionaries import dictionary_entries, read_dictionary_files, write_dictionary_files
 from bibliolake.operators.matching import compile_dictionaries, resolve_texts
-from bibliolake.plans import analytics, areas, journals, loading, networks, quality, sketches, warehouse
+from bibliolake.plans import analytics, areas, journals, loading, monthly, networks, quality, sketches, warehouse
 from bibliolake.plans.publications import explode_authors, explode_mentions, valid_lines
 from bibliolake.session import scratch_path, sortable_id, stored
 from bibliolake.sources import archives, csv_io
@@ -109,6 +109,15 @@ def warehouse_refresh(
     return warehouse.table_counts(spark, warehouse.write_version(spark, _warehouse(spark, root, dictionary_files), out))
 
 
+def warehouse_monthly_load(
+    spark: SparkSession, root: str, out: str | None = None, dictionary_files: str | None = None
+) -> DataFrame:
+    """Adds the months that ``out`` lacks to the tables stored there; what each
+    load added. ``monthly.warehouse_table`` reads the tables."""
+    out = _out(spark, out, "monthly")
+    return monthly.load_new_months(spark, T.publications(spark, root), _dictionaries(spark, root, dictionary_files), out)
+
+
 def catalog_publish(spark: SparkSession, root: str, out: str | None = None, database: str | None = None) -> DataFrame:
     """Rebuilds the warehouse and registers its seven tables for SQL, in place
     of those published before."""

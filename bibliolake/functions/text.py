@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 # Prefix that every exported record id carries before its digits.
 EID_PREFIX = "2-s2.0-"
-# A valid record id: the prefix followed by one or more ASCII digits.
-VALID_EID_PATTERN = r"^2-s2\.0-([0-9]+)$"
+# A valid record id: the prefix followed by one or more ASCII digits. Patterns
+# end in \z, for $ would let a final line break pass.
+VALID_EID_PATTERN = r"^2-s2\.0-([0-9]+)\z"
 # Lower-case spellings that tag an affiliation as belonging to the home country.
 HOME_COUNTRY_KEYWORDS = ("morocco", "maroc")
 HOME_COUNTRY = "Morocco"
@@ -110,19 +111,19 @@ def eid_problem(c: Column | str = "eid") -> Column:
 
 def digits_only(c: Column | str) -> Column:
     """True when the untrimmed value is one or more ASCII digits."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def year_int(c: Column | str = "year") -> Column:
     """Trimmed year as an integer; null unless it is digits only."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
 
 
 def to_int(c: Column | str, dtype: str = "int") -> Column:
     """Digits-only text as an integer type, else null (no sign, no padding)."""
     col = _col(c)
-    return F.when(col.rlike(r"^[0-9]+$"), col.try_cast(dtype))
+    return F.when(col.rlike(r"^[0-9]+\z"), col.try_cast(dtype))
 
 
 def decimal_comma(c: Column | str, dtype: str | None = "decimal(18,3)") -> Column:
@@ -154,7 +155,7 @@ def normalize_issn(c: Column | str) -> Column:
 
 
 # A final ``(digits)`` that ends an author entry.
-_AUTHOR_ID_SUFFIX = r"\(([0-9]+)\)$"
+_AUTHOR_ID_SUFFIX = r"\(([0-9]+)\)\z"
 
 
 def author_id(entry: Column | str) -> Column:

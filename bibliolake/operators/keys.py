@@ -1,5 +1,7 @@
 """Dense and row identifiers computed without a single-partition window.
 
+``with_row_id`` derives ids from the lines' own content; see there.
+
 ``row_number().over(Window.orderBy(...))`` moves every row into one task.
 ``with_dense_id`` instead range-partitions on the sort key, sorts inside each
 partition, and numbers rows from per-partition offsets:
@@ -20,12 +22,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bibliolake.session import materialize
+from bibliolake.operators.relational import without_sort
+from bibliolake.session import materialize, stored
 
 _LOW_BITS = 33
+# Bits for counting the lines whose hashes begin alike.
+_COUNT_BITS = 50
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -79,22 +84,38 @@ def line_hashes(df: DataFrame, columns: Sequence[str] | None = None) -> list[Col
     return [F.xxhash64(mask, *cols), F.hash(mask, *cols)]
 
 
-def with_row_id(
-    df: DataFrame,
-    order_by: Sequence[str],
-    name: str = "row_id",
-    num_partitions: int | None = None,
-    columns: Sequence[str] | None = None,
-) -> DataFrame:
+def with_row_id(df: DataFrame, name: str = "row_id", columns: Sequence[str] | None = None) -> DataFrame:
     """Gives every line, exact repeats included, a unique, stable ``name``.
 
-    Lines are numbered 1..N in ``order_by`` order followed by a hash of the
-    whole line, so the ids do not depend on how the input is split into files
-    or partitions; only exact repeats may swap ids among themselves. The
-    result has ``columns`` (all by default); no others are sorted or stored,
-    but for those of the order.
+    A line's id is a 62-bit hash of all its columns. Lines that share it, which
+    are nearly always exact repeats, get numbers above ``1 << 62`` instead. So
+    ids don't depend on how the input is split into files or partitions; only
+    exact repeats may swap theirs. Lines are neither shuffled nor sorted to be
+    numbered, but for the hashes of repeated ones. The result is read from
+    stored files and has ``columns`` (all by default).
     """
     kept = list(columns or df.columns)
-    hashes = [h.alias(f"_line{i}") for i, h in enumerate(line_hashes(df))]
-    narrow = df.select(*dict.fromkeys([*kept, *order_by]), *hashes)
-    return with_dense_id(narrow, [*order_by, "_line0", "_line1"], name=name, num_partitions=num_partitions).select(*kept, name)
+    first, second = line_hashes(df)
+    lines = stored(df.select(
+        *kept, F.shiftrightunsigned(first, 2).alias("_line"), second.alias("_rest"), F.monotonically_increasing_id().alias("_place")
+    ), "lines")
+    numbers = stored(_shared_numbers(lines.select("_line", "_rest", "_place")), "repeats")
+    return lines.join(without_sort(numbers), "_place", "left").select(*kept, F.coalesce("_number", "_line").alias(name))
+
+
+def _shared_numbers(lines: DataFrame) -> DataFrame:
+    """``_place`` and ``_number`` of the lines that share ``_line`` with others.
+
+    The number joins the first 12 bits of the hash to a count within them. Very
+    many equal lines are counted by the partition they come from, so no task
+    sorts them all."""
+    shared = lines.groupBy("_line").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_line")
+    part = ["_line", "_rest", "_part"]
+    repeats = lines.join(shared, "_line").withColumn("_part", F.shiftright("_place", _LOW_BITS))
+    start = F.shiftright("_line", _COUNT_BITS)
+    before = Window.partitionBy(start).orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = repeats.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy(*part).orderBy("_place"))
+    number = F.lit(1 << 62) + F.shiftleft(start, _COUNT_BITS) + F.col("_before") + F.col("_own")
+    return repeats.withColumn("_own", own).join(sizes, part).select("_place", number.alias("_number"))

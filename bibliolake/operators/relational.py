@@ -18,6 +18,13 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def without_sort(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df``, a table of keys, hinted so that a join never sorts the wide rows it
+    meets: broadcast within ``limit`` rows, above it hashed partition by partition.
+    It is counted unless ``rows`` tells its size."""
+    return F.broadcast(df) if (df.count() if rows is None else rows) <= limit else df.hint("shuffle_hash")
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 

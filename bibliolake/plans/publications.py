@@ -21,6 +21,8 @@ from bibliolake.functions.text import (
     strip_quotes,
     valid_eid,
 )
+from bibliolake.operators.relational import without_sort
+from bibliolake.session import stored
 
 # The first columns that decide between lines of one document that were
 # ingested at the same time from the same file.
@@ -106,3 +108,29 @@ def current_lines(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     first = valid.groupBy("doc_id").agg(F.min(line_order(columns)).alias("_line"))
     return first.select("doc_id", *[F.col("_line")[c].alias(c) for c in columns])
+
+
+# Columns too long to be moved about only to compare lines.
+LONG_COLUMNS = ("abstract", "references")
+
+
+def current_rows(valid: DataFrame, columns: Sequence[str], key: str = "row_id") -> DataFrame:
+    """The rows of ``valid`` that are their document's current line, see ``line_order``.
+
+    ``key`` tells rows apart. Lines are compared by the columns before the first
+    of ``LONG_COLUMNS`` and a hash of the others; only then are whole rows
+    fetched by their key, so long texts are never sorted. Documents whose best
+    lines differ in nothing but the other columns have these compared themselves."""
+    cut = next((i for i, c in enumerate(columns) if c in LONG_COLUMNS), len(columns))
+    order, rest = line_order(columns[:cut]), columns[cut:]
+    content = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in rest]) if rest else F.lit(0).cast("long")
+    lines = valid.select("doc_id", key, order.alias("order"), content.alias("content"))
+    alike = lines.groupBy("doc_id", "order").agg(F.min(key).alias(key), (F.min("content") < F.max("content")).alias("tied"))
+    best = alike.groupBy("doc_id").agg(F.min(F.struct("order", key, "tied")).alias("best"))
+    best = stored(best.select("doc_id", f"best.{key}", "best.tied"), "current")
+    documents, ties = best.agg(F.count(F.lit(1)), F.count(F.when(F.col("tied"), 1))).first()
+    if ties:
+        tied = valid.join(without_sort(best.where("tied").select("doc_id"), ties), "doc_id", "left_semi")
+        first = tied.groupBy("doc_id").agg(F.min(F.struct(line_order(columns), key)).alias("line"))
+        best = best.where("not tied").select(key).union(first.select(f"line.{key}"))
+    return valid.join(without_sort(best.select(key), documents), key, "left_semi")

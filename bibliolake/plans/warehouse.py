@@ -7,9 +7,8 @@ Star schema::
     affiliation --affiliate_id-- publication_affiliation --row_id--+
 
 plus the journal dimension, joined to documents by ISSN. Each builder is a
-lazy DataFrame; ``build_warehouse`` numbers the input lines once (a
-checkpointed, range-partitioned numbering) and derives every table from
-that one keyed input, so the ids agree across tables and reruns.
+DataFrame; ``build_warehouse`` numbers the input lines once and derives every
+table from that one keyed input, so the ids agree across tables and reruns.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from bibliolake.functions.text import strip_quotes, year_int
 from bibliolake.operators.keys import with_dense_id, with_row_id
 from bibliolake.operators.matching import compile_dictionaries, resolve_texts
 from bibliolake.plans.journals import journal_dimension
-from bibliolake.plans.publications import current_lines, explode_authors, explode_mentions, valid_lines
+from bibliolake.plans.publications import current_rows, explode_authors, explode_mentions, valid_lines
 from bibliolake.session import sortable_id
 from bibliolake.sources.csv_io import flat_values, write_delimited
 
@@ -48,9 +47,6 @@ AUTHOR_COLUMNS = ["authors", "author_full_names", "author_ids"]
 WAREHOUSE_COLUMNS = sorted(
     {*DOCUMENT_COLUMNS, *FACT_COLUMNS, "year", "eid", "affiliations", "author_full_names", "source_file", "ingested_at"}
 )
-# Line order that makes row ids independent of file and partition layout.
-LINE_ORDER = ["source_file", "ingested_at", "eid"]
-
 # Table writes submitted to Spark at the same time.
 MAX_CONCURRENT_WRITES = 8
 
@@ -64,11 +60,11 @@ TABLES = [
 
 
 def number_lines(pubs: DataFrame, columns: Sequence[str] | None = None, name: str = "row_id") -> DataFrame:
-    """Every line with a stable unique bigint ``name`` (checkpointed).
+    """Every line with a stable unique bigint ``name``, stored.
 
     All jobs number all lines, valid or not, so a line has the same id in
     each. ``columns`` names those to keep, for only they are then stored."""
-    return with_row_id(pubs, LINE_ORDER, name=name, columns=columns)
+    return with_row_id(pubs, name, columns)
 
 
 # ---------------------------------------------------------------- affiliations
@@ -125,8 +121,8 @@ def detach_authors(lines: DataFrame) -> DataFrame:
 
 def document_dimension(valid: DataFrame) -> DataFrame:
     """One row per ``doc_id`` from its latest-ingested line (ties by smallest
-    ``source_file``), descriptive columns with ``"`` deleted."""
-    current = current_lines(valid, DOCUMENT_COLUMNS)
+    ``source_file``), descriptive columns with ``"`` deleted. Lines are numbered."""
+    current = current_rows(valid, DOCUMENT_COLUMNS)
     return current.select("doc_id", *[strip_quotes(c).alias(c) for c in DOCUMENT_COLUMNS])
 
 

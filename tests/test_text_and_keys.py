@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bibliolake.functions.text import author_id, author_name, decimal_comma, doc_id, eid_problem, year_int
+from bibliolake.functions.text import author_id, author_name, decimal_comma, digits_only, doc_id, eid_problem, to_int, valid_eid, year_int
+from bibliolake.operators import keys
 from bibliolake.operators.keys import with_dense_id, with_row_id
 from bibliolake.plans.journals import journal_dimension
 from bibliolake.plans.quality import retention_plan
@@ -70,11 +71,23 @@ def test_dense_id_matches_window(spark):
 
 
 def test_row_ids_do_not_depend_on_partitioning(spark, data_dir):
-    pubs = T.publications(spark, f"{data_dir}/sf0.01")
+    pubs = T.publications(spark, f"{data_dir}/sf0.001")
+    pubs = pubs.unionByName(pubs.limit(5)).unionByName(pubs.limit(5))
     cols = ["eid", "source_file", "ingested_at", "title", "row_id"]
-    a = with_row_id(pubs.repartition(3), ["source_file", "ingested_at", "eid"]).select(*cols).collect()
-    b = with_row_id(pubs.repartition(11, "title").sortWithinPartitions("abstract"),
-                    ["source_file", "ingested_at", "eid"], num_partitions=5).select(*cols).collect()
+    a = with_row_id(pubs.repartition(3)).select(*cols).collect()
+    b = with_row_id(pubs.repartition(11, "title").sortWithinPartitions("abstract")).select(*cols).collect()
     assert sorted(a, key=str) == sorted(b, key=str)
-    ids = [r["row_id"] for r in a]
-    assert sorted(ids) == list(range(1, pubs.count() + 1))
+    assert len({r["row_id"] for r in a}) == len(a) == pubs.count()
+
+
+def test_lines_whose_hashes_collide_get_ids_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(keys, "line_hashes", lambda df: [F.lit(8).cast("long"), F.xxhash64("v")])
+    got = with_row_id(spark.range(50).select(F.col("id").alias("v"))).collect()
+    assert len({r["row_id"] for r in got}) == 50
+
+
+def test_digits_end_where_the_text_ends(spark):
+    df = spark.createDataFrame([("12\n",), ("12",), ("2-s2.0-7\n",)], "v string")
+    assert [tuple(r) for r in df.select(digits_only("v"), valid_eid("v"), to_int("v")).collect()] == [
+        (False, False, None), (True, False, 12), (False, False, None)
+    ]
