@@ -150,7 +150,7 @@ def archive_warehouse_load(
     uploads = T.read_table(spark, root, T.ARCHIVES)
     records = stored(archives.dated_records(uploads), "records")
     return loading.load_records(
-        spark, records, archives.unreadable_archives(uploads), T.journals(spark, root),
+        spark, records, archives.unreadable_parts(uploads), T.journals(spark, root),
         _dictionaries(spark, root, dictionary_files), out,
     )
 
@@ -470,15 +470,15 @@ def unquoted_journal_export(spark: SparkSession, root: str, out: str | None = No
 def archive_unpack(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
     """Records of every archive key's latest upload, columns aligned by header.
 
-    Uploads that cannot be read are written to the new folder ``rejects``
-    with the reason."""
+    Archives and members that cannot be read are written to the new folder
+    ``rejects`` with the reason."""
     uploads = T.read_table(spark, root, T.ARCHIVES)
-    archives.unreadable_archives(uploads).write.parquet(_out(spark, rejects, "unreadable_archives"))
+    archives.unreadable_parts(uploads).write.parquet(_out(spark, rejects, "unreadable_archives"))
     return archives.read_zipped_exports(uploads)
 
 
 def archive_member_report(spark: SparkSession, root: str) -> DataFrame:
-    return archives.archive_report(T.read_table(spark, root, T.ARCHIVES)).drop("reason")
+    return archives.archive_report(T.read_table(spark, root, T.ARCHIVES)).drop("problems")
 
 
 def archive_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -490,6 +490,14 @@ def archive_stream_ingest(spark: SparkSession, root: str, out: str | None = None
     return ingest.latest_records(spark, out)
 
 
+def archive_folder_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Loads the archives that came to ``folder`` since the last call with the same
+    ``out``; returns the records of every archive as it last stood."""
+    out = _out(spark, out, "followed")
+    ingest.follow_folder(spark, folder, out)
+    return ingest.standing_records(spark, out)
+
+
 def stream_eid_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Streams export lines and keeps each document's first arrival; returns the output table."""
     out = _out(spark, out, "first_arrivals")

@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bibliolake.functions.text import doc_id, valid_eid
-from bibliolake.sources.archives import RECORD_SCHEMA, REPORT_SCHEMA, _inspect_batches, _unpack_batches
+from bibliolake.sources.archives import RECORD_SCHEMA, REPORT_SCHEMA, _inspect_batches, _unpack_batches, reported_problems
+from bibliolake.sources.uploads import LOG_SCHEMA, SCHEMA, ZippedExports
 
 # Functions of this module run inside Python workers; shipping them by value
 # means executors need no copy of this package installed.
@@ -64,7 +65,7 @@ def ingest_archives(uploads: DataFrame, out: str, available_now: bool = True) ->
 
     ``records`` gets the records of every upload whose key and bytes were not
     seen before; ``dropDuplicates`` keeps that state in the checkpoint.
-    ``rejects`` names each upload that cannot be opened once. ``uploads`` logs
+    ``rejects`` names once what cannot be read of each. ``uploads`` logs
     every upload, so that ``latest_records`` knows which version counts.
     """
     signed = uploads.withColumn("content_sha256", F.sha2("content", 256))
@@ -72,7 +73,7 @@ def ingest_archives(uploads: DataFrame, out: str, available_now: bool = True) ->
     report = fresh.select("archive_key", "uploaded_at", "content").mapInPandas(_inspect_batches, REPORT_SCHEMA)
     tables = {
         "records": fresh.select("archive_key", "content", "content_sha256").mapInPandas(_unpack_versions, SILVER_SCHEMA),
-        "rejects": report.where(F.col("status") == "unreadable").select("archive_key", "uploaded_at", "reason"),
+        "rejects": reported_problems(report),
         "uploads": signed.select("archive_key", "uploaded_at", "content_sha256"),
     }
     return [
@@ -95,6 +96,36 @@ def latest_records(spark: SparkSession, out: str) -> DataFrame:
     return records.join(latest, ["archive_key", "content_sha256"], "left_semi").drop("content_sha256")
 
 
+def follow_folder(spark: SparkSession, folder: str, out: str, available_now: bool = True):
+    """Appends the records of archives that are new or changed in ``folder`` to
+    the silver table under ``out``, and names what cannot be read beside it."""
+    spark.dataSource.register(ZippedExports)
+    arrivals = spark.readStream.format(ZippedExports.name()).option("path", folder).option("log", os.path.join(out, "versions")).load()
+    return _run(
+        arrivals.withColumn("readable", F.col("reason").isNull()).writeStream.format("parquet").partitionBy("readable")
+        .option("path", os.path.join(out, "silver")).option("checkpointLocation", os.path.join(out, "_checkpoint")),
+        available_now,
+    )
+
+
+def _standing(spark: SparkSession, out: str, readable: bool) -> DataFrame:
+    """Rows of each archive's last version; one that was replaced no longer counts."""
+    versions = spark.read.schema(LOG_SCHEMA).json(os.path.join(out, "versions"))
+    last = versions.groupBy("archive_key").agg(F.max("version").alias("version"))
+    rows = spark.read.schema(f"{SCHEMA}, readable boolean").parquet(os.path.join(out, "silver"))
+    return rows.where(F.col("readable") == readable).join(last, ["archive_key", "version"], "left_semi")
+
+
+def standing_records(spark: SparkSession, out: str) -> DataFrame:
+    """The records that ``follow_folder`` stored of every archive as it last stood."""
+    return _standing(spark, out, True).drop("version", "reason", "readable")
+
+
+def standing_problems(spark: SparkSession, out: str) -> DataFrame:
+    """``archive_key``, ``member`` (null for a whole archive) and ``reason`` of what cannot be read."""
+    return _standing(spark, out, False).select("archive_key", "member", "reason")
+
+
 # ---------------------------------------------------------------- first arrivals
 
 FIRST_ARRIVAL_SCHEMA = T.StructType(

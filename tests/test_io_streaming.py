@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 import zipfile
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -246,19 +247,69 @@ def test_lines_without_a_source_file_are_kept(spark):
     assert got == {"1": 1, "2": 1}
 
 
-def test_bad_uploads_are_reported_and_others_load(spark):
-    """The archives, one of them damaged on purpose, are made up for the test."""
-    good = _zip([("x.csv", "EID|Abstract\n2-s2.0-1|" + "y" * 1_000_000 + "\n")])
-    damaged = bytearray(_zip([("x.csv", "EID|Title\n" + "".join(f"2-s2.0-{i}|{i * 7919}\n" for i in range(5000)))]))
-    damaged[2000:2100] = b"\xff" * 100
-    latin = _zip([("x.csv", "EID|Title\n2-s2.0-3|café\n".encode("latin-1"))])
+def _damaged_archive():
+    """An archive, two members of which are made unreadable on purpose, made up for the test."""
+    lines = "EID|Title\n" + "".join(f"2-s2.0-{i}|{i * 7919}\n" for i in range(5000))
+    data = bytearray(_zip([("broken.csv", lines), ("good.csv", "EID|Abstract\n2-s2.0-1|" + "y" * 1_000_000 + "\n"),
+                           ("latin.csv", "EID|Title\n2-s2.0-3|café\n".encode("latin-1")), ("late.CSV", "Title|EID\n|2-s2.0-2\n")]))
+    data[2000:2100] = b"\xff" * 100
+    return bytes(data)
+
+
+def test_good_members_of_a_damaged_archive_load(spark):
     at = dt.datetime(2024, 3, 1)
-    rows = [(key, at, len(data), bytes(data)) for key, data in (("good", good), ("damaged", damaged), ("latin", latin))]
+    rows = [(key, at, len(data), data) for key, data in (("mixed", _damaged_archive()), ("none", b"no archive"))]
     uploads = spark.createDataFrame(rows, "archive_key string, uploaded_at timestamp, size_bytes bigint, content binary")
-    records = archives.read_zipped_exports(uploads).collect()
-    assert [(r["archive_key"], r["eid"], len(r["abstract"])) for r in records] == [("good", "2-s2.0-1", 1_000_000)]
-    reasons = {r["archive_key"]: r["reason"] for r in archives.unreadable_archives(uploads).collect()}
-    assert set(reasons) == {"damaged", "latin"} and all(reasons.values())
+    expected = [("mixed", "good.csv", "2-s2.0-1"), ("mixed", "late.CSV", "2-s2.0-2")]
+    bad = [("mixed", "broken.csv"), ("mixed", "latin.csv"), ("none", None)]
+    key = lambda df: sorted((r["archive_key"], r["member"], r["eid"]) for r in df.collect())
+    assert key(archives.read_zipped_exports(uploads)) == expected
+    problems = archives.unreadable_parts(uploads).collect()
+    assert sorted(((r["archive_key"], r["member"]) for r in problems), key=str) == bad and all(r["reason"] for r in problems)
+    report = {r["archive_key"]: (r["status"], r["csv_members"], r["data_lines"]) for r in archives.archive_report(uploads).collect()}
+    assert report == {"mixed": ("ok", 4, 2), "none": ("unreadable", 0, 0)}
+
+    root, out = tempfile.mkdtemp(prefix="uploads-"), tempfile.mkdtemp(prefix="silver-")
+    uploads.write.parquet(f"{root}/t.parquet")
+    ingest.ingest_archives(ingest.stream_files(spark, f"{root}/t.parquet", uploads.schema), out)
+    assert key(ingest.latest_records(spark, out)) == expected
+    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    assert sorted(((r["archive_key"], r["member"]) for r in rejects), key=str) == bad
+
+
+def test_folder_of_archives_is_followed(spark, monkeypatch):
+    """The archives are made up for the test; all members count as large ones."""
+    monkeypatch.setattr(archives, "IN_MEMORY", 10)
+    folder, out = tempfile.mkdtemp(prefix="uploads-"), tempfile.mkdtemp(prefix="followed-")
+    rows = lambda n, word: "EID|Title\r\n" + "".join(f'2-s2.0-{i}|"{word} | é"\r\n' for i in range(n))
+
+    def put(key, data):
+        path = os.path.join(folder, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as file:
+            file.write(data)
+
+    def standing():
+        got = entrypoints.archive_folder_ingest(spark, folder, out).collect()
+        return Counter((r["archive_key"], r["member"], r["title"]) for r in got)
+
+    put("bronze/a/x.zip", _zip([("1.csv", rows(4500, "old")), ("2.csv", rows(2, "old"))]))
+    put("bronze/mixed.zip", _damaged_archive())
+    put("bronze/readme.txt", b"no archive")
+    put("silver/y.zip", _zip([("1.csv", rows(1, "elsewhere"))]))
+    mixed = {("bronze/mixed.zip", "good.csv", None): 1, ("bronze/mixed.zip", "late.CSV", None): 1}
+    old = {("bronze/a/x.zip", "1.csv", "old | é"): 4500, ("bronze/a/x.zip", "2.csv", "old | é"): 2}
+    assert standing() == mixed | old
+    assert standing() == mixed | old
+    put("bronze/a/x.zip", _zip([("1.csv", rows(3, "new"))]))
+    put("bronze/b.zip", b"no archive")
+    new = {("bronze/a/x.zip", "1.csv", "new | é"): 3}
+    assert standing() == mixed | new
+    problems = {(r["archive_key"], r["member"]) for r in ingest.standing_problems(spark, out).collect()}
+    assert problems == {("bronze/mixed.zip", "broken.csv"), ("bronze/mixed.zip", "latin.csv"), ("bronze/b.zip", None)}
+    batch = spark.read.format("zipped_exports").option("path", folder).load()
+    columns = ["archive_key", "member", "line_no", "eid", "title"]
+    assert sorted(batch.where("reason is null").select(*columns).collect()) == sorted(ingest.standing_records(spark, out).select(*columns).collect())
 
 
 def test_streams_read_tables_stored_as_folders(spark, data_dir):
