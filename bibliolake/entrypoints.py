@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.operators.dictionaries import dictionary_entries, read_dictionary_files, write_dictionary_files
-from bibliolake.operators.matching import compile_dictionaries, resolve_texts
+from bibliolake.operators.matching import compile_dictionaries, resolve_texts, resolve_whole_words
 from bibliolake.plans import analytics, areas, journals, loading, monthly, networks, quality, sketches, warehouse
 from bibliolake.plans.publications import explode_authors, explode_mentions, valid_lines
 from bibliolake.session import scratch_path, sortable_id, stored
@@ -209,6 +209,14 @@ def country_tagging(spark: SparkSession, root: str) -> DataFrame:
     return out.select("affiliation", "country")
 
 
+def whole_word_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Affiliations resolved by whole words, beside the university that ``university_matching`` gives."""
+    texts = stored(_distinct_texts(spark, root), "texts")
+    default = resolve_texts(texts, "affiliation", _compiled(spark, root, ("university",)))
+    found = resolve_whole_words(texts, "affiliation", T.dictionaries(spark, root))
+    return found.join(default.select("affiliation", F.col("university").alias("default_university")), "affiliation")
+
+
 def affiliation_resolution(spark: SparkSession, root: str) -> DataFrame:
     mentions = affiliation_mentions(spark, root)
     resolved = resolve_texts(mentions.select("affiliation"), "affiliation", _compiled(spark, root))

@@ -17,6 +17,9 @@ School matching is scoped: candidates are the school entries whose city and
 university equal the resolved ones ignoring case (an equi-join on the
 lower-cased scope), and an alias matches when it appears bounded by spaces
 in the comma-normalised text.
+
+``resolve_whole_words`` is the stricter alternative for all three levels:
+aliases count as whole words only, and the longest one wins.
 """
 
 from __future__ import annotations
@@ -27,7 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliolake.functions.text import normalize_commas, normalize_text, tag_country
-from bibliolake.operators.dictionaries import NAME_COLUMNS, compile_kind
+from bibliolake.operators.dictionaries import NAME_COLUMNS, SCOPE_COLUMNS, compile_kind
+from bibliolake.operators.relational import broadcast_if_small
 
 # Largest alias table shipped to every executor; beyond it the lookup shuffles.
 BROADCAST_ALIAS_LIMIT = 1_000_000
@@ -183,3 +187,37 @@ def resolve_texts(texts: DataFrame, text_col: str, compiled: Mapping[str, DataFr
     return out.select(
         text_col, "school", "university", "city", tag_country(text_col).alias("country")
     )
+
+
+def _whole_word_aliases(dictionary: DataFrame, kind: str) -> DataFrame:
+    """Every usable alias of every row: its words between spaces, the first of
+    them, and ``rank``, larger for longer aliases and then for earlier rows."""
+    words = normalize_text("alias")
+    aliases = dictionary.select("entry_no", F.col(NAME_COLUMNS[kind]).alias("name"), *SCOPE_COLUMNS[kind], F.explode("variations").alias("alias"))
+    rank = F.shiftleft(F.length(words).cast("long"), 32) - F.col("entry_no")
+    return aliases.where(words != "").select(
+        "name", *[F.lower(c).alias(f"_{c}") for c in SCOPE_COLUMNS[kind]], rank.alias("rank"),
+        F.concat(F.lit(" "), words, F.lit(" ")).alias("padded"), F.substring_index(words, " ", 1).alias("word"),
+    )
+
+
+def resolve_whole_words(texts: DataFrame, text_col: str, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per distinct text with ``university``, ``city`` and ``school``.
+
+    An alias matches where its words stand in the text one after the other,
+    whatever punctuation and case; it never matches inside a word. The longest
+    match wins, ties go to the smallest ``entry_no``. Schools are looked for
+    only among those of the resolved university and city. ``raw`` has the
+    dictionaries as read, for each of their rows counts with its own list.
+
+    Texts meet aliases by an equality join on the alias's first word."""
+    clean = F.concat(F.lit(" "), normalize_text(text_col), F.lit(" "))
+    found = texts.select(F.col(text_col).alias("_text"), clean.alias("_clean")).distinct()
+    for kind in ("university", "city", "school"):
+        aliases = broadcast_if_small(_whole_word_aliases(raw[kind], kind), BROADCAST_ALIAS_LIMIT)
+        scope = [f"_{c}" for c in SCOPE_COLUMNS[kind]]
+        words = found.select("_text", "_clean", *[F.lower(c[1:]).alias(c) for c in scope], F.explode(F.array_distinct(F.split(F.trim("_clean"), " "))).alias("word"))
+        hits = words.join(aliases, ["word", *scope]).where(F.col("_clean").contains(F.col("padded")))
+        best = hits.groupBy("_text").agg(F.max_by("name", "rank").alias(kind))
+        found = found.join(best, "_text", "left")
+    return found.select(F.col("_text").alias(text_col), "university", "city", "school")

@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.operators.matching import compile_dictionaries
+from bibliolake.operators.matching import compile_dictionaries, resolve_texts
 from bibliolake.operators.relational import without_sort
 from bibliolake.plans import warehouse
 from bibliolake.plans.publications import explode_authors, explode_mentions, valid_lines
@@ -32,7 +32,7 @@ from bibliolake.session import sortable_id, stored
 TABLES = [name for name in warehouse.TABLES if name != "journal"]
 LEDGER = "load_month date, load string, table_name string, rows_added bigint, row_count bigint"
 AFFILIATION = "affiliate_id bigint, affiliation string, university string, school string, city string, country string"
-# Bits of a row id below the number of its load.
+# Bits of an id below the number of its load.
 PLACE_BITS = 52
 
 
@@ -89,9 +89,8 @@ def load_month(store: Store, month: dt.date, lines: DataFrame, compiled: Mapping
     mentions = explode_mentions(lines, ["row_id"])
     known = store.added("affiliation", spark.createDataFrame([], AFFILIATION))
     new = mentions.select("affiliation").distinct().join(known, "affiliation", "left_anti")
-    # Ids have no gaps, so new ones go on from the number of stored texts.
-    new = warehouse.affiliation_dimension(new, compiled).withColumn("affiliate_id", F.col("affiliate_id") + store.count("affiliation"))
-    new = stored(new, "affiliations")
+    new = resolve_texts(new, "affiliation", compiled).withColumn("affiliate_id", F.monotonically_increasing_id() + first_id)
+    new = stored(new.select(*known.columns), "affiliations")
 
     entries = explode_authors(lines, ["row_id"])
     authors = warehouse.author_dimension(entries)

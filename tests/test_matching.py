@@ -7,8 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from bibliolake.operators.dictionaries import compile_dictionary, compile_kind
-from bibliolake.operators.matching import resolve_texts
+from bibliolake import entrypoints
+from bibliolake.operators.dictionaries import NAME_COLUMNS, SCOPE_COLUMNS, compile_dictionary, compile_kind
+from bibliolake.operators.matching import resolve_texts, resolve_whole_words
+from bibliolake.sources import tables as T
 
 # Invented dictionaries, in priority order.
 CITIES = [(1, "Port Azur", ["port-azur"]), (2, "Beni Lac", ["béni lac", "beni lac"]), (3, "Valmont", ["valmont"])]
@@ -120,3 +122,44 @@ def test_same_text_resolves_alike_across_lines(spark, data_dir):
         F.count_distinct(F.struct("school", "university", "city", "country")).alias("n")
     )
     assert per_text.where("n > 1").count() == 0
+
+
+def _plain_whole_words(text, rows):
+    """The name of the row with the longest alias in ``text``, word by word."""
+    words = lambda t: re.sub(r"[^\w]+", " ", t).strip(" ").lower().split(" ")
+    inside, best = words(text), None
+    for entry_no, name, aliases in rows:
+        for alias in aliases or []:
+            own = words(alias or "")
+            if own != [""] and any(inside[i : i + len(own)] == own for i in range(len(inside))):
+                best = max(best or (0, 0, ""), (len(" ".join(own)), -entry_no, name))
+    return best and best[2]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_whole_words_match_a_plain_search(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    rows = {
+        kind: [(r["entry_no"], r[NAME_COLUMNS[kind]], r["variations"], *[r[c].lower() for c in SCOPE_COLUMNS[kind]]) for r in df.collect()]
+        for kind, df in T.dictionaries(spark, root).items()
+    }
+    got = entrypoints.whole_word_resolution(spark, root).collect()
+    assert len(got) == len({r["affiliation"] for r in got}) > 50
+    for r in got:
+        university, city = (_plain_whole_words(r["affiliation"], [x[:3] for x in rows[kind]]) for kind in ("university", "city"))
+        scope = ((university or "").lower(), (city or "").lower())
+        school = _plain_whole_words(r["affiliation"], [x[:3] for x in rows["school"] if x[3:] == scope])
+        assert (r["university"], r["city"], r["school"]) == (university, city, school), r["affiliation"]
+
+
+def test_acronyms_no_longer_match_inside_words(spark):
+    """The names are made up for the test."""
+    table = lambda name, rows: spark.createDataFrame(rows, f"entry_no int, {name} string, variations array<string>")
+    raw = {
+        "university": table("standardized_uni", [(1, "U", ["uca"]), (2, "V", ["Univ. of V", None, " - "]), (3, "W", ["of v-west"])]),
+        "city": table("standardized_city", [(1, "C", ["c"])]),
+        "school": table("school", [(1, "S", ["s"])]).select("*", F.lit("v").alias("university"), F.lit("C").alias("city")),
+    }
+    texts = spark.createDataFrame([("School of education",), ("(UCA)",), ("univ, of V / West; C; S",)], "t string")
+    got = {r["t"]: (r["university"], r["school"]) for r in resolve_whole_words(texts, "t", raw).collect()}
+    assert got == {"School of education": (None, None), "(UCA)": ("U", None), "univ, of V / West; C; S": ("V", "S")}
