@@ -3,25 +3,26 @@
 1. Words are runs of letters and digits in lower case, shingles are five
    words in a row. A window can only resemble an item if they share a
    shingle, so windows are laid where a document does: as long as the item,
-   and aligned to it at the first place of the shared shingle in both. So a
-   text that repeats itself has few windows, and a leak has one unless all its
-   shingles occur earlier in the document, too.
+   and aligned to it at every place that enough shared shingles agree on.
 2. Each window gets a SimHash fingerprint over its shingles, weighted by how
-   often they occur. A fingerprint is cut into ``RADIUS + 1`` blocks, so
-   windows and items of one length within the radius agree in a block; an
-   equality join on the blocks finds every such pair. Some leaks differ in
-   more bits, so a window is also a candidate for each item it was laid for.
+   often they occur. A fingerprint is cut into four blocks of 16 bits. Two
+   within ``RADIUS`` bits differ by three at most in one of the blocks, so
+   items are listed under all values that near to their own, and an equality
+   join finds every such pair of windows and items of one length. Some leaks
+   differ in more bits; those are candidates if the window was laid for the item.
 3. Candidates are verified by the exact weighted similarity: the sum of the
    smaller weights over the sum of the larger.
 
-All steps are DataFrame operations. Items of fewer than five words are too
-short to tell a leak from ordinary text and match nothing; neither do null
-or empty texts.
+All steps are DataFrame operations. A text of fewer than five words is one
+shingle as a whole: such an item is found where it is all that a document
+says, for within longer texts it could not be told from ordinary words. Null
+and empty texts match nothing.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Two windows of similarity 0.8 differ in about 10 of 64 bits, one or two in a hundred in over 15.
 RADIUS = 15
-BLOCK_BITS = 64 // (RADIUS + 1)
+BLOCK_BITS, BLOCKS = 16, 4
+# All changes of at most RADIUS // BLOCKS bits of a block.
+CHANGES = [sum(1 << bit for bit in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)]
 
 
 def shingles(text: Column) -> Column:
@@ -44,7 +47,8 @@ def shingles(text: Column) -> Column:
         lambda i: F.xxhash64(*[F.element_at(words, i + j) for j in range(SHINGLE_WORDS)]),
     )
     # One element, so that the words are split off once and not for each shingle.
-    runs = F.transform(F.array(words), lambda w: F.when(F.size(w) >= SHINGLE_WORDS, run(w)).otherwise(F.array().cast("array<bigint>")))
+    none, whole = F.array().cast("array<bigint>"), lambda w: F.array(F.xxhash64(F.array_join(w, " ")))
+    runs = F.transform(F.array(words), lambda w: F.when(F.size(w) >= SHINGLE_WORDS, run(w)).when(F.size(w) > 0, whole(w)).otherwise(none))
     return runs[0]
 
 
@@ -61,21 +65,26 @@ def signed(weights: DataFrame, key: str) -> DataFrame:
     return sums.select(key, "size", reduce(Column.bitwiseOR, bits).alias("fingerprint"))
 
 
-def _blocks(signs: DataFrame) -> DataFrame:
+def _blocks(signs: DataFrame, fingerprint: str) -> DataFrame:
     """One row for each block; ``block`` joins its number and its bits."""
-    block = lambda i: F.shiftrightunsigned("fingerprint", BLOCK_BITS * i).bitwiseAND((1 << BLOCK_BITS) - 1) + (i << BLOCK_BITS)
-    return signs.withColumn("block", F.explode(F.array(*[block(i) for i in range(RADIUS + 1)])))
+    block = lambda i: F.shiftrightunsigned(fingerprint, BLOCK_BITS * i).bitwiseAND((1 << BLOCK_BITS) - 1) + (i << BLOCK_BITS)
+    return signs.withColumn("block", F.explode(F.array(*[block(i) for i in range(BLOCKS)])))
 
 
 def aligned_windows(docs: DataFrame, items: DataFrame, key: str, text: str, item: str) -> DataFrame:
     """``key``, ``start`` (shingle number), ``shingles``, ``item`` that it is laid
     for and ``item_size``, that item's number of shingles, of each window to look at."""
-    marks = items.select(item, F.size("shingles").alias("size"), F.posexplode("shingles").alias("place", "shingle"))
-    marks = marks.groupBy(item, "size", "shingle").agg(F.min("place").alias("place"))
+    size = F.size("shingles")
+    # At the required similarity a ninth of the shingles can miss. An edit takes four or
+    # more, and the rest agree on one place between any two edits; half of that is asked for.
+    # Where an item repeats itself, its shingles need not agree.
+    support = F.when(F.size(F.array_distinct("shingles")) < size, 1).otherwise(F.ceil(8 * size / (size / 4 + 9) / 2))
+    marks = items.select(item, size.alias("size"), support.alias("support"), F.posexplode("shingles").alias("place", "shingle"))
+    marks = marks.groupBy(item, "size", "support", "shingle").agg(F.min("place").alias("place"))
     seen = docs.select(key, F.posexplode(shingles(F.col(text))).alias("at", "shingle"))
     hits = seen.join(broadcast_if_small(stored(marks)), "shingle")
-    hits = hits.groupBy(key, item, "size", "place", "shingle").agg(F.min("at").alias("at"))
-    spots = hits.select(key, F.struct(F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "size", F.col(item).alias("item")).alias("spot"))
+    hits = hits.groupBy(key, item, "size", "support", (F.col("at") - F.col("place")).alias("start")).agg(F.count(F.lit(1)).alias("n"))
+    spots = hits.where("n >= support").select(key, F.struct(F.greatest("start", F.lit(0)).alias("start"), "size", F.col(item).alias("item")).alias("spot"))
     spots = stored(spots.groupBy(key).agg(F.collect_set("spot").alias("spots")))
     found = docs.select(key, text).join(spots, key).select(key, shingles(F.col(text)).alias("all"), "spots")
     found = found.select(key, "all", F.explode("spots").alias("spot"))
@@ -95,13 +104,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     item_weights, window_weights = stored(weighted(items, item)), stored(weighted(texts, "window"))
     item_signs = stored(signed(item_weights, item)).select(item, F.col("size").alias("item_size"), "fingerprint")
     item_prints = item_signs.withColumnRenamed("fingerprint", "item_print")
-    item_blocks = _blocks(item_signs).withColumnRenamed("fingerprint", "item_print")
+    near = F.explode(F.transform(F.lit(CHANGES), lambda change: F.col("block").bitwiseXOR(change))).alias("block")
+    item_blocks = _blocks(item_prints, "item_print").select(item, "item_size", "item_print", near)
     window_signs = stored(signed(window_weights, "window").join(texts.select("window", "item_size"), "window"))
     bits = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))).alias("differing_bits")
-    pairs = _blocks(window_signs).join(item_blocks, ["item_size", "block"]).select("window", item, "size", "item_size", bits)
+    pairs = _blocks(window_signs, "fingerprint").join(item_blocks, ["item_size", "block"]).select("window", item, "size", "item_size", bits)
     aligned = windows.select("window", item).distinct().join(window_signs, "window").join(item_prints, [item, "item_size"])
     aligned = aligned.select("window", item, "size", "item_size", bits)
-    pairs = stored(pairs.where(F.col("differing_bits") <= RADIUS).union(aligned).distinct())
+    pairs = pairs.where(F.col("differing_bits") <= RADIUS).distinct()
+    pairs = stored(pairs.union(aligned.where(F.col("differing_bits") > RADIUS)))
     common = pairs.join(window_weights, "window").join(item_weights.withColumnRenamed("weight", "item_weight"), [item, "shingle"])
     common = common.groupBy("window", item, "size", "item_size", "differing_bits").agg(F.sum(F.least("weight", "item_weight")).alias("both"))
     similarity = F.col("both") / (F.col("size") + F.col("item_size") - F.col("both"))

@@ -9,7 +9,8 @@
    by the sum over all terms of the difference of their shares. A source's
    typical terms are those with a larger share than in the whole language.
 
-Sources are compared for some terms at a time, so that no task holds more
+Sources are compared for some terms at a time, at least as many as there are
+sources, so that tasks stay small and return no more than they hold.
 than about ``CELLS`` counts. A null text, language or source counts as an
 empty one; a source without any kept term has equal shares of all.
 """
@@ -33,7 +34,7 @@ LEAST_DOCUMENTS = 30
 TYPICAL_TERMS = 50
 # Every term counts so many times more than it occurs.
 EXTRA = 5
-CELLS = 1_000_000
+CELLS = 20_000
 
 
 def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -144,7 +145,7 @@ def source_divergence(
     totals = counts.groupBy("group", "source").agg(F.sum("n").alias("n"))
     sizes = spark.createDataFrame([(name, vocabulary.size(name)) for name in vocabulary.parts], "`group` string, terms bigint")
     groups = totals.groupBy("group").agg(F.count(F.lit(1)).alias("sources")).join(sizes, "group", "left")
-    groups = groups.select("group", F.coalesce("terms", F.lit(0)).alias("terms"), F.ceil(CELLS / F.col("sources")).alias("step"))
+    groups = groups.select("group", F.coalesce("terms", F.lit(0)).alias("terms"), F.greatest(F.ceil(CELLS / F.col("sources")), "sources").alias("step"))
     groups = stored(groups)
     named = totals.join(groups, "group").withColumn("first", F.explode(F.expr("sequence(0, greatest(terms - 1, 0), step)")))
     found = counts.where("ordinal is not null").join(groups, "group").withColumn("first", F.expr("ordinal - ordinal % step"))

@@ -32,6 +32,8 @@ GRAM, BITS = 3, 13
 TRAINING_TEXTS = 3000
 STEPS, RATE = 120, 4.0
 AMBIGUOUS_BELOW = 0.6
+# Texts whose trigrams are counted at a time; each takes 64 KB.
+ROWS = 500
 
 
 class Model(NamedTuple):
@@ -88,7 +90,7 @@ def train(docs: DataFrame, label: str = "lang", key: str = "doc_id", text: str =
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, labels = [], []
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, rows=ROWS):
             features.append(trigram_shares(batch.column(text)))
             labels += batch.column(label).to_pylist()
         if labels:
@@ -124,7 +126,7 @@ def predict(docs: DataFrame, model: Model | None, key: str = "doc_id", text: str
     schema = T.StructType([docs.schema[key], *fields])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, rows=ROWS):
             texts = pc.fill_null(batch.column(text), "")
             spoken = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & (model is not None)
             names, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))

@@ -74,7 +74,7 @@ class WordEncoder:
         """
         words = split_words(texts)
         vocabulary = pc.if_else(pc.match_substring(words.vocabulary, "<|"), words.vocabulary, pc.ascii_lower(words.vocabulary)).to_pylist()
-        stems = [word[:-1] if word[-1] in ",." and word[:-1].isalpha() else word for word in vocabulary]
+        stems = [word[:-1] if word[-1] in ",." and word[:-1].lower().isalpha() else word for word in vocabulary]
         if len(self.known) > KNOWN_WORDS:
             self.forget()
         self.learn([word for word in {*stems, ",", "."} if word not in self.known])

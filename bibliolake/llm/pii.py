@@ -3,7 +3,7 @@
 Regular expressions propose spans. Validators confirm them: value ranges for
 addresses, digit counts for phone numbers, Luhn for cards, mod-97 for bank
 accounts. Each kind starts with a score that tells how sure a confirmed span
-is; a word such as "phone" shortly before it raises the score. Spans that
+is; a whole word such as "phone" shortly before it raises the score. Spans that
 reach ``THRESHOLD`` are returned.
 
 Everything is a column expression. Offsets count code points; the end is
@@ -87,15 +87,15 @@ _IBAN = rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBANS}|[A-Z0-9]{{15,34}}
 
 KINDS = (
     Kind("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-         lambda hit: F.lit(True), 0.9, "mail|contact"),
+         lambda hit: F.lit(True), 0.9, "e?mail|contact"),
     Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _small_parts, 0.6, "address|host|server"),
     Kind("card", rf"[0-9](?:{_GAP}?[0-9]){{11}}",
          rf"(?<![0-9])(?<![0-9]{_GAP})[0-9](?:{_GAP}?[0-9]){{11,18}}+(?!{_GAP}?[0-9])", _luhn, 0.7, "card|visa|payment"),
-    Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", _phone_length, 0.7, "phone|call|mobile|fax"),
+    Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", _phone_length, 0.7, "(?:tele|cell)?phone|call|mobile|fax"),
     Kind("iban", r"[A-Z]{2}[0-9]{2}", _IBAN, _mod_97, 0.9, "iban|account|bank"),
     Kind("local_phone", r"[0-9]{3}[-.\x20][0-9]{4}",
          r"(?<![0-9+.-])(?<!\+[0-9]\x20)\(?[0-9]{3}\)?[-.\x20][0-9]{3}[-.\x20][0-9]{4}(?![0-9-])",
-         lambda hit: F.lit(True), 0.3, "phone|call|mobile|fax"),
+         lambda hit: F.lit(True), 0.3, "(?:tele|cell)?phone|call|mobile|fax"),
 )
 
 
@@ -113,7 +113,7 @@ def _found(text: Column, kind: Kind, rank: int) -> Column:
         begin = done["at"] + F.length(x["gap"])
         end = begin + F.coalesce(F.length(x["hit"]), F.lit(0))
         before = last(done["tail"], last(x["gap"]))
-        near = F.lower(before).rlike(kind.context)
+        near = F.lower(before).rlike(rf"\b(?:{kind.context})s?\b")
         score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(
             begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),

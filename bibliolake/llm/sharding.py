@@ -67,9 +67,11 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
 def write_shards(docs: DataFrame, path: str, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Writes ``docs`` to the new folder ``path`` with a subfolder for each shard.
 
+    Every row is written once, also those without a key or with a shared one.
     Rows are dealt by shard and a hash, so that a shard is written by several
     tasks. Returns the assignment."""
-    assigned = stored(assign_shards(docs, shards, key, text))
-    spread = F.pmod(F.xxhash64(key), F.lit(16))
-    docs.join(assigned.select(key, "shard").distinct(), key).repartition("shard", spread).write.partitionBy("shard").parquet(path)
-    return assigned
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    assigned = stored(assign_shards(rows, shards, "_row", text))
+    spread = F.pmod(F.xxhash64("_row"), F.lit(16))
+    rows.join(assigned.select("_row", "shard"), "_row").repartition("shard", spread).drop("_row").write.partitionBy("shard").parquet(path)
+    return rows.select("_row", key).join(assigned, "_row").drop("_row")

@@ -32,15 +32,15 @@ class Words(NamedTuple):
     vocabulary: pa.Array
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``column`` holds at most ``limit`` bytes, or one row."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows`` whose ``column`` holds at most ``limit`` bytes, or one row."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         end = np.cumsum(size, dtype=np.int64)
         row = 0
         while row < batch.num_rows:
             done = end[row - 1] if row else 0
-            stop = max(row + 1, int(np.searchsorted(end, done + limit, side="right")))
+            stop = min(row + rows, max(row + 1, int(np.searchsorted(end, done + limit, side="right"))))
             yield batch.slice(row, stop - row)
             row = stop
 

@@ -90,7 +90,13 @@ def fit(bag: np.ndarray, sentence: np.ndarray, feature: np.ndarray, labels: np.n
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text") -> Model:
     """Fits on a sample of the documents that ``labels`` (``key``, ``label``) covers."""
     known = labels.where(F.col(label).isNotNull()).select(key, label)
-    sample = known.where(chosen(F.col(key), known.count(), TRAINING_DOCUMENTS))
+    picked, left = F.lit(False), TRAINING_DOCUMENTS
+    # The rarer label first, so that a rare one is not lost in the sample.
+    sizes = sorted((n, value) for value, n in known.groupBy(label).count().collect())
+    for i, (n, value) in enumerate(sizes):
+        wanted = min(n, left // (len(sizes) - i))
+        picked, left = picked | ((F.col(label) == value) & chosen(F.col(key), n, wanted)), left - wanted
+    sample = known.where(picked)
     sample = docs.select(key, text).join(F.broadcast(sample), key).select(text, label).repartition(1)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
