@@ -1,29 +1,31 @@
 """Benchmark items that occur in documents.
 
 1. Words are runs of letters and digits in lower case, shingles are five
-   words in a row. A window can only resemble an item if they share a
-   shingle, so windows are laid where a document does: as long as the item,
-   and aligned to it at the first place of the shared shingle in both. So a
-   text that repeats itself has few windows, and a leak has one unless all its
-   shingles occur earlier in the document, too.
+   words in a row. A document gets a window for each item that it may hold:
+   as long as the item, and laid where most of its shingles are the item's.
+   Only items of which a rare enough shingle occurs are looked at.
 2. Each window gets a SimHash fingerprint over its shingles, weighted by how
-   often they occur. A fingerprint is cut into ``RADIUS + 1`` blocks, so
-   windows and items of one length within the radius agree in a block; an
-   equality join on the blocks finds every such pair. Some leaks differ in
-   more bits, so a window is also a candidate for each item it was laid for.
+   often they occur. A fingerprint is cut into four blocks of 16 bits. Two
+   within ``RADIUS`` bits differ by three at most in one of the blocks, so
+   items are listed under all values that near to their own, and an equality
+   join finds every such pair of windows and items of one length. Some leaks
+   differ in more bits; those are candidates if the window was laid for the item.
 3. Candidates are verified by the exact weighted similarity: the sum of the
    smaller weights over the sum of the larger.
 
-All steps are DataFrame operations. Items of fewer than five words are too
-short to tell a leak from ordinary text and match nothing; neither do null
-or empty texts.
+All steps are DataFrame operations. A text of fewer than five words is one
+shingle as a whole: such an item is found where it is all that a document
+says, for within longer texts it could not be told from ordinary words. Null
+and empty texts match nothing, and neither do documents without a key.
+Documents and items may share keys; each text is compared by itself.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibliolake.operators.relational import broadcast_if_small
@@ -33,7 +35,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Two windows of similarity 0.8 differ in about 10 of 64 bits, one or two in a hundred in over 15.
 RADIUS = 15
-BLOCK_BITS = 64 // (RADIUS + 1)
+BLOCK_BITS, BLOCKS = 16, 4
+# All changes of at most RADIUS // BLOCKS bits of a block.
+CHANGES = [sum(1 << bit for bit in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)]
 
 
 def shingles(text: Column) -> Column:
@@ -44,7 +48,8 @@ def shingles(text: Column) -> Column:
         lambda i: F.xxhash64(*[F.element_at(words, i + j) for j in range(SHINGLE_WORDS)]),
     )
     # One element, so that the words are split off once and not for each shingle.
-    runs = F.transform(F.array(words), lambda w: F.when(F.size(w) >= SHINGLE_WORDS, run(w)).otherwise(F.array().cast("array<bigint>")))
+    none, whole = F.array().cast("array<bigint>"), lambda w: F.array(F.xxhash64(F.array_join(w, " ")))
+    runs = F.transform(F.array(words), lambda w: F.when(F.size(w) >= SHINGLE_WORDS, run(w)).when(F.size(w) > 0, whole(w)).otherwise(none))
     return runs[0]
 
 
@@ -61,53 +66,94 @@ def signed(weights: DataFrame, key: str) -> DataFrame:
     return sums.select(key, "size", reduce(Column.bitwiseOR, bits).alias("fingerprint"))
 
 
-def _blocks(signs: DataFrame) -> DataFrame:
+def _blocks(signs: DataFrame, fingerprint: str) -> DataFrame:
     """One row for each block; ``block`` joins its number and its bits."""
-    block = lambda i: F.shiftrightunsigned("fingerprint", BLOCK_BITS * i).bitwiseAND((1 << BLOCK_BITS) - 1) + (i << BLOCK_BITS)
-    return signs.withColumn("block", F.explode(F.array(*[block(i) for i in range(RADIUS + 1)])))
-
-
-def aligned_windows(docs: DataFrame, items: DataFrame, key: str, text: str, item: str) -> DataFrame:
-    """``key``, ``start`` (shingle number), ``shingles``, ``item`` that it is laid
+    block = lambda i: F.shiftrightunsigned(fingerprint, BLOCK_BITS * i).bitwiseAND((1 << BLOCK_BITS) - 1) + (i << BLOCK_BITS)
+    return signs.withColumn("block", F.explode(F.array(*[block(i) for i in range(BLOCKS)])))
+
+
+def marked(weights: DataFrame) -> DataFrame:
+    """``weights`` of items with their ``size`` and whether a shingle is ``rare``.
+
+    A similar window has at least ``SIMILARITY`` of an item's shingles. So it has one
+    of the item's rarest, if those make up more than the rest of its size."""
+    holders = weights.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    item = Window.partitionBy("item")
+    before = F.sum("weight").over(item.orderBy("holders", "shingle").rowsBetween(Window.unboundedPreceding, -1))
+    sized = weights.join(holders, "shingle").select("item", "shingle", "weight", F.sum("weight").over(item).alias("size"), before.alias("before"))
+    return sized.withColumn("rare", F.coalesce("before", F.lit(0)) < (1 - SIMILARITY) * F.col("size") + 1).drop("before")
+
+
+def best_places(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """``doc``, ``item``, ``size`` and ``start``: where in a document (``doc``, its
+    ``shingles``) the window begins that shares most shingles with the item.
+
+    With an item that has a shingle n times, a window shares an occurrence if fewer than
+    n earlier ones lie in it, too. That holds for a range of starts. Counting the ranges
+    that begin and end at each start gives what all windows share in one pass."""
+    marks = stored(marked(weights))
+    seen = docs.select("doc", F.size("shingles").alias("length"), F.posexplode("shingles").alias("at", "shingle"))
+    hits = seen.join(broadcast_if_small(stored(marks.select("shingle").distinct())), "shingle")
+    hits = stored(hits.groupBy("doc", "length", "shingle").agg(F.array_sort(F.collect_set("at")).alias("places")))
+    rare = stored(marks.where("rare").select("item", "size", "shingle"))
+    pairs = hits.join(broadcast_if_small(rare), "shingle").select("doc", "item", "size").distinct()
+    shared = pairs.join(marks.select("item", "shingle", "weight"), "item").join(hits, ["doc", "shingle"])
+    nth_before = lambda i: F.coalesce(F.get("places", i - F.col("weight").cast("int")), F.lit(-1))
+    first = lambda at, i: F.greatest(at - F.col("size") + 1, nth_before(i) + 1, F.lit(0))
+    after = lambda at: F.least(at, F.greatest(F.col("length") - F.col("size"), F.lit(0))) + 1
+    ranges = F.transform("places", lambda at, i: F.struct(first(at, i).alias("first"), after(at).alias("after")))
+    ranges = shared.select("doc", "item", "size", F.explode(ranges).alias("range")).where("range.first < range.after")
+    change = lambda start, n: F.struct(F.col(start).alias("start"), F.lit(n).alias("n"))
+    changes = ranges.select("doc", "item", "size", F.explode(F.array(change("range.first", 1), change("range.after", -1))).alias("change"))
+    changes = changes.groupBy("doc", "item", "size", "change.start").agg(F.sum("change.n").alias("n"))
+    in_order = Window.partitionBy("doc", "item", "size").orderBy("start")
+    so_far = F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("shared")
+    # Of windows that share as much in a row, the last: it begins with a shared shingle.
+    counted = changes.select("doc", "item", "size", so_far, (F.lead("start").over(in_order) - 1).alias("start"))
+    best = counted.groupBy("doc", "item", "size").agg(F.max(F.struct("shared", (-F.col("start")).alias("back"))).alias("best"))
+    return best.where(F.col("best.shared") >= SIMILARITY * F.col("size")).select("doc", "item", "size", (-F.col("best.back")).alias("start"))
+
+
+def aligned_windows(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """``doc``, ``start`` (shingle number), ``shingles``, ``item`` that it is laid
     for and ``item_size``, that item's number of shingles, of each window to look at."""
-    marks = items.select(item, F.size("shingles").alias("size"), F.posexplode("shingles").alias("place", "shingle"))
-    marks = marks.groupBy(item, "size", "shingle").agg(F.min("place").alias("place"))
-    seen = docs.select(key, F.posexplode(shingles(F.col(text))).alias("at", "shingle"))
-    hits = seen.join(broadcast_if_small(stored(marks)), "shingle")
-    hits = hits.groupBy(key, item, "size", "place", "shingle").agg(F.min("at").alias("at"))
-    spots = hits.select(key, F.struct(F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "size", F.col(item).alias("item")).alias("spot"))
-    spots = stored(spots.groupBy(key).agg(F.collect_set("spot").alias("spots")))
-    found = docs.select(key, text).join(spots, key).select(key, shingles(F.col(text)).alias("all"), "spots")
-    found = found.select(key, "all", F.explode("spots").alias("spot"))
-    # A window that would end after the document is moved back to its end.
-    start = F.greatest(F.least(F.col("spot.start"), F.size("all") - F.col("spot.size")), F.lit(0))
-    window = F.slice("all", start + 1, F.col("spot.size")).alias("shingles")
-    return found.select(key, start.alias("start"), window, F.col("spot.item").alias(item), F.col("spot.size").alias("item_size"))
+    spot = F.struct("start", "size", "item").alias("spot")
+    spots = stored(best_places(docs, weights).select("doc", spot).groupBy("doc").agg(F.collect_list("spot").alias("spots")))
+    found = docs.join(broadcast_if_small(spots), "doc").select("doc", "shingles", F.explode("spots").alias("spot"))
+    window = F.slice("shingles", F.col("spot.start").cast("int") + 1, F.col("spot.size").cast("int")).alias("shingles")
+    return found.select("doc", "spot.start", window, "spot.item", F.col("spot.size").alias("item_size"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id") -> DataFrame:
     """One row for each document and item that it holds: ``key``, ``item``,
     ``start`` (number of the first word), ``similarity`` and ``differing_bits``
     of the most similar window. ``text`` names the texts of both tables."""
-    items = stored(benchmark.select(item, shingles(F.col(text)).alias("shingles")).where(F.size("shingles") > 0))
-    windows = stored(aligned_windows(docs, items, key, text, item).withColumn("window", F.xxhash64("shingles", "item_size")))
+    named = benchmark.select(F.col(item).alias("name"), shingles(F.col(text)).alias("shingles")).where(F.size("shingles") > 0)
+    named = stored(named.withColumn("item", F.xxhash64("shingles")))
+    item_weights = stored(weighted(named.dropDuplicates(["item"]), "item"))
+    # A key that several texts share is no document's own, so the text is part of it.
+    doc = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("print")).alias("doc")
+    docs = docs.where(F.col(key).isNotNull()).select(doc, shingles(F.col(text)).alias("shingles"))
+    windows = stored(aligned_windows(docs, item_weights).withColumn("window", F.xxhash64("shingles", "item_size")))
     texts = windows.dropDuplicates(["window"])
-    item_weights, window_weights = stored(weighted(items, item)), stored(weighted(texts, "window"))
-    item_signs = stored(signed(item_weights, item)).select(item, F.col("size").alias("item_size"), "fingerprint")
-    item_prints = item_signs.withColumnRenamed("fingerprint", "item_print")
-    item_blocks = _blocks(item_signs).withColumnRenamed("fingerprint", "item_print")
+    window_weights = stored(weighted(texts, "window"))
+    item_prints = stored(signed(item_weights, "item")).select("item", F.col("size").alias("item_size"), F.col("fingerprint").alias("item_print"))
+    near = F.explode(F.transform(F.lit(CHANGES), lambda change: F.col("block").bitwiseXOR(change))).alias("block")
+    item_blocks = _blocks(item_prints, "item_print").select("item", "item_size", "item_print", near)
     window_signs = stored(signed(window_weights, "window").join(texts.select("window", "item_size"), "window"))
     bits = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))).alias("differing_bits")
-    pairs = _blocks(window_signs).join(item_blocks, ["item_size", "block"]).select("window", item, "size", "item_size", bits)
-    aligned = windows.select("window", item).distinct().join(window_signs, "window").join(item_prints, [item, "item_size"])
-    aligned = aligned.select("window", item, "size", "item_size", bits)
-    pairs = stored(pairs.where(F.col("differing_bits") <= RADIUS).union(aligned).distinct())
-    common = pairs.join(window_weights, "window").join(item_weights.withColumnRenamed("weight", "item_weight"), [item, "shingle"])
-    common = common.groupBy("window", item, "size", "item_size", "differing_bits").agg(F.sum(F.least("weight", "item_weight")).alias("both"))
+    pairs = _blocks(window_signs, "fingerprint").join(item_blocks, ["item_size", "block"]).select("window", "item", "size", "item_size", bits)
+    aligned = windows.select("window", "item").distinct().join(window_signs, "window").join(item_prints, ["item", "item_size"])
+    aligned = aligned.select("window", "item", "size", "item_size", bits)
+    pairs = pairs.where(F.col("differing_bits") <= RADIUS).distinct()
+    pairs = stored(pairs.union(aligned.where(F.col("differing_bits") > RADIUS)))
+    common = pairs.join(window_weights, "window").join(item_weights.withColumnRenamed("weight", "item_weight"), ["item", "shingle"])
+    common = common.groupBy("window", "item", "size", "item_size", "differing_bits").agg(F.sum(F.least("weight", "item_weight")).alias("both"))
     similarity = F.col("both") / (F.col("size") + F.col("item_size") - F.col("both"))
-    alike = common.select("window", item, "differing_bits", similarity.alias("similarity")).where(F.col("similarity") >= SIMILARITY)
-    best = F.max_by(F.struct("start", "similarity", "differing_bits"), F.struct("similarity", -F.col("start")))
-    return windows.select(key, "start", "window").join(alike, "window").groupBy(key, item).agg(best.alias("best")).select(key, item, "best.*")
+    alike = common.select("window", "item", "differing_bits", similarity.alias("similarity")).where(F.col("similarity") >= SIMILARITY)
+    leaks = windows.select("doc", "start", "window").join(alike, "window").join(named.select("item", "name"), "item")
+    best = F.max_by(F.struct("start", "similarity", "differing_bits"), F.struct("similarity", -F.col("start"))).alias("best")
+    return leaks.groupBy(F.col("doc.key").alias(key), F.col("name").alias(item)).agg(best).select(key, item, "best.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id") -> DataFrame:

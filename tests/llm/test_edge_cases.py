@@ -5,10 +5,56 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
-from bibliolake.llm import language, packing, pii, sharding, toxicity
+from bibliolake.llm import decontamination, language, packing, pii, sharding, toxicity
 
 KEYED = "doc_id long, text string"
+ITEMS = "item_id long, text string"
+
+
+def _shingles(text):
+    words = text.split()
+    return [" ".join(words[i : i + 5]) for i in range(len(words) - 4)] if len(words) >= 5 else [text] * bool(words)
+
+
+def _alike(a, b):
+    a, b = Counter(a), Counter(b)
+    return sum((a & b).values()) / max(sum((a | b).values()), 1)
+
+
+def test_leaks_are_those_of_a_comparison_of_all_windows(spark):
+    """Documents hold items whole, edited, in halves, repeated, and split before they are quoted."""
+    draw = random.Random(4)
+    words = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
+    items = [words(draw.choice([5, 12, 30, 60, 90])) for _ in range(25)] + [["a", "b"] * 15, ["only", "three", "words"]]
+    docs = [" ".join(words(60)), "only three words", "here only three words", "a b " * 40, ""]
+    for item in items:
+        half = len(item) // 2
+        docs.append(" ".join(words(20) + item + words(20)))
+        docs.append(" ".join(item[:half] + words(70) + item[half:]))
+        docs.append(" ".join(item[:half] + words(70) + item[half:] + words(9) + item[:half] + ["new"] + item[half:]))
+        docs.append(" ".join(words(5) + [w if i % 17 else "x" for i, w in enumerate(item)] + words(5) + item[:half] * 3))
+    expected = set()
+    for d, doc in enumerate(docs):
+        shingles = _shingles(doc)
+        for i, item in enumerate(items):
+            own = _shingles(" ".join(item))
+            starts = range(max(len(shingles) - len(own), 0) + 1)
+            if max(_alike(shingles[s : s + len(own)], own) for s in starts) >= 0.8:
+                expected.add((d, i))
+    found = decontamination.find_leaks(
+        spark.createDataFrame(list(enumerate(docs)), KEYED), spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], ITEMS)
+    )
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == expected
+
+
+def test_near_fingerprints_share_a_listed_value():
+    draw = random.Random(1)
+    for _ in range(500):
+        bits = draw.sample(range(64), decontamination.RADIUS)
+        changed = [sum(1 << b % 16 for b in bits if b // 16 == block) for block in range(4)]
+        assert set(changed) & set(decontamination.CHANGES)
 
 
 def test_words_that_hold_other_words_are_no_context(spark):
@@ -50,3 +96,20 @@ def test_every_row_is_written_to_one_shard(spark, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/shards")
     assert Counter((row.doc_id, row.text) for row in written.collect()) == Counter(rows)
     assert assigned.count() == 5 and {"doc_id", "shard", "slot"} <= set(assigned.columns)
+
+
+def test_a_very_long_item_that_repeats_itself_gets_one_window(spark):
+    texts = ["a b c " * 20_000, "a b c " * 25_000, "c b a " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), KEYED)
+    items = spark.createDataFrame([(7, texts[0])], ITEMS)
+    found = decontamination.find_leaks(docs, items).orderBy("doc_id").collect()
+    assert [(row.doc_id, row.item_id, row.start, row.similarity) for row in found] == [(0, 7, 0, 1.0), (1, 7, 0, 1.0)]
+
+
+def test_leaks_of_shared_and_missing_keys(spark):
+    """Texts under one key are not read as one, and repeated rows count once."""
+    item = "one two three four five six seven eight nine ten"
+    docs = [(1, "one two three four five six"), (1, "six seven eight nine ten"), (2, item), (2, item), (None, item), (3, None)]
+    items = [(5, item), (5, "another question with more than five words"), (5, item), (None, item)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, KEYED), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(row.doc_id, row.item_id, row.similarity) for row in found} == {(2, 5, 1.0), (2, None, 1.0)} and len(found) == 2
