@@ -86,13 +86,15 @@ def marked(weights: DataFrame) -> DataFrame:
 
 def best_places(docs: DataFrame, weights: DataFrame) -> DataFrame:
     """``doc``, ``item``, ``size`` and ``start``: where in a document (``doc``, its
-    ``shingles``) the window begins that shares most shingles with the item.
+    ``text``) the window begins that shares most shingles with the item.
 
     With an item that has a shingle n times, a window shares an occurrence if fewer than
     n earlier ones lie in it, too. That holds for a range of starts. Counting the ranges
     that begin and end at each start gives what all windows share in one pass."""
     marks = stored(marked(weights))
-    seen = docs.select("doc", F.size("shingles").alias("length"), F.posexplode("shingles").alias("at", "shingle"))
+    # The outer form, as Spark would otherwise build all shingles once more to filter by their number.
+    seen = docs.select("doc", shingles(F.col("text")).alias("shingles")).withColumn("length", F.size("shingles"))
+    seen = seen.select("doc", "length", F.posexplode_outer("shingles").alias("at", "shingle"))
     hits = seen.join(broadcast_if_small(stored(marks.select("shingle").distinct())), "shingle")
     hits = stored(hits.groupBy("doc", "length", "shingle").agg(F.array_sort(F.collect_set("at")).alias("places")))
     rare = stored(marks.where("rare").select("item", "size", "shingle"))
@@ -119,7 +121,8 @@ def aligned_windows(docs: DataFrame, weights: DataFrame) -> DataFrame:
     for and ``item_size``, that item's number of shingles, of each window to look at."""
     spot = F.struct("start", "size", "item").alias("spot")
     spots = stored(best_places(docs, weights).select("doc", spot).groupBy("doc").agg(F.collect_list("spot").alias("spots")))
-    found = docs.join(broadcast_if_small(spots), "doc").select("doc", "shingles", F.explode("spots").alias("spot"))
+    found = docs.join(broadcast_if_small(spots), "doc").select("doc", shingles(F.col("text")).alias("shingles"), "spots")
+    found = found.select("doc", "shingles", F.explode("spots").alias("spot"))
     window = F.slice("shingles", F.col("spot.start").cast("int") + 1, F.col("spot.size").cast("int")).alias("shingles")
     return found.select("doc", "spot.start", window, "spot.item", F.col("spot.size").alias("item_size"))
 
@@ -133,7 +136,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     item_weights = stored(weighted(named.dropDuplicates(["item"]), "item"))
     # A key that several texts share is no document's own, so the text is part of it.
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("print")).alias("doc")
-    docs = docs.where(F.col(key).isNotNull()).select(doc, shingles(F.col(text)).alias("shingles"))
+    docs = docs.where(F.col(key).isNotNull()).select(doc, F.col(text).alias("text"))
     windows = stored(aligned_windows(docs, item_weights).withColumn("window", F.xxhash64("shingles", "item_size")))
     texts = windows.dropDuplicates(["window"])
     window_weights = stored(weighted(texts, "window"))
