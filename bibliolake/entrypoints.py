@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from bibliolake.operators.dictionaries import dictionary_entries, read_dictionary_files, write_dictionary_files
 from bibliolake.operators.matching import compile_dictionaries, resolve_texts, resolve_whole_words
-from bibliolake.plans import analytics, areas, journals, loading, monthly, networks, quality, sketches, warehouse
+from bibliolake.plans import (
+    analytics, areas, dashboard, journals, keyword_summaries, loading, monthly, networks, partnerships, quality, scoreboard, sketches,
+    warehouse,
+)
 from bibliolake.plans.publications import explode_authors, explode_mentions, valid_lines
 from bibliolake.session import scratch_path, sortable_id, stored
 from bibliolake.sources import archives, csv_io
@@ -562,5 +565,33 @@ def subject_area_classifier(spark: SparkSession, root: str) -> DataFrame:
     return areas.predict_areas(T.publications(spark, root), _journal_dim(spark, root))
 
 
+def institution_scoreboard_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Adds the months that the scoreboard under ``out`` lacks; how each load moved
+    each university's publications and citations. ``scoreboard.scoreboard`` reads
+    the figures as they stand."""
+    aliases = T.dictionaries(spark, root)["university"]
+    return scoreboard.load_new_months(spark, T.publications(spark, root), aliases, _out(spark, out, "scoreboard"))
+
+
+def keyword_period_summaries(
+    spark: SparkSession, root: str, out: str | None = None, span: int = 5, k: int = 100
+) -> DataFrame:
+    """Writes a keyword summary per year to ``out``; the top keywords of each span
+    of years, read from these summaries."""
+    out = _out(spark, out, "keyword_summaries")
+    keyword_summaries.write_summaries(T.publications(spark, root), out, k)
+    return keyword_summaries.top_keywords_by_span(spark, out, span, k)
+
+
+def dashboard_cube(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The dashboard's summary table, written to ``out`` and read back."""
+    cube = dashboard.dashboard_cube(T.publications(spark, root), _journal_dim(spark, root), _compiled(spark, root, ("university",)))
+    return spark.read.parquet(warehouse.write_tables({"dashboard": cube}, _out(spark, out, "dashboard"))["dashboard"])
+
+
+def untapped_partnerships(spark: SparkSession, root: str) -> DataFrame:
+    return partnerships.untapped_partnerships(T.publications(spark, root), _compiled(spark, root, ("university",)))
+
+
 def flagship(spark: SparkSession, root: str) -> DataFrame:
     return institution_output(spark, root).orderBy(F.col("university"), F.col("year"))

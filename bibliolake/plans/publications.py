@@ -86,27 +86,27 @@ def line_keywords() -> Column:
     return keyword_items("author_keywords", "index_keywords")
 
 
-def line_order(columns: Sequence[str]) -> Column:
+def line_order(columns: Sequence[str], ties: Sequence[str] = TIE_COLUMNS) -> Column:
     """What a document's lines are ranked by; the smallest is its current line.
 
     The latest ingested line comes first, then the smallest source file. Lines
-    that agree on both go by ``TIE_COLUMNS`` and then by ``columns``, in binary
-    order, nulls last. The struct holds these columns under their own names,
+    that agree on both go by ``ties`` and then by ``columns``, in binary order,
+    nulls last. The struct holds these columns under their own names,
     so the smallest one is all that a report needs of the line."""
     parts = [(-F.unix_micros("ingested_at")).alias("newest"), F.col("source_file")]
-    for c in dict.fromkeys([*TIE_COLUMNS, *columns]):
+    for c in dict.fromkeys([*ties, *columns]):
         parts += [F.col(c).isNull().alias(f"no_{c}"), F.col(c)]
     return F.struct(*parts)
 
 
-def current_lines(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
+def current_lines(valid: DataFrame, columns: Sequence[str], ties: Sequence[str] = TIE_COLUMNS) -> DataFrame:
     """One row per ``doc_id`` with ``columns`` of its current line, see ``line_order``.
 
     A ``min`` aggregate rather than a ranked window, so partial aggregation
     runs before the shuffle and a document with very many lines is reduced
     map-side instead of being sorted in one task.
     """
-    first = valid.groupBy("doc_id").agg(F.min(line_order(columns)).alias("_line"))
+    first = valid.groupBy("doc_id").agg(F.min(line_order(columns, ties)).alias("_line"))
     return first.select("doc_id", *[F.col("_line")[c].alias(c) for c in columns])
 
 
