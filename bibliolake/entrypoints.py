@@ -16,7 +16,7 @@ from bibliolake.operators.dictionaries import dictionary_entries, read_dictionar
 from bibliolake.operators.matching import compile_dictionaries, resolve_texts, resolve_whole_words
 from bibliolake.plans import (
     analytics, areas, dashboard, journals, keyword_summaries, loading, monthly, networks, partnerships, quality, scoreboard, sketches,
-    warehouse,
+    themes, warehouse,
 )
 from bibliolake.plans.publications import explode_authors, explode_mentions, valid_lines
 from bibliolake.session import scratch_path, sortable_id, stored
@@ -593,5 +593,13 @@ def untapped_partnerships(spark: SparkSession, root: str) -> DataFrame:
     return partnerships.untapped_partnerships(T.publications(spark, root), _compiled(spark, root, ("university",)))
 
 
+def research_themes(spark: SparkSession, root: str, out: str | None = None, k: int = themes.THEMES) -> DataFrame:
+    """Each document's research theme. ``out`` gets the tables ``document_theme`` and
+    ``theme_words``, which says what each theme is on."""
+    found, words = themes.find_themes(T.publications(spark, root), k)
+    paths = warehouse.write_tables({"document_theme": found, "theme_words": words}, _out(spark, out, "themes"))
+    return spark.read.parquet(paths["document_theme"])
+
+
 def flagship(spark: SparkSession, root: str) -> DataFrame:
     return institution_output(spark, root).orderBy(F.col("university"), F.col("year"))
