@@ -26,7 +26,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +46,8 @@ PRIOR = 10.0
 END_HASH = np.int64(np.uint64(xxhash.xxh64_intdigest(b"\n")).astype(np.int64))
 NO_WORD = np.uint32(0xFFFFFFFF)
 WORDS_PER_FILE, TOKENS_PER_SHARD = 2_000_000, 4_000_000
+# Files that a worker maps at a time; systems usually allow some 65,000 mappings.
+MAPPED_FILES = 1 << 15
 # Steps of the quantised base-10 logarithms, which reach down to -8.
 STEPS_PER_DECADE = 255 / 8
 
@@ -75,16 +77,29 @@ def save(folder: str, name: str, array: np.ndarray) -> None:
     store.move(passing, f"{path}/{name}.npy")
 
 
-@cache
+@lru_cache(maxsize=MAPPED_FILES)
 def load(folder: str, name: str) -> np.ndarray:
-    """A memory-mapped array; from a store without local paths, of a copy."""
+    """A memory-mapped array; from a store without local paths, of a copy whose
+    space is freed with the array. No file stays open, however many are mapped."""
     store, path = fs.FileSystem.from_uri(folder)
     path = f"{path}/{name}.npy"
-    if not isinstance(store, fs.LocalFileSystem):
-        copy = os.path.join(tempfile.mkdtemp(), "array.npy")
+    if isinstance(store, fs.LocalFileSystem):
+        return mapped(path)
+    with tempfile.TemporaryDirectory() as passing:
+        copy = os.path.join(passing, "array.npy")
         fs.copy_files(path, copy, source_filesystem=store, destination_filesystem=fs.LocalFileSystem())
-        path = copy
-    return np.load(path, mmap_mode="r")
+        return mapped(copy)
+
+
+def mapped(path: str) -> np.ndarray:
+    """The one-dimensional array in an ``npy`` file. Arrow's mapping outlives the
+    open file, which numpy's does not."""
+    with pa.memory_map(path) as source:
+        content = source.read_buffer()
+    header = pa.BufferReader(content)
+    np.lib.format.read_magic(header)
+    _, _, dtype = np.lib.format.read_array_header_1_0(header)
+    return np.frombuffer(content, dtype, offset=header.tell())
 
 
 # Elias-Fano sequences and successor search.
@@ -175,6 +190,8 @@ def save_words(counts: DataFrame, folder: str) -> tuple[list[int], list[int]]:
 
     files = counts.repartitionByRange(parts, "hash").sortWithinPartitions("hash").mapInArrow(write, "first bigint, size bigint")
     rows = sorted((row["first"], row["size"]) for row in files.collect())
+    if sum(size for _, size in rows) >= NO_WORD:
+        raise OverflowError(f"word numbers have 32 bits, so a model holds fewer than {NO_WORD} distinct words")
     return [first for first, _ in rows], [size for _, size in rows]
 
 

@@ -1,5 +1,6 @@
 """Operators against plain programs that do the same on small tables."""
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -194,6 +195,16 @@ def test_language_model_matches_counting(spark, monkeypatch, order):
         assert abs(row.score - whole) < 0.02 * len(words)
 
 
+def test_language_model_keeps_no_file_open(tmp_path):
+    folder = f"file://{tmp_path}"
+    for i in range(300):
+        ngram_model.save(folder, f"level{i}", np.arange(i, dtype=np.uint32))
+    before = len(os.listdir("/proc/self/fd"))
+    levels = [ngram_model.load(folder, f"level{i}") for i in range(300)]
+    assert len(os.listdir("/proc/self/fd")) <= before + 5
+    assert all((level == np.arange(i)).all() and level.dtype == np.uint32 for i, level in enumerate(levels))
+
+
 def test_language_model_scores_see_two_words_of_context(spark, tmp_path):
     """Word pairs alone make both sums equal."""
     usual, swapped = ["in the morning", "on the table"], ["in the table", "on the morning"]
