@@ -198,9 +198,11 @@ def save_words(counts: DataFrame, folder: str) -> tuple[list[int], list[int]]:
 def find_words(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(number, count) of each word; ``NO_WORD`` and 0 for unknown ones."""
     number, count = np.full(len(hashes), NO_WORD), np.zeros(len(hashes), np.int64)
-    file = np.searchsorted(np.array(model.firsts, np.int64), hashes, side="right") - 1
+    # In order, searches that follow each other read the same pages.
+    order = np.argsort(hashes)
+    edges = [*np.searchsorted(hashes, model.firsts, sorter=order), len(hashes)]
     for i, (first, shift) in enumerate(zip(model.firsts, np.cumsum([0, *model.sizes]))):
-        own = np.flatnonzero(file == i)
+        own = order[edges[i] : edges[i + 1]]
         words = load(model.folder, f"words{first}")
         at = np.minimum(np.searchsorted(words, hashes[own]), len(words) - 1)
         known = words[at] == hashes[own]
@@ -224,9 +226,17 @@ def sequences(numbers: np.ndarray, start: np.ndarray, order: int) -> np.ndarray:
     return np.stack([np.where(at + i < end, numbers[np.minimum(at + i, len(numbers) - 1)], NO_WORD) for i in range(order)])
 
 
+def column_order(rows: np.ndarray) -> np.ndarray:
+    """The order that sorts the columns of ``rows``."""
+    # Two words at a time are one number, so there is less to sort by.
+    pairs = [a.astype(np.uint64) << np.uint64(32) | b for a, b in zip(rows[::2], rows[1::2])]
+    keys = pairs + [rows[-1]] * (len(rows) % 2)
+    return np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0])
+
+
 def summed(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct columns of ``rows`` and their total counts."""
-    order = np.lexsort(rows[::-1]) if len(rows) > 2 else np.argsort(rows[0].astype(np.uint64) << np.uint64(32) | rows[1])
+    order = column_order(rows)
     rows, counts = rows[:, order], counts[order]
     new = np.concatenate([[True], (rows[:, 1:] != rows[:, :-1]).any(0)])
     return rows[:, new], np.add.reduceat(counts, np.flatnonzero(new))
@@ -237,7 +247,7 @@ def count_sequences(docs: DataFrame, text: str, model: Model) -> DataFrame:
     column of 32-bit numbers after the other."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, 16 << 20):
+        for batch in slices(batches, text):
             hashes, entry, start = hashed_words(batch.column(text))
             rows = sequences(find_words(model, hashes)[0][entry], start, model.order)
             rows = rows[:, rows[1] != NO_WORD]
@@ -254,6 +264,12 @@ def count_sequences(docs: DataFrame, text: str, model: Model) -> DataFrame:
     return docs.select(text).mapInArrow(count, "shard bigint, rows binary")
 
 
+def joined_counts(blobs: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct sequences of several ``rows`` and their total counts."""
+    joined = np.concatenate([np.frombuffer(blob.as_buffer(), np.uint32).reshape(order + 1, -1) for blob in blobs], axis=1)
+    return summed(joined[:order], joined[order].astype(np.int64))
+
+
 def save_trie(model: Model, shard: int, rows: np.ndarray, counts: np.ndarray) -> None:
     """Writes a shard's levels. Level 1 lists first words; level k > 1 has the
     k-th words, where each context's words begin, and quantised shares."""
@@ -298,10 +314,8 @@ def train(docs: DataFrame, order: int = 2, text: str = "text") -> Model:
     model = Model(folder, order, *save_words(counts, folder), tokens // TOKENS_PER_SHARD + 1, tokens)
 
     def build(table: pa.Table) -> pa.Table:
-        blobs = [np.frombuffer(blob.as_buffer(), np.uint32).reshape(order + 1, -1) for blob in table["rows"]]
-        joined = np.concatenate(blobs, axis=1)
         shard = table["shard"][0].as_py()
-        save_trie(model, shard, *summed(joined[:order], joined[order].astype(np.int64)))
+        save_trie(model, shard, *joined_counts(table["rows"], order))
         return pa.table({"shard": [shard]})
 
     built = count_sequences(docs, text, model).groupBy("shard").applyInArrow(build, "shard bigint").collect()
@@ -320,7 +334,7 @@ def sequence_shares(model: Model, rows: np.ndarray, counts: np.ndarray) -> tuple
     rest[2, inside + 1] = PRIOR / (counts[inside] + PRIOR)
     whole = whole[rows[0, whole] != NO_WORD]
     shard = shard_of(rows[0, whole], rows[1, whole], max(model.shards, 1))
-    whole = whole[np.argsort(shard, kind="stable")]
+    whole = whole[np.argsort(shard.astype(np.uint64) << np.uint64(32) | rows[0, whole])]
     bounds = np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=model.shards))])
     for s in np.flatnonzero(np.diff(bounds)):
         name = lambda level, part: f"shard{s}-{level}-{part}"

@@ -2,12 +2,15 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from bibliolake.llm import decontamination, language, packing, pii, sharding, toxicity
+from bibliolake.llm import decontamination, language, ngram_model, packing, pii, sharding, toxicity
 
 KEYED = "doc_id long, text string"
 ITEMS = "item_id long, text string"
@@ -113,3 +116,21 @@ def test_leaks_of_shared_and_missing_keys(spark):
     items = [(5, item), (5, "another question with more than five words"), (5, item), (None, item)]
     found = decontamination.find_leaks(spark.createDataFrame(docs, KEYED), spark.createDataFrame(items, ITEMS)).collect()
     assert {(row.doc_id, row.item_id, row.similarity) for row in found} == {(2, 5, 1.0), (2, None, 1.0)} and len(found) == 2
+
+
+def test_sequences_of_a_large_batch_are_counted_in_little_memory(tmp_path):
+    hashes, _, _ = ngram_model.hashed_words(pa.array([" ".join(f"w{i}" for i in range(1000))]))
+    hashes, folder = np.sort(hashes), f"file://{tmp_path}"
+    ngram_model.save(folder, f"words{hashes[0]}", hashes)
+    ngram_model.save(folder, f"counts{hashes[0]}", np.ones(len(hashes), np.int64))
+    model = ngram_model.Model(folder, 3, [int(hashes[0])], [len(hashes)], 4, len(hashes))
+    frame = SimpleNamespace(select=lambda *_: SimpleNamespace(mapInArrow=lambda count, _: count))
+    draw = random.Random(9)
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{draw.randrange(1000)}" for _ in range(2000)) for _ in range(1500)]})
+    tracemalloc.start()
+    counted = 0
+    for part in ngram_model.count_sequences(frame, "text", model)(iter([batch])):
+        counted += sum(int(np.frombuffer(rows, np.uint32).reshape(4, -1)[3].sum()) for rows in part.column("rows").to_pylist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 2000 * 1500 and peak < 150 << 20, peak
