@@ -35,8 +35,11 @@ from bibliolake.session import stored
 SEQUENCE = 4096
 END_ID = 2
 # Words whose ids a worker remembers; above, it starts again.
-KNOWN_WORDS = 1_000_000
-SLICE_BYTES = 8 << 20
+KNOWN_WORDS = 500_000
+WORDS_AT_ONCE = 10_000
+SLICE_BYTES = 4 << 20
+# Punctuation that often ends a word.
+MARKS = [",", "."]
 
 PIECE = [
     T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
@@ -57,14 +60,22 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        """Keeps the two marks alone, as the first words."""
+        self.known = pa.array([], pa.string())
         self.flat, self.end = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def learn(self, words: list[str]) -> None:
-        coded = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(coded), np.uint32)])
-        self.end = np.concatenate([self.end, self.end[-1] + np.cumsum([len(ids) for ids in coded], dtype=np.int64)])
+        self.learn(pa.array(MARKS))
+
+    def learn(self, words: pa.Array) -> None:
+        """Encodes ``words`` a few at a time, as an encoding takes far more room than its ids."""
+        flat, sizes = [self.flat], []
+        for begin in range(0, len(words), WORDS_AT_ONCE):
+            coded = self.tokenizer.encode_batch_fast(words.slice(begin, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)
+            ids = [x.ids for x in coded]
+            flat.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+            sizes += map(len, ids)
+        self.known = pa.concat_arrays([self.known, words])
+        self.flat = np.concatenate(flat)
+        self.end = np.concatenate([self.end, self.end[-1] + np.cumsum(sizes, dtype=np.int64)])
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, first id of each text and the end).
@@ -73,15 +84,21 @@ class WordEncoder:
         "The," is looked up as "the" and ",". Special tokens are left whole.
         """
         words = split_words(texts)
-        vocabulary = pc.if_else(pc.match_substring(words.vocabulary, "<|"), words.vocabulary, pc.ascii_lower(words.vocabulary)).to_pylist()
-        stems = [word[:-1] if word[-1] in ",." and word[:-1].lower().isalpha() else word for word in vocabulary]
+        vocabulary = pc.if_else(pc.match_substring(words.vocabulary, "<|"), words.vocabulary, pc.ascii_lower(words.vocabulary))
+        # Each word is its stem and, where there is one, its mark.
+        stem = pc.utf8_slice_codeunits(vocabulary, 0, -1)
+        mark = pc.index_in(pc.utf8_slice_codeunits(vocabulary, -1), pa.array(MARKS))
+        # The small form of this letter is a letter and an accent.
+        parted = pc.and_(pc.and_(pc.is_valid(mark), pc.utf8_is_alpha(stem)), pc.invert(pc.match_substring(stem, "\u0130")))
+        stems = pc.if_else(parted, stem, vocabulary).dictionary_encode()
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        self.learn([word for word in {*stems, ",", "."} if word not in self.known])
-        # Each word is its stem and, where there is one, its mark.
-        stem = np.fromiter(map(self.known.__getitem__, stems), np.int64, len(stems))
-        mark = np.array([-1 if word is stem else self.known[word[-1]] for word, stem in zip(vocabulary, stems)], np.int64)
-        entry = np.stack([stem, mark], 1).ravel()
+        place = pc.index_in(stems.dictionary, self.known)
+        new = stems.dictionary.filter(pc.is_null(place))
+        place = place.to_numpy(zero_copy_only=False)
+        place = np.where(np.isnan(place), len(self.known) + np.cumsum(np.isnan(place)) - 1, place).astype(np.int64)
+        self.learn(new)
+        entry = np.stack([place[stems.indices.to_numpy()], pc.if_else(parted, mark, -1).to_numpy(zero_copy_only=False)], 1).ravel()
         own, end = gathered(self.flat, self.end[entry], np.where(entry < 0, 0, self.end[entry + 1] - self.end[entry]))
         end = end[::2]
         ids, upto = gathered(own, end[words.code], np.diff(end)[words.code])
@@ -91,7 +108,9 @@ class WordEncoder:
 def gathered(flat: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stretches of ``flat`` one after the other, and where each begins."""
     upto = np.concatenate([[0], np.cumsum(size)])
-    return flat[np.arange(upto[-1]) + np.repeat(begin - upto[:-1], size)], upto
+    at = np.repeat(begin - upto[:-1], size)
+    at += np.arange(upto[-1])
+    return flat[at], upto
 
 
 @cache

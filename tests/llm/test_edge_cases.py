@@ -134,3 +134,18 @@ def test_sequences_of_a_large_batch_are_counted_in_little_memory(tmp_path):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert counted == 2000 * 1500 and peak < 150 << 20, peak
+
+
+def test_new_words_are_encoded_a_few_at_a_time():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer, sizes = encoder.tokenizer, []
+
+    def encode(words, **options):
+        sizes.append(len(words))
+        return tokenizer.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=encode)
+    texts = [" ".join(f"word{i}, Zeile{i}." for i in range(begin, begin + 20_000)) for begin in (0, 10_000)]
+    ids, start = encoder.ids(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(start, start[1:])] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert max(sizes) <= 10_000
