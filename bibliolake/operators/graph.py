@@ -22,8 +22,6 @@ from bibliolake.session import materialize, stored
 
 # Members per bucket when a large group's pairs are spread over tasks.
 SALT_MEMBERS = 2048
-# Largest node count whose score table is broadcast to the link partitions.
-BROADCAST_NODES = 5_000_000
 
 
 def pairs_within(memberships: DataFrame, group: str, member: str, a: str = "a", b: str = "b") -> DataFrame:
@@ -119,32 +117,39 @@ def team_pagerank(
     share is uniform. Iterates until the summed absolute change is below
     ``tolerance``; raises an error if it never is.
 
-    The memberships are kept dealt by group, so a step shuffles once, to add
-    up what each member receives. Scores are broadcast while their counted
-    number is within ``BROADCAST_NODES``.
+    The groups are kept with their members and the members with their groups,
+    so a step shuffles only shares: to their groups, and the groups' totals
+    back to the members. No table of scores ever passes through the driver.
     """
     parts = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    team = Window.partitionBy(group)
-    links = stored(memberships.select(group, member).distinct()).repartition(parts, group).persist(StorageLevel.MEMORY_AND_DISK)
-    others = links.select(member, (F.count(member).over(team) - 1).alias("_others"))
-    nodes = stored(others.groupBy(member).agg(F.sum("_others").alias("_out")))
+    others = (F.count(member).over(Window.partitionBy(group)) - 1).alias("_others")
+    links = stored(memberships.select(group, member).distinct().select(group, member, others))
+    nodes = stored(links.groupBy(member).agg(F.sum("_others").alias("_out"), F.count_if(F.col("_others") > 0).alias("_teams")))
+    # Groups of one pass nothing on.
+    shared = links.where("_others > 0")
+    joined = shared.repartition(parts, member).groupBy(member).agg(F.collect_list(group).alias("_groups")).persist(StorageLevel.MEMORY_AND_DISK)
+    teams = shared.repartition(parts, group).groupBy(group).agg(F.collect_list(member).alias("_members")).persist(StorageLevel.MEMORY_AND_DISK)
     n_nodes = nodes.count()
     state = nodes.withColumn("rank", F.lit(1.0 / max(n_nodes, 1)))
     lost = F.coalesce(F.sum(F.when(F.col("_out") == 0, F.col("rank"))), F.lit(0.0)).alias("lost")
     dangling = state.agg(lost).first()["lost"]
+    share = F.when(F.col("_out") > 0, F.col("rank") / F.col("_out")).otherwise(0.0)
     for _ in range(max_iterations):
         base = (1.0 - damping + damping * dangling) / max(n_nodes, 1)
-        shares = state.select(member, F.when(F.col("_out") > 0, F.col("rank") / F.col("_out")).otherwise(0.0).alias("_share"))
-        shares = F.broadcast(shares) if n_nodes <= BROADCAST_NODES else shares
-        received = links.join(shares, member).select(member, (F.sum("_share").over(team) - F.col("_share")).alias("_in"))
-        received = received.groupBy(member).agg(F.sum("_in").alias("_in"))
-        rank = F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
+        # Merge joins, as a broadcast in each step would add up on the driver.
+        passed = joined.join(state.select(member, share.alias("_share")).hint("merge"), member)
+        totals = passed.select(F.explode("_groups").alias(group), "_share").groupBy(group).agg(F.sum("_share").alias("_total"))
+        received = teams.join(totals.hint("merge"), group).select(F.explode("_members").alias(member), "_total")
+        received = received.groupBy(member).agg(F.sum("_total").alias("_total"))
+        rank = F.lit(base) + F.lit(damping) * F.coalesce(F.col("_total") - F.col("_teams") * share, F.lit(0.0))
         state = materialize(
-            state.join(received, member, "left").select(member, "_out", rank.alias("rank"), F.col("rank").alias("_before"))
+            state.join(received.hint("merge"), member, "left")
+            .select(member, "_out", "_teams", rank.alias("rank"), F.col("rank").alias("_before"))
         )
         change = state.agg(F.coalesce(F.sum(F.abs(F.col("rank") - F.col("_before"))), F.lit(0.0)).alias("change"), lost).first()
         dangling = change["lost"]
         if change["change"] < tolerance:
-            links.unpersist()
+            joined.unpersist()
+            teams.unpersist()
             return state.select(member, F.col("rank").alias("score"))
     raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")

@@ -11,6 +11,8 @@ import pandas as pd
 import pytest
 
 from bibliolake import entrypoints
+from bibliolake.operators import graph
+from bibliolake.session import materialize
 
 VALID = re.compile(r"^2-s2\.0-([0-9]+)$")
 ID = re.compile(r"\(([0-9]+)\)$")
@@ -104,6 +106,22 @@ def test_pagerank_matches_power_iteration(spark, root, doc_authors):
     assert [v[1] for _, v in ranks] == list(range(1, n + 1))
 
 
+def test_pagerank_steps_broadcast_no_scores(spark, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        df.write.format("noop").mode("overwrite").save()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(graph, "materialize", recorded)
+    rows = [(1, "a"), (1, "b"), (2, "b"), (2, "c"), (2, "c"), (3, "d")]
+    scores = graph.team_pagerank(spark.createDataFrame(rows, "team long, person string"), "team", "person", tolerance=1e-3)
+    got = {row.person: row.score for row in scores.collect()}
+    assert abs(sum(got.values()) - 1) < 1e-9 and abs(got["a"] - got["c"]) < 1e-9 and got["b"] > got["a"] > got["d"]
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def _shingles(title):
     words = [w for w in re.split(r"[^\w]+|_", title.lower()) if w]
     if len(words) < 3:
