stream_eid_dedupe: find first arrivals without a Python call per document

Symptom: De-duplicating export lines took far more CPU than reading and writing them.
Evidence: Over 0.09 GB, tasks took 1511 CPU seconds a GB, 1437 of them in Python, which was called once for each of 47,593 documents.
Fix: Each micro-batch is reduced to the earliest line of each document in Arrow batches, and Spark's own dropDuplicates keeps the state. Checkpoints of earlier versions cannot be continued: Spark refuses them, so start with a new output folder.
Effect: at 1 GB of input CPU 1779 -> 206 s, shuffle 0.02 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 2 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 8072 -> 309 s, shuffle 0.14 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 52 -> 3 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 1626 -> 214 s, shuffle 0.02 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -13,11 +13,12 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bibliolake.functions.text import doc_id, valid_eid
 from bibliolake.sources.archives import RECORD_SCHEMA, REPORT_SCHEMA, _inspect_batches, _unpack_batches, reported_problems
@@ -128,42 +129,45 @@ def standing_problems(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- first arrivals
 
-FIRST_ARRIVAL_SCHEMA = T.StructType(
-    [
-        T.StructField("doc_id", T.StringType()),
-        T.StructField("ingested_at", T.TimestampType()),
-        T.StructField("exported_at", T.TimestampType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("eid", T.StringType()),
-    ]
-)
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
+FIRST_ARRIVAL_SCHEMA = "doc_id string, ingested_at timestamp, exported_at timestamp, source_file string, eid string"
+# What a document's lines are ranked by, nulls last; the smallest is its first arrival.
+_ARRIVAL_ORDER = ["ingested_at", "source_file", "exported_at", "eid"]
+
 
+def _earliest(lines: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """The earliest-arriving line of each document."""
+    table = pa.Table.from_batches(lines).sort_by([(c, "ascending") for c in ["doc_id", *_ARRIVAL_ORDER]])
+    ids = table["doc_id"].combine_chunks()
+    begins = pa.concat_arrays([pa.array([True]), pc.not_equal(ids[1:], ids[:-1])])
+    return table.filter(begins[: len(ids)]).combine_chunks().to_batches()
 
-_FIRST_COLUMNS = ["doc_id", "ingested_at", "exported_at", "source_file", "eid"]
 
+def _earliest_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As ``_earliest``, over all batches of a partition.
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if state.exists:
-        return
-    state.update((True,))
-    lines = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(lines) > 1:
-        lines = lines.sort_values(["ingested_at", "source_file", "exported_at", "eid"], kind="mergesort")
-    yield lines.iloc[:1][_FIRST_COLUMNS]
+    Lines are reduced whenever they are twice as many as were left the last
+    time, so no more are held than that, however often a document is repeated."""
+    lines, left = [], 0
+    for batch in batches:
+        lines.append(batch)
+        if sum(map(len, lines)) > 2 * left:
+            lines = _earliest(lines)
+            left = sum(map(len, lines))
+    if lines:
+        yield from _earliest(lines)
 
 
 def first_arrivals(lines: DataFrame) -> DataFrame:
     """Streaming: each valid document once, from its earliest-arriving line
     (ties by smallest ``source_file``, then export time and raw id); later
-    copies are suppressed by the per-document state however late they come."""
+    copies are suppressed by the per-document state however late they come.
+
+    A micro-batch is first reduced to one line for each of its documents,
+    so it does not matter which of them ``dropDuplicates`` meets first."""
     valid = lines.where(valid_eid("eid")).select(
         doc_id("eid").alias("doc_id"), "ingested_at", "exported_at", "source_file", "eid"
     )
-    return valid.groupBy("doc_id").applyInPandasWithState(
-        _first_arrival, FIRST_ARRIVAL_SCHEMA, _SEEN, "append", GroupStateTimeout.NoTimeout
-    )
+    return valid.repartition("doc_id").mapInArrow(_earliest_lines, FIRST_ARRIVAL_SCHEMA).dropDuplicates(["doc_id"])
 
 
 def dedupe_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):

@@ -157,6 +157,33 @@ def test_first_arrival_stream_survives_restart(spark, data_dir):
     assert normalize(spark_rows(got, cols)) == normalize(expected)
 
 
+def test_first_arrivals_of_repeated_and_incomplete_lines(spark):
+    """Lines made up for the test; missing values come last, and Python gets few lines at a time."""
+    source, out = tempfile.mkdtemp(prefix="lines-"), tempfile.mkdtemp(prefix="first-")
+    schema = "eid string, source_file string, exported_at timestamp, ingested_at timestamp"
+    day = lambda n: n and dt.datetime(2024, 3, n)
+
+    def arrive(*lines):
+        rows = [(eid, file, day(exported), day(ingested)) for eid, file, exported, ingested in lines]
+        spark.createDataFrame(rows, schema).repartition(3).write.mode("append").parquet(source)
+        ingest.dedupe_stream(ingest.stream_files(spark, source, schema), f"{out}/docs", f"{out}/ckpt")
+        return sorted((r["doc_id"], r["eid"], r["source_file"], r["exported_at"], r["ingested_at"]) for r in spark.read.parquet(f"{out}/docs").collect())
+
+    often = [("2-s2.0-1", "b", 1, 5)] * 50
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        first = arrive(
+            *often, ("2-s2.0-1", "a", 2, 5), ("2-s2.0-1", "a", None, 5), (" 2-s2.0-1", "a", 2, 5), ("2-s2.0-1", "a", 1, None),
+            ("2-s2.0-2", None, 1, 3), ("2-s2.0-2", "z", None, 3), ("2-s2.0-3", None, None, None), (None, "a", 1, 1), ("2-s2.0-x", "a", 1, 1),
+        )
+        assert first == [("1", " 2-s2.0-1", "a", day(2), day(5)), ("2", "2-s2.0-2", "z", None, day(3)), ("3", "2-s2.0-3", None, None, None)]
+        assert arrive(*often, ("2-s2.0-1", "a", 1, 1), ("2-s2.0-4", "a", 1, 1)) == [*first, ("4", "2-s2.0-4", "a", day(1), day(1))]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    plan = ingest.first_arrivals(ingest.stream_files(spark, source, schema))._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and "FlatMapGroups" not in plan  # Python is not called for each document
+
+
 def test_daily_counts_match_batch_answer(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     got = entrypoints.stream_ingest_daily_counts(spark, root)
