@@ -17,7 +17,7 @@ import os
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.functions.text import strip_quotes, year_int
@@ -95,14 +95,13 @@ def curate_publications(lines: DataFrame, line_key: str = "row_id") -> DataFrame
 # ---------------------------------------------------------------- authors
 
 
-def author_dimension(entries: DataFrame) -> DataFrame:
+def author_dimension(entries: DataFrame, *others: Column) -> DataFrame:
     """One row per author id with one of the spellings seen with it (the
-    smallest, so reruns agree)."""
+    smallest, so reruns agree), and with ``others``, aggregates of its entries."""
     return (
         entries.where(F.col("author_id").isNotNull())
         .groupBy("author_id")
-        .agg(F.min("author_name").alias("author_name"))
-        .select("author_id", "author_name")
+        .agg(F.min("author_name").alias("author_name"), *others)
     )
 
 
@@ -119,11 +118,12 @@ def detach_authors(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- documents
 
 
-def document_dimension(valid: DataFrame) -> DataFrame:
+def document_dimension(valid: DataFrame, others: Sequence[str] = ()) -> DataFrame:
     """One row per ``doc_id`` from its latest-ingested line (ties by smallest
-    ``source_file``), descriptive columns with ``"`` deleted. Lines are numbered."""
+    ``source_file``), descriptive columns with ``"`` deleted, and ``others`` as
+    they are. Lines are numbered."""
     current = current_rows(valid, DOCUMENT_COLUMNS)
-    return current.select("doc_id", *[strip_quotes(c).alias(c) for c in DOCUMENT_COLUMNS])
+    return current.select("doc_id", *[strip_quotes(c).alias(c) for c in DOCUMENT_COLUMNS], *others)
 
 
 def publication_fact(valid: DataFrame, line_key: str = "row_id") -> DataFrame:
@@ -193,17 +193,21 @@ def write_tables(
     return paths
 
 
-def table_counts(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet") -> DataFrame:
+def table_counts(
+    spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet", parts: Mapping[str, Column] | None = None
+) -> DataFrame:
     """``(table_name, row_count)`` of written tables (counts come from the
-    files just written, so the lineage is not recomputed)."""
+    files just written, so the lineage is not recomputed). With ``parts``, a
+    column for each table, rows are counted for each of its values, ``part``."""
     frames = [
-        spark.read.format(fmt).load(p).select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        spark.read.format(fmt).load(p).groupBy(*([parts[n].alias("part")] if parts else []))
+        .agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(n))
         for n, p in paths.items()
     ]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out
+    return out.select("table_name", *(["part"] if parts else []), "row_count")
 
 
 def write_version(

@@ -53,3 +53,23 @@ def test_loads_add_up_to_a_full_rebuild(spark, data_dir, tmp_path):
     logged = _rows(log)
     assert _rows(entrypoints.warehouse_monthly_load(spark, root, out)) == logged
     assert _rows(monthly.warehouse_table(spark, out, "publication").drop("row_id")) == _rows(rebuilt["publication"])
+
+
+def test_months_are_loaded_together(spark, data_dir, tmp_path):
+    """One pass adds the same as a call for each month, also around a month stored before."""
+    root, month = f"{data_dir}/sf0.001", monthly.month_of("ingested_at")
+    pubs, dictionaries = T.publications(spark, root), T.dictionaries(spark, root)
+    months = sorted(row[0] for row in pubs.select(month).distinct().collect())[:3]
+    load = lambda out, *some: _rows(monthly.load_new_months(spark, pubs.where(month.isin(*some)), dictionaries, str(tmp_path / out)))
+
+    together = load("together", *months)
+    assert monthly.ledger(spark, str(tmp_path / "together")).select("load").distinct().count() == 1
+    for n in range(3):
+        apart = load("apart", *months[: n + 1])
+    assert apart == together
+    load("around", months[1])
+    load("around", *months)
+    for out in ("apart", "around"):
+        tables = [_without_ids(lambda name: monthly.warehouse_table(spark, str(tmp_path / x), name)) for x in ("together", out)]
+        for name in monthly.TABLES:
+            assert _rows(tables[0][name]) == _rows(tables[1][name]), (out, name)
